@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
 from cropscope.operators import quality
-from cropscope.plans import datasets
-from cropscope.plans.features import FEATURES, site_features
+from cropscope.plans import datasets, explain, metrics, model, submission
+from cropscope.plans.features import FEATURES, null_feature_count, site_features
 from cropscope.session import work_path
 from cropscope.sources import tables
 
@@ -259,3 +259,154 @@ def site_date_overlaps(spark: SparkSession, base: str) -> DataFrame:
     """Site-dates with several differing optical rows."""
     return quality.site_date_overlaps(_optical(spark, base))
 
+
+
+# Model -------------------------------------------------------------------------------------------
+
+def _training(spark: SparkSession, base: str) -> DataFrame:
+    return datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base))
+
+
+def class_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Positive and negative training rows and the weight of a positive row."""
+    return model.class_balance(_training(spark, base))
+
+
+def label_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows per class, most frequent first."""
+    return model.label_distribution(_training(spark, base))
+
+
+def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
+    """Fold of each training row: five class-balanced folds, seed 42."""
+    return model.stratified_folds(_training(spark, base)).select("ID", "label", "fold")
+
+
+def oof_predictions(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Held-out probability of each training row from the model fitted on the other folds."""
+    folded = model.prepared_training(_training(spark, base))
+    return model.out_of_fold(spark, folded, params).select("ID", "label", "fold", "probability", "prediction")
+
+
+def cv_model_metrics(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Accuracy, f1, recall, precision and ROC AUC of each fold's held-out rows."""
+    oof = oof_predictions(spark, base, params).withColumnRenamed("probability", "score")
+    m = metrics.classification_metrics(oof, ["fold"])
+    return m.select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
+
+
+def cv_metric_summary(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Mean and population deviation of each fold metric."""
+    per_fold = cv_model_metrics(spark, base, params)
+    return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
+
+
+def final_model(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()):
+    """The classifier fitted on all training rows (loaded when already saved) and its path."""
+    train = model.with_class_weight(_training(spark, base), model.class_balance(_training(spark, base)))
+    return model.fit_or_load(spark, train, params, "final")
+
+
+def final_model_scores(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """The final model's probability and class for each of its training rows."""
+    fitted, _ = final_model(spark, base, params)
+    return model.score(fitted, _training(spark, base), keep=("ID", "label"))
+
+
+def shap_values(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """SHAP value of every feature for every training row, in log-odds."""
+    _, path = final_model(spark, base, params)
+    return explain.shap_values(spark, _training(spark, base), path)
+
+
+def shap_importance(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Features ranked by mean absolute SHAP value."""
+    return explain.shap_importance(shap_values(spark, base, params))
+
+
+def scoring_probabilities(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Class-1 probability for every row of the scoring table, gaps scored as they are."""
+    fitted, _ = final_model(spark, base, params)
+    feats = datasets.scoring_table(_optical(spark, base), _radar(spark, base), _requests(spark, base))
+    feats = feats.withColumn("n_null_features", null_feature_count().cast("int"))
+    return model.score(fitted, feats, keep=("ID", "n_null_features")).select("ID", "probability", "n_null_features")
+
+
+def _answer(spark: SparkSession, base: str, predictions: DataFrame, name: str) -> DataFrame:
+    template = tables.answer_template(tables.read_table(spark, base, "answer_template"))
+    out = work_path(spark, "answers", name)
+    answer = submission.align_to_template(template, predictions)
+    submission.write_answer(answer, out)
+    return tables.read_csv_by_name(spark, out, dict(answer.dtypes), multiline=True)
+
+
+def predict_cropland(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Cropland class of each requested, observed site in the answer template's layout."""
+    p = scoring_probabilities(spark, base, params).select("ID", (F.col("probability") > 0.5).cast("int").alias("Cropland"))
+    return _answer(spark, base, p, "predict_cropland")
+
+
+def submission_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Stand-in classes (NDVI amplitude above 0.3) aligned to the answer template."""
+    feats = datasets.scoring_table(_optical(spark, base), _radar(spark, base), _requests(spark, base))
+    p = feats.select("ID", F.coalesce((F.col("NDVI_amplitude") > 0.3).cast("int"), F.lit(0)).alias("Cropland"))
+    return _answer(spark, base, p, "submission_layout")
+
+
+def cropland_map(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Class and probability of every observed site, with its position."""
+    fitted, _ = final_model(spark, base, params)
+    o = _optical(spark, base)
+    feats = site_features(o, _radar(spark, base))
+    scored = model.score(fitted, feats, keep=("ID",))
+    return scored.join(agg.site_centroids(o), "ID", "left").select(
+        "ID", "lat", "lon", "probability", F.col("prediction").alias("Cropland")
+    )
+
+
+def cropland_share_by_region(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Share of mapped sites predicted cropland inside each survey region's box."""
+    m = cropland_map(spark, base, params).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    regions = tables.survey_regions(tables.read_table(spark, base, "survey_regions"))
+    inside = F.col("lat").between(F.col("min_lat"), F.col("max_lat")) & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
+    # The region table holds one box per survey area, a fixed handful of rows.
+    return (
+        m.join(F.broadcast(regions), inside)
+        .groupBy("region_id")
+        .agg(F.count(F.lit(1)).alias("n_sites"), F.sum("Cropland").cast("bigint").alias("n_cropland"))
+        .withColumn("share", F.col("n_cropland") / F.col("n_sites"))
+    )
+
+
+# Rule metrics ------------------------------------------------------------------------------------
+
+def _rule_scores(spark: SparkSession, base: str) -> DataFrame:
+    o = _optical(spark, base)
+    feats = site_features(o, _radar(spark, base)).select("ID", "NDVI_amplitude")
+    labels = datasets.site_labels(o, _points(spark, base))
+    return (
+        feats.join(labels, "ID")
+        .where(F.col("NDVI_amplitude").isNotNull() & F.col("Cropland").isNotNull())
+        .select(
+            "ID", "region_id", F.col("NDVI_amplitude").alias("score"), F.col("Cropland").alias("label"),
+            (F.col("NDVI_amplitude") > 0.3).cast("int").alias("prediction"),
+        )
+    )
+
+
+RULE_COLUMNS = ["tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "roc_auc"]
+
+
+def amplitude_rule_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of the NDVI-amplitude rule against survey labels over all sites."""
+    return metrics.classification_metrics(_rule_scores(spark, base)).select(*RULE_COLUMNS)
+
+
+def rule_metrics_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of the NDVI-amplitude rule per survey region."""
+    return metrics.classification_metrics(_rule_scores(spark, base), ["region_id"]).select("region_id", *RULE_COLUMNS)
+
+
+def rule_metric_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and population deviation of each rule metric across regions."""
+    return metrics.metric_summary(rule_metrics_by_region(spark, base), list(metrics.METRICS), "n_groups")

@@ -155,7 +155,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     """Write ``df`` to ``path``, replacing earlier output."""
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", header).csv(path)
+        w.option("header", header).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(path)
     else:
         w.format(fmt).save(path)
 
@@ -176,13 +178,13 @@ def feature_schema(with_label: bool = False) -> dict[str, str]:
     return types
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
+def read_csv_by_name(spark: SparkSession, path: str, schema: dict[str, str], multiline: bool = False) -> DataFrame:
     """Read CSV with a header, binding columns by header name and casting to ``schema``.
 
     Extra columns are ignored, column order in the file does not matter, and the tokens in
     ``MISSING_TOKENS`` become NULL. An absent required column raises ``MissingColumnError``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multiline).csv(path)
     missing = [c for c in schema if c not in raw.columns]
     if missing:
         raise MissingColumnError(f"missing required columns: {missing}")
