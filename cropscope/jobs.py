@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
 from cropscope.operators import quality
-from cropscope.plans import datasets, explain, metrics, model, submission
+from cropscope.operators.spatial import nearest_point
+from cropscope.plans import datasets, explain, metrics, model, refresh, stages, submission
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
-from cropscope.session import work_path
-from cropscope.sources import tables
+from cropscope.session import cut_lineage, work_path
+from cropscope.sources import feature_store, tables
 
 
 def _optical(spark: SparkSession, base: str) -> DataFrame:
@@ -264,7 +265,8 @@ def site_date_overlaps(spark: SparkSession, base: str) -> DataFrame:
 # Model -------------------------------------------------------------------------------------------
 
 def _training(spark: SparkSession, base: str) -> DataFrame:
-    return datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base))
+    """The training table, materialised once so the model steps that share it do not rebuild it."""
+    return cut_lineage(datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base)))
 
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
@@ -301,22 +303,25 @@ def cv_metric_summary(spark: SparkSession, base: str, params: model.BoostingPara
     return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
 
 
-def final_model(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()):
+def final_model(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(),
+                train: DataFrame | None = None):
     """The classifier fitted on all training rows (loaded when already saved) and its path."""
-    train = model.with_class_weight(_training(spark, base), model.class_balance(_training(spark, base)))
-    return model.fit_or_load(spark, train, params, "final")
+    train = _training(spark, base) if train is None else train
+    return model.fit_or_load(spark, model.with_class_weight(train, model.class_balance(train)), params, "final")
 
 
 def final_model_scores(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
     """The final model's probability and class for each of its training rows."""
-    fitted, _ = final_model(spark, base, params)
-    return model.score(fitted, _training(spark, base), keep=("ID", "label"))
+    train = _training(spark, base)
+    fitted, _ = final_model(spark, base, params, train)
+    return model.score(fitted, train, keep=("ID", "label"))
 
 
 def shap_values(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
     """SHAP value of every feature for every training row, in log-odds."""
-    _, path = final_model(spark, base, params)
-    return explain.shap_values(spark, _training(spark, base), path)
+    train = _training(spark, base)
+    _, path = final_model(spark, base, params, train)
+    return explain.shap_values(spark, train, path)
 
 
 def shap_importance(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
@@ -410,3 +415,114 @@ def rule_metrics_by_region(spark: SparkSession, base: str) -> DataFrame:
 def rule_metric_summary(spark: SparkSession, base: str) -> DataFrame:
     """Mean and population deviation of each rule metric across regions."""
     return metrics.metric_summary(rule_metrics_by_region(spark, base), list(metrics.METRICS), "n_groups")
+
+
+# Approximate variants ----------------------------------------------------------------------------
+
+def approx_site_percentiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
+    """Per-site percentiles from mergeable fixed-size sketches (rank error about 1/accuracy)."""
+    return agg.approx_site_percentiles(_optical(spark, base), accuracy=accuracy)
+
+
+def approx_sites_per_month(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct sites and exact rows per sensor and month."""
+    def one(df: DataFrame, sensor: str) -> DataFrame:
+        d = parse_iso_date("date")
+        return (
+            df.where(F.col("ID").isNotNull() & d.isNotNull())
+            .groupBy(F.trunc(d, "month").alias("month"))
+            .agg(F.approx_count_distinct("ID", rsd).alias("n_sites"), F.count(F.lit(1)).alias("n_rows"))
+            .select(F.lit(sensor).alias("sensor"), "month", "n_sites", "n_rows")
+        )
+    return one(_optical(spark, base), "optical").unionByName(one(_radar(spark, base), "radar"))
+
+
+def approx_nearest_label(spark: SparkSession, base: str, rel_slack: float = 0.1, abs_slack: float = 1e-4) -> DataFrame:
+    """A survey point at most 10% (plus 1e-4 degrees) farther than the nearest one, per site."""
+    o = _optical(spark, base)
+    return nearest_point(agg.site_centroids(o), _points(spark, base), rel_slack=rel_slack, abs_slack=abs_slack).select(
+        "ID", "point_id", "Cropland", "distance"
+    )
+
+
+# Incremental refresh and exports -------------------------------------------------------------------
+
+REFRESH_CUTOFF = "2021-06-01 00:00:00"
+
+
+def refresh_site_features(spark: SparkSession, base: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Build the site table from rows loaded before ``cutoff``, then fold in the later rows."""
+    path = work_path(spark, "tables", "site_features_store")
+    o, r = _optical(spark, base), _radar(spark, base)
+    before = F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))
+    feature_store.replace(spark, site_features(o.where(before), r.where(before)), path)
+    refresh.refresh_features(spark, o, r, path, since=cutoff)
+    return feature_store.read(spark, path).select("ID", *FEATURES)
+
+
+def feature_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Export the site feature table as CSV with a header and read it back by column name."""
+    path = work_path(spark, "exports", "site_features_csv")
+    tables.write_table(site_features(_optical(spark, base), _radar(spark, base)), path, fmt="csv")
+    return tables.read_feature_csv(spark, path)
+
+
+# Whole jobs ---------------------------------------------------------------------------------------
+
+def build_feature_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Write the training and scoring tables in one run and report their row counts."""
+    o, r, p, q = _optical(spark, base), _radar(spark, base), _points(spark, base), _requests(spark, base)
+    train_path = work_path(spark, "tables", "training_features")
+    score_path = work_path(spark, "tables", "scoring_features")
+    tables.write_table(datasets.training_table(o, r, p), train_path, fmt="csv")
+    tables.write_table(datasets.scoring_table(o, r, q), score_path, fmt="csv")
+    train = tables.read_feature_csv(spark, train_path, with_label=True)
+    scoring = tables.read_feature_csv(spark, score_path)
+    incomplete = F.count(F.when(null_feature_count() > 0, F.lit(1)))
+    return train.agg(
+        F.lit("training").alias("table"), F.count(F.lit(1)).alias("n_rows"), incomplete.alias("n_incomplete"),
+        F.count(F.when(F.col("label") == 1, F.lit(1))).alias("n_label_1"),
+    ).unionByName(
+        scoring.agg(
+            F.lit("scoring").alias("table"), F.count(F.lit(1)).alias("n_rows"), incomplete.alias("n_incomplete"),
+            F.lit(None).cast("bigint").alias("n_label_1"),
+        )
+    )
+
+
+def train_and_evaluate(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Cross-validate, fit and save the final model, rank features by SHAP; return the CV summary."""
+    train = _training(spark, base)
+    folded = model.prepared_training(train)
+    oof = model.out_of_fold(spark, folded, params).withColumnRenamed("probability", "score")
+    per_fold = metrics.classification_metrics(oof, ["fold"]).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
+    per_fold.write.mode("overwrite").parquet(work_path(spark, "reports", "cv_fold_metrics"))
+    _, path = final_model(spark, base, params, train)
+    ranking = explain.shap_importance(explain.shap_values(spark, train, path))
+    ranking.write.mode("overwrite").parquet(work_path(spark, "reports", "shap_importance"))
+    per_fold = spark.read.parquet(work_path(spark, "reports", "cv_fold_metrics"))
+    return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
+
+
+def end_to_end_predictions(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Raw observations and survey points to the written answer, resuming at the last finished stage."""
+    run = stages.Run(spark, work_path(spark, "runs", stages.run_key(spark, base, params)))
+    o, r, p, q = _optical(spark, base), _radar(spark, base), _points(spark, base), _requests(spark, base)
+    train = run.table("training_features", lambda: datasets.training_table(o, r, p))
+    scoring = run.table("scoring_features", lambda: datasets.scoring_table(o, r, q))
+    run.table("cv_fold_metrics", lambda: metrics.classification_metrics(
+        model.out_of_fold(spark, model.prepared_training(train), params).withColumnRenamed("probability", "score"), ["fold"]
+    ).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc"))
+    fitted, _ = model.fit_or_load(spark, model.with_class_weight(train, model.class_balance(train)), params, "final")
+    template = tables.answer_template(tables.read_table(spark, base, "answer_template"))
+
+    def answer() -> DataFrame:
+        scored = model.score(fitted, scoring, keep=("ID",)).select("ID", F.col("prediction").alias("Cropland"))
+        return submission.align_to_template(template, scored)
+
+    out = run.table("answer", answer)
+    path = run.path("answer_csv")
+    if not run.done("answer_csv"):
+        submission.write_answer(out, path)
+        run.mark("answer_csv")
+    return tables.read_csv_by_name(spark, path, dict(out.dtypes), multiline=True)

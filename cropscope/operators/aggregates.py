@@ -166,3 +166,17 @@ def ndvi_peak_day(optical: DataFrame, key: str = "ID") -> DataFrame:
 def ndvi_slope_table(optical: DataFrame, key: str = "ID") -> DataFrame:
     o = with_obs_date(add_optical_indices(optical.where(F.col(key).isNotNull())))
     return o.groupBy(key).agg(ndvi_slope(), F.count(F.lit(1)).alias("n_rows"))
+
+
+def approx_site_percentiles(optical: DataFrame, cols=("NDVI", "B12", "B11", "B3"), key: str = "ID",
+                            accuracy: int = 10_000) -> DataFrame:
+    """Percentiles from fixed-size quantile sketches; each value is one of the site's values.
+
+    The sketches merge map-side, so even a site holding a large share of all rows never needs
+    its values in one place.
+    """
+    o = add_optical_indices(optical.where(F.col(key).isNotNull()))
+    levels = list(PERCENTILES.values())
+    aggs = [F.percentile_approx(F.col(c), levels, accuracy).alias(f"__pct_{c}") for c in cols]
+    out = o.groupBy(key).agg(*aggs)
+    return out.select(key, *[c for col in cols for c in _explode_percentiles(col)])

@@ -61,11 +61,18 @@ def nearest_point(
     points: DataFrame,
     key: str = "ID",
     cell: float | None = None,
+    rel_slack: float = 0.0,
+    abs_slack: float = 0.0,
 ) -> DataFrame:
     """For each site ``(key, lat, lon)`` its nearest point of ``points``.
 
     ``points`` holds ``point_id, region_id, record_no, Cropland, lat, lon``; NULL coordinates on
     either side take no part. Returns ``key, point_id, region_id, Cropland, distance``.
+
+    With a slack, a candidate within ``(1 + rel_slack) * w + abs_slack`` of a site is accepted in
+    the round of cell width ``w``: the true nearest distance is at least the smaller of the
+    candidate's distance and ``w``, so the chosen point is at most that much farther than the
+    nearest one, and fewer sites need a wider round.
     """
     sites = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(key, "lat", "lon")
     points = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
@@ -104,7 +111,12 @@ def nearest_point(
         best = pairs.groupBy(key).agg(
             F.min(F.struct("d2", "region_id", "record_no", "point_id", "Cropland")).alias("b")
         ).select(key, "b.*")
-        ok = best if last else best.where(F.col("d2") < F.lit(width * width))
+        if rel_slack or abs_slack:
+            bound = (1.0 + rel_slack) * width + abs_slack
+            accept = F.sqrt("d2") <= F.lit(bound)
+        else:
+            accept = F.col("d2") < F.lit(width * width)
+        ok = best if last else best.where(accept)
         ok = cut_lineage(ok)
         settled.append(ok)
         if last:

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropscope.plans.features import FEATURES
+from cropscope.session import ship_library
 
 
 def _gbt_stage_path(model_path: str) -> str:
@@ -128,6 +129,7 @@ def shap_matrix(x: np.ndarray, leaves: dict[str, np.ndarray], n_features: int, c
 def shap_values(spark: SparkSession, df: DataFrame, model_path: str, features: Sequence[str] = FEATURES,
                 key: str = "ID") -> DataFrame:
     """Long table ``(key, feature, shap)`` for every row of ``df`` and every feature."""
+    ship_library(spark)
     feats = list(features)
     leaves = leaf_table(spark, model_path, len(feats))
     bc = spark.sparkContext.broadcast(leaves)

@@ -40,3 +40,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so lost executors never replay its plan."""
     workspace(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Jobs that run Python on executors (SHAP attribution, shapefile decoding) call this; on a
+    cluster that already installs the package it only adds a small zip to the session.
+    """
+    import zipfile
+
+    if spark.conf.get("cropscope.library.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "lib", f"cropscope-{os.getpid()}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("cropscope.library.shipped", "true")
