@@ -232,13 +232,10 @@ def request_training_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def shared_label_points(spark: SparkSession, base: str) -> DataFrame:
     """Survey points labelling two or more training sites."""
-    o, r, p = _optical(spark, base), _radar(spark, base), _points(spark, base)
-    labels = datasets.site_labels(o, p)
-    train = datasets.training_table(o, r, p).select("ID")
+    train = datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base), keep_label_point=True)
     return (
-        train.join(labels, "ID")
-        .groupBy("point_id")
-        .agg(F.count(F.lit(1)).alias("n_sites"), F.first("Cropland").alias("Cropland"), F.max("distance").alias("max_distance"))
+        train.groupBy("point_id")
+        .agg(F.count(F.lit(1)).alias("n_sites"), F.first("label").alias("Cropland"), F.max("label_distance").alias("max_distance"))
         .where(F.col("n_sites") >= 2)
         .select("point_id", "Cropland", "n_sites", "max_distance")
     )
@@ -361,12 +358,9 @@ def submission_layout(spark: SparkSession, base: str) -> DataFrame:
 def cropland_map(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
     """Class and probability of every observed site, with its position."""
     fitted, _ = final_model(spark, base, params)
-    o = _optical(spark, base)
-    feats = site_features(o, _radar(spark, base))
-    scored = model.score(fitted, feats, keep=("ID",))
-    return scored.join(agg.site_centroids(o), "ID", "left").select(
-        "ID", "lat", "lon", "probability", F.col("prediction").alias("Cropland")
-    )
+    feats = site_features(_optical(spark, base), _radar(spark, base), with_position=True)
+    scored = model.score(fitted, feats, keep=("ID", "lat", "lon"))
+    return scored.select("ID", "lat", "lon", "probability", F.col("prediction").alias("Cropland"))
 
 
 def cropland_share_by_region(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
@@ -386,9 +380,8 @@ def cropland_share_by_region(spark: SparkSession, base: str, params: model.Boost
 # Rule metrics ------------------------------------------------------------------------------------
 
 def _rule_scores(spark: SparkSession, base: str) -> DataFrame:
-    o = _optical(spark, base)
-    feats = site_features(o, _radar(spark, base)).select("ID", "NDVI_amplitude")
-    labels = datasets.site_labels(o, _points(spark, base))
+    feats = cut_lineage(site_features(_optical(spark, base), _radar(spark, base), with_position=True))
+    labels = nearest_point(feats.select("ID", "lat", "lon"), _points(spark, base))
     return (
         feats.join(labels, "ID")
         .where(F.col("NDVI_amplitude").isNotNull() & F.col("Cropland").isNotNull())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cropscope.operators.aggregates import site_centroids
 from cropscope.operators.spatial import nearest_point
 from cropscope.plans.features import FEATURES, HOT_SITE_ROWS, null_feature_count, site_features
+from cropscope.session import cut_lineage
 
 
 def site_labels(optical: DataFrame, points: DataFrame, key: str = "ID") -> DataFrame:
@@ -43,21 +44,27 @@ def training_table(
     exclude_ids: DataFrame | None = None,
     max_distance: float | None = None,
     hot_site_rows: int = HOT_SITE_ROWS,
+    keep_label_point: bool = False,
 ) -> DataFrame:
     """Labelled training rows: ``key``, the 41 features, ``label`` (and ``label_distance``).
 
     ``exclude_ids`` (a table with ``key``) and ``max_distance`` are opt-in rules applied before
     incomplete rows are dropped; with either set the distance to the labelling point is kept.
+    ``keep_label_point`` also keeps ``label_distance`` and the labelling ``point_id``.
     """
-    df = labelled_features(site_features(optical, radar, key, hot_site_rows), site_labels(optical, points, key), key)
+    feats = cut_lineage(site_features(optical, radar, key, hot_site_rows, with_position=True))
+    labels = nearest_point(feats.select(key, "lat", "lon"), points, key)
+    df = labelled_features(feats.drop("lat", "lon", "__optical"), labels, key)
     if exclude_ids is not None:
         df = df.join(exclude_ids.select(key).distinct(), key, "left_anti")
     if max_distance is not None:
         df = df.where(F.col("label_distance") <= F.lit(max_distance))
     df = complete_rows(df).withColumn("label", F.col("label").cast("int"))
     cols = [key, *FEATURES, "label"]
-    if exclude_ids is not None or max_distance is not None:
+    if exclude_ids is not None or max_distance is not None or keep_label_point:
         cols.append("label_distance")
+    if keep_label_point:
+        cols.append("point_id")
     return df.select(*cols)
 
 
@@ -80,14 +87,9 @@ def training_exclusions(
     optical: DataFrame, radar: DataFrame, points: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS
 ) -> DataFrame:
     """Why each observed site is missing from the training table, first reason first."""
-    feats = site_features(optical, radar, key, hot_site_rows)
-    cent = site_centroids(optical, key)
-    labels = nearest_point(cent, points, key)
-    df = (
-        feats.join(cent.withColumn("__optical", F.lit(True)), key, "left")
-        .join(labels.select(key, "Cropland"), key, "left")
-        .withColumn("n_null_features", null_feature_count())
-    )
+    feats = cut_lineage(site_features(optical, radar, key, hot_site_rows, with_position=True))
+    labels = nearest_point(feats.select(key, "lat", "lon"), points, key)
+    df = feats.join(labels.select(key, "Cropland"), key, "left").withColumn("n_null_features", null_feature_count())
     reason = (
         F.when(F.col("__optical").isNull(), F.lit("radar_only"))
         .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit("no_position"))

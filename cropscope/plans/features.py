@@ -93,9 +93,14 @@ def _explode_percentiles(cols) -> dict[str, Column]:
 
 
 def optical_site_stats(
-    optical: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS, percentile_cols=PERCENTILE_COLUMNS
+    optical: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS, percentile_cols=PERCENTILE_COLUMNS,
+    with_position: bool = False,
 ) -> DataFrame:
-    """All optical features of the 41 (plus nothing else) in one aggregation per site."""
+    """All optical features of the 41 in one aggregation per site.
+
+    ``with_position`` also returns the site's mean position (``lat``, ``lon``) from the same
+    aggregation, so labelling needs no second pass over the optical rows.
+    """
     rows, hot = _split_hot(optical_rows(optical, key), key, hot_site_rows)
     aggs = [
         _stat("NDVI", "max"), ndvi_slope(), ndvi_amplitude(), green_count(),
@@ -105,6 +110,8 @@ def optical_site_stats(
         _stat("EVI", "max"), _stat("EVI", "mean"), _stat("NDSI", "max"), _stat("NDSI", "mean"),
         *_percentile_columns(percentile_cols, exclude_hot=hot is not None),
     ]
+    if with_position:
+        aggs += [F.avg("translated_lat").alias("lat"), F.avg("translated_lon").alias("lon")]
     out = rows.groupBy(key).agg(*aggs)
     out = out.withColumns(_explode_percentiles(percentile_cols)).drop(*[f"__pct_{c}" for c in percentile_cols])
     if hot is not None:
@@ -127,12 +134,20 @@ def radar_site_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
 
 
 def site_features(
-    optical: DataFrame, radar: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS
+    optical: DataFrame, radar: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS,
+    with_position: bool = False,
 ) -> DataFrame:
-    """The 41 features per site; a site seen by one sensor keeps NULLs for the other."""
-    o = optical_site_stats(optical, key, hot_site_rows)
+    """The 41 features per site; a site seen by one sensor keeps NULLs for the other.
+
+    With ``with_position`` the mean optical ``lat`` and ``lon`` follow the features, and
+    ``__optical`` marks sites that have optical rows.
+    """
+    o = optical_site_stats(optical, key, hot_site_rows, with_position=with_position)
     r = radar_site_stats(radar, key)
-    return o.join(r, key, "full").select(key, *FEATURES)
+    extra = ["lat", "lon", "__optical"] if with_position else []
+    if with_position:
+        o = o.withColumn("__optical", F.lit(True))
+    return o.join(r, key, "full").select(key, *FEATURES, *extra)
 
 
 def null_feature_count(features=FEATURES) -> Column:
