@@ -73,12 +73,19 @@ def requested_sites(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unscored_requests(spark: SparkSession, base: str) -> DataFrame:
-    """Requested IDs seen by neither sensor."""
-    seen = _optical(spark, base).select("ID").unionByName(_radar(spark, base).select("ID"))
-    return (
-        _requests(spark, base).join(seen, "ID", "left_anti")
-        .groupBy("ID").agg(F.count(F.lit(1)).alias("n_requests"))
+    """Requested IDs seen by neither sensor.
+
+    The observation tables are first narrowed to the requested IDs by a semi-join, so only the
+    few matching keys, not every observation, reach the final anti-join.
+    """
+    req = _requests(spark, base)
+    ids = datasets.requested_ids(req)
+    seen = (
+        _optical(spark, base).select("ID").join(ids, "ID", "left_semi")
+        .unionByName(_radar(spark, base).select("ID").join(ids, "ID", "left_semi"))
+        .distinct()
     )
+    return req.join(seen, "ID", "left_anti").groupBy("ID").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 # Row-level operators ---------------------------------------------------------------------------

@@ -10,6 +10,7 @@ scoring job and later runs share one fit instead of repeating it.
 from __future__ import annotations
 
 import hashlib
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -26,6 +27,11 @@ from cropscope.session import work_path
 # Hash buckets used to rank rows inside a class without one global sort.
 FOLD_BUCKETS = 4096
 
+# Training rows per partition for boosting. Each boosting round runs a few small jobs over the
+# cached rows, so tiny partitions only add scheduling; at cluster scale this still spreads the
+# (one row per site) training table over many tasks.
+ROWS_PER_PARTITION = 200_000
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -97,27 +103,36 @@ def build_pipeline(params: BoostingParams, features=FEATURES) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
-def fingerprint(df: DataFrame, params: BoostingParams, extra: str = "") -> str:
-    """Content hash of ``df`` (order-independent) and the settings."""
+def fingerprint(df: DataFrame, params: BoostingParams, extra: str = "") -> tuple[str, int]:
+    """Content hash of ``df`` (order-independent) and the settings, and the row count."""
     cols = sorted(df.columns)
     row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))).first()
     text = f"{row[0]}:{row[1]}:{sorted(asdict(params).items())}:{extra}"
-    return hashlib.sha256(text.encode()).hexdigest()[:20]
+    return hashlib.sha256(text.encode()).hexdigest()[:20], int(row[0])
 
 
-def fit(train: DataFrame, params: BoostingParams, label: str = "label") -> PipelineModel:
+def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows: int | None = None) -> PipelineModel:
     """Fit on complete, weighted rows (``weight`` column present)."""
     rows = train.withColumn("__label", F.col(label).cast("double"))
-    return build_pipeline(params).fit(rows)
+    if n_rows is not None:
+        parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+        if parts < rows.rdd.getNumPartitions():
+            rows = rows.coalesce(parts)
+    rows = rows.persist()
+    try:
+        return build_pipeline(params).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, label: str = "label") -> tuple[PipelineModel, str]:
     """Load the model saved for exactly these rows and settings, or fit and save it."""
-    path = work_path(spark, "models", f"{name}-{fingerprint(train, params, name)}")
+    key, n_rows = fingerprint(train, params, name)
+    path = work_path(spark, "models", f"{name}-{key}")
     try:
         return PipelineModel.load(path), path
     except Exception:
-        model = fit(train, params, label)
+        model = fit(train, params, label, n_rows)
         model.write().overwrite().save(path)
         return PipelineModel.load(path), path
 

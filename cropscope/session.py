@@ -2,8 +2,9 @@
 
 On a cluster the folder named by ``spark.checkpoint.dir`` is shared by every executor, so it is
 where jobs write lineage-cutting tables, saved models and streaming checkpoints. The setting is
-read from the session. Only a local session without the setting gets a fresh private folder, as
-in tests; a cluster session without it is a configuration error.
+read from the session; ``cropscope.workspace.dir`` (settable at run time) takes precedence, to
+give one application its own sub-folder. Only a local session with neither gets a fresh private
+folder, as in tests; a cluster session without them is a configuration error.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WORKSPACE_CONF = "cropscope.workspace.dir"
 
 
 def workspace(spark: SparkSession) -> str:
     """Root folder for this application's intermediate output."""
-    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    conf = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         conf = tempfile.mkdtemp(prefix="cropscope-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
+        spark.conf.set(WORKSPACE_CONF, conf)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(conf, "rdd-checkpoints"))
