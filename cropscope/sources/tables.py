@@ -69,6 +69,18 @@ def bind_by_name(df: DataFrame, schema: dict[str, str], keep_extra: bool = False
     return df.select(*cols)
 
 
+def read_raw(spark: SparkSession, path: str, schema: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    """A raw table at ``path`` bound by name to ``schema``.
+
+    ``fmt`` is any Spark file format; for ``csv`` the file needs a header, every field is read as
+    text and the tokens in ``MISSING_TOKENS`` become NULL before casting.
+    """
+    if fmt == "csv":
+        text = read_csv_by_name(spark, path, {name: "string" for name in schema}, multiline=True)
+        return bind_by_name(text, schema)
+    return bind_by_name(spark.read.format(fmt).load(path), schema)
+
+
 def optical_raw(spark: SparkSession, base: str) -> DataFrame:
     """Raw optical rows bound by name; date still text, NaN as NULL."""
     return bind_by_name(read_table(spark, base, "optical_obs"), OPTICAL_SCHEMA)

@@ -101,3 +101,16 @@ def test_template_alignment(spark):
     dup = template.unionByName(template.where(F.col("ID") == "A"))
     with pytest.raises(RepeatedTemplateIdError):
         align_to_template(dup, preds)
+
+
+def test_raw_csv_scan_binds_by_name(spark):
+    path = tempfile.mkdtemp(prefix="radar-csv-")
+    with open(os.path.join(path, "part.csv"), "w") as fh:
+        # Made-up radar rows with columns in another order and an extra column.
+        fh.write("VV,orbit,ID,VH,date,translated_lon,translated_lat,ingested_at,extra\n")
+        fh.write("-5.5,ASCENDING,ID_AAAAAA,-12.0,2021-01-02,63.1,42.2,2021-01-03 00:00:00,x\n")
+        fh.write("NA,DESCENDING,ID_BBBBBB,NaN,2021-01-05,,42.3,2021-01-06 00:00:00,y\n")
+    rows = {r["ID"]: r for r in tables.read_raw(spark, path, tables.RADAR_SCHEMA, fmt="csv").collect()}
+    assert rows["ID_AAAAAA"]["VV"] == -5.5 and rows["ID_AAAAAA"]["VH"] == -12.0
+    assert rows["ID_BBBBBB"]["VV"] is None and rows["ID_BBBBBB"]["VH"] is None
+    assert rows["ID_BBBBBB"]["translated_lon"] is None and rows["ID_BBBBBB"]["translated_lat"] == 42.3
