@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from cropscope.functions import OPTICAL_INDICES, day_ordinal, parse_iso_date, vh_vv_ratio
+from cropscope.functions import OPTICAL_INDICES, parse_iso_date, vh_vv_ratio
 
 PERCENTILES = {"p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}
 GREEN_NDVI = 0.3
