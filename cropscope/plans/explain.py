@@ -20,7 +20,6 @@ sigmoid(2 * margin), so every leaf value is doubled.
 
 from __future__ import annotations
 
-import glob
 import math
 import os
 from collections.abc import Iterator, Sequence
@@ -34,11 +33,13 @@ from cropscope.plans.features import FEATURES
 from cropscope.session import ship_library
 
 
-def _gbt_stage_path(model_path: str) -> str:
-    stages = sorted(glob.glob(os.path.join(model_path, "stages", "*")))
-    for s in stages:
-        if "GBTClassi" in os.path.basename(s):
-            return s
+def _gbt_stage_path(spark: SparkSession, model_path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    stages = jvm.org.apache.hadoop.fs.Path(model_path, "stages")
+    fs = stages.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for st in fs.listStatus(stages):
+        if "GBTClassi" in st.getPath().getName():
+            return st.getPath().toString()
     raise ValueError(f"no boosted-tree stage under {model_path}")
 
 
@@ -49,7 +50,7 @@ def leaf_table(spark: SparkSession, model_path: str, n_features: int) -> dict[st
     (x in (lo, hi]), ``z`` (L, D) cover products and ``base`` (the expected margin in log-odds).
     Padding slots use feature index ``n_features`` with z = 1 and an unbounded interval.
     """
-    stage = _gbt_stage_path(model_path)
+    stage = _gbt_stage_path(spark, model_path)
     weights = {r[0]: r[2] for r in spark.read.parquet(os.path.join(stage, "treesMetadata")).collect()}
     nodes = spark.read.parquet(os.path.join(stage, "data")).select(
         "treeID", "nodeData.id", "nodeData.prediction", F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),

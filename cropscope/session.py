@@ -50,18 +50,25 @@ def ship_library(spark: SparkSession) -> None:
     Jobs that run Python on executors (SHAP attribution, shapefile decoding) call this; on a
     cluster that already installs the package it only adds a small zip to the session.
     """
+    import io
+    import uuid
     import zipfile
 
     if spark.conf.get("cropscope.library.shipped", "false") == "true":
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = work_path(spark, "lib", f"cropscope-{os.getpid()}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as z:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
         for folder, _, files in os.walk(pkg):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = work_path(spark, "lib", f"cropscope-{uuid.uuid4().hex[:12]}.zip")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
     spark.sparkContext.addPyFile(target)
     spark.conf.set("cropscope.library.shipped", "true")
