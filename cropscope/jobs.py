@@ -15,7 +15,7 @@ from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
 from cropscope.operators import quality
 from cropscope.operators.spatial import nearest_point
-from cropscope.plans import datasets, explain, metrics, model, refresh, stages, submission
+from cropscope.plans import datasets, explain, features, metrics, model, refresh, stages, submission
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
 from cropscope.session import cut_lineage, work_path
 from cropscope.sources import feature_store, tables
@@ -147,7 +147,7 @@ def summarize_by_key(spark: SparkSession, base: str) -> DataFrame:
 
 def site_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact percentiles of NDVI, B12, B11 and B3 per site."""
-    return agg.site_percentiles(_optical(spark, base))
+    return features.site_percentiles(_optical(spark, base))
 
 
 def ndvi_season_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -125,6 +125,23 @@ def optical_site_stats(
     return out
 
 
+def site_percentiles(
+    optical: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS, percentile_cols=PERCENTILE_COLUMNS
+) -> DataFrame:
+    """Exact p10, p25, p75 and p90 per site, hot sites by distributed rank selection."""
+    rows, hot = _split_hot(optical_rows(optical, key), key, hot_site_rows)
+    names = [f"{c}_{n}" for c in percentile_cols for n in PERCENTILES]
+    out = rows.groupBy(key).agg(*_percentile_columns(percentile_cols, exclude_hot=hot is not None))
+    out = out.withColumns(_explode_percentiles(percentile_cols)).select(key, *names)
+    if hot is not None:
+        exact = ranked_percentiles(rows.join(hot, key, "left_semi"), key, percentile_cols, PERCENTILES)
+        exact = exact.select(key, *[F.col(n).alias(f"__hot_{n}") for n in names])
+        out = out.join(F.broadcast(exact), key, "left").select(
+            key, *[F.coalesce(F.col(f"__hot_{n}"), F.col(n)).alias(n) for n in names]
+        )
+    return out
+
+
 def radar_site_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
     """Radar features of the 41: ratio max/mean/std, VH and VV mean/std."""
     return radar_rows(radar, key).groupBy(key).agg(

@@ -77,8 +77,9 @@ def site_features_stream(
     """Keep the 41-feature site table current as optical and radar rows stream in.
 
     ``optical`` and ``radar`` are streaming DataFrames with the raw column names. Each batch's
-    rows are stored under ``store/<sensor>/batch=<id>`` (overwritten on replay), and the features
-    of the sites it touched are recomputed from all their stored rows.
+    rows are stored under ``store/<sensor>/batch=<id>/bucket=<b>`` (overwritten on replay), and
+    the features of the sites it touched are recomputed from all their stored rows, reading only
+    the site-hash buckets those sites fall in.
     """
     o_cols, r_cols = optical.columns, radar.columns
     tagged = optical.select(F.lit("optical").alias("sensor"), F.to_json(F.struct(*o_cols)).alias("row"), "ID").unionByName(
@@ -87,14 +88,25 @@ def site_features_stream(
     o_schema = optical.schema
     r_schema = radar.schema
 
+    buckets = feature_store.DEFAULT_BUCKETS
+
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         for sensor, schema in (("optical", o_schema), ("radar", r_schema)):
             part = batch.where(F.col("sensor") == sensor).select(F.from_json("row", schema).alias("r")).select("r.*")
-            part.write.mode("overwrite").parquet(os.path.join(store, sensor, f"batch={batch_id}"))
-        touched = batch.where(F.col("ID").isNotNull()).select("ID").distinct()
-        o_all = spark.read.schema(o_schema).parquet(os.path.join(store, "optical")).join(touched, "ID", "left_semi")
-        r_all = spark.read.schema(r_schema).parquet(os.path.join(store, "radar")).join(touched, "ID", "left_semi")
-        feature_store.upsert(spark, site_features(o_all, r_all), table)
+            part.withColumn("bucket", feature_store.bucket_of("ID", buckets)).write.mode("overwrite").partitionBy(
+                "bucket"
+            ).parquet(os.path.join(store, sensor, f"batch={batch_id}"))
+        touched = batch.where(F.col("ID").isNotNull()).select("ID").distinct().persist()
+        # At most ``buckets`` values, so the stored rows are read only from the touched buckets.
+        hit = [r[0] for r in touched.select(feature_store.bucket_of("ID", buckets)).distinct().collect()]
+        stored = {
+            sensor: spark.read.parquet(os.path.join(store, sensor)).where(F.col("bucket").isin(hit)).join(touched, "ID", "left_semi")
+            for sensor in ("optical", "radar")
+        }
+        feature_store.upsert(spark, site_features(stored["optical"], stored["radar"]), table)
+        touched.unpersist()
+        batch.unpersist()
 
     _run(tagged.writeStream.foreachBatch(publish), checkpoint)
     return feature_store.read(spark, table)

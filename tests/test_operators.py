@@ -83,6 +83,19 @@ def test_hot_site_path_gives_same_features(spark, small):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12), (k, f)
 
 
+def test_site_percentiles_hot_path_is_exact(spark, small):
+    from cropscope import jobs
+
+    o = jobs._optical(spark, small)
+    normal = {x["ID"]: x for x in fe.site_percentiles(o).collect()}
+    split = {x["ID"]: x for x in fe.site_percentiles(o, hot_site_rows=30).collect()}
+    assert normal.keys() == split.keys()
+    for k, row in normal.items():
+        for c, v in row.asDict().items():
+            if c != "ID":
+                assert (v is None and split[k][c] is None) or split[k][c] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
 def test_auc_and_confusion_example(spark):
     rows = [(1, 0.9), (1, 0.6), (0, 0.6), (1, 0.5), (0, 0.2), (1, 0.1)]
     df = spark.createDataFrame(rows, "label int, score double").withColumn(
