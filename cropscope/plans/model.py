@@ -125,16 +125,24 @@ def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows:
         rows.unpersist()
 
 
+# Models already loaded in this process, by saved path (the path names their exact content).
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, label: str = "label") -> tuple[PipelineModel, str]:
     """Load the model saved for exactly these rows and settings, or fit and save it."""
     key, n_rows = fingerprint(train, params, name)
     path = work_path(spark, "models", f"{name}-{key}")
+    if path in _LOADED:
+        return _LOADED[path], path
     try:
-        return PipelineModel.load(path), path
+        loaded = PipelineModel.load(path)
     except Exception:
         model = fit(train, params, label, n_rows)
         model.write().overwrite().save(path)
-        return PipelineModel.load(path), path
+        loaded = PipelineModel.load(path)
+    _LOADED[path] = loaded
+    return loaded, path
 
 
 def score(model: PipelineModel, df: DataFrame, keep=("ID",)) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,35 @@ def test_indices_null_and_zero(spark):
     assert all(out["z"][c] == 0.0 for c in agg.OPTICAL_INDEX_NAMES)
     assert out["n"]["EVI"] is None and out["n"]["NDVI"] is None and out["n"]["SAVI"] is None
     assert out["n"]["NDSI"] == pytest.approx(0.0, abs=1e-6)
+
+
+def test_features_do_not_depend_on_row_order_or_partitioning(spark, small):
+    from cropscope import jobs
+
+    o, r = jobs._optical(spark, small), jobs._radar(spark, small)
+    a = {x["ID"]: x for x in fe.site_features(o, r).collect()}
+    b = {x["ID"]: x for x in fe.site_features(o.repartition(5).orderBy(F.rand(3)), r.repartition(3)).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for f in fe.FEATURES:
+            assert (a[k][f] is None and b[k][f] is None) or a[k][f] == pytest.approx(b[k][f], rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_percentile_laws(spark, seed):
+    rng = random.Random(seed)
+    rows = [("S%d" % rng.randint(0, 6), "2021-01-01", 1.0, rng.choice([None, rng.uniform(0, 1e4)]), 1.0, 1.0, 1.0, 1.0)
+            for _ in range(300)]
+    out = agg.site_percentiles(optical(spark, rows), cols=("B3",)).collect()
+    by_site = {}
+    for row in rows:
+        if row[3] is not None:
+            by_site.setdefault(row[0], []).append(row[3])
+    for r in out:
+        vals = by_site.get(r["ID"])
+        if not vals:
+            assert r["B3_p10"] is None
+            continue
+        ps = [r["B3_p10"], r["B3_p25"], r["B3_p75"], r["B3_p90"]]
+        assert min(vals) <= ps[0] <= ps[1] <= ps[2] <= ps[3] <= max(vals)
+        assert ps[1] == pytest.approx(float(np.percentile(vals, 25)))
