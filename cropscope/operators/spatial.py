@@ -29,31 +29,27 @@ def _cell(c: Column, width: float) -> Column:
     return F.floor(c / F.lit(width)).cast("long")
 
 
-def _choose_cell(points: DataFrame, sites: DataFrame) -> tuple[float, float]:
-    """Initial cell width from point density, and the largest extent of both sides together.
+def _choose_cell(points: DataFrame, sites: DataFrame) -> tuple[float, float, int]:
+    """Initial cell width from point density, the largest extent of both sides, and the point count.
 
     Density is taken per survey region, since the regions are far apart and one box around all
-    of them would be mostly empty.
+    of them would be mostly empty. The per-region summary has one row per survey area.
     """
-    area = (
-        points.groupBy("region_id")
-        .agg(((F.max("lat") - F.min("lat")) * (F.max("lon") - F.min("lon"))).alias("a"))
-        .agg(F.sum("a")).first()[0]
-    ) or 0.0
-    p = points.agg(
+    regions = points.groupBy("region_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
         F.min("lon").alias("c"), F.max("lon").alias("d"),
-    ).first()
+    ).collect()
+    n = sum(r["n"] for r in regions)
+    if not n:
+        return DEFAULT_CELL, 0.0, 0
     s = sites.agg(F.min("lat").alias("a"), F.max("lat").alias("b"), F.min("lon").alias("c"), F.max("lon").alias("d")).first()
-    if not p["n"]:
-        return DEFAULT_CELL, 0.0
-    lo_lat = min(p["a"], s["a"]) if s["a"] is not None else p["a"]
-    hi_lat = max(p["b"], s["b"]) if s["b"] is not None else p["b"]
-    lo_lon = min(p["c"], s["c"]) if s["c"] is not None else p["c"]
-    hi_lon = max(p["d"], s["d"]) if s["d"] is not None else p["d"]
-    extent = max(hi_lat - lo_lat, hi_lon - lo_lon)
-    width = math.sqrt(area / p["n"]) if area > 0 else DEFAULT_CELL
-    return max(width, 1e-9), extent
+    box = [min(r["a"] for r in regions), max(r["b"] for r in regions), min(r["c"] for r in regions), max(r["d"] for r in regions)]
+    if s["a"] is not None:
+        box = [min(box[0], s["a"]), max(box[1], s["b"]), min(box[2], s["c"]), max(box[3], s["d"])]
+    extent = max(box[1] - box[0], box[3] - box[2])
+    area = sum((r["b"] - r["a"]) * (r["d"] - r["c"]) for r in regions)
+    width = math.sqrt(area / n) if area > 0 else DEFAULT_CELL
+    return max(width, 1e-9), extent, n
 
 
 def nearest_point(
@@ -78,17 +74,17 @@ def nearest_point(
     points = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "point_id", "region_id", "record_no", "Cropland", F.col("lat").alias("plat"), F.col("lon").alias("plon")
     )
-    start, extent = _choose_cell(
+    start, extent, n_points = _choose_cell(
         points.select("region_id", F.col("plat").alias("lat"), F.col("plon").alias("lon")), sites
     )
     width = cell or start
-    open_sites = cut_lineage(sites)
-    settled = []
-    if points.isEmpty():
-        return sites.select(key).limit(0).select(
+    if n_points == 0:
+        return sites.where(F.lit(False)).select(
             key, F.lit(None).cast("bigint").alias("point_id"), F.lit(None).cast("int").alias("region_id"),
             F.lit(None).cast("int").alias("Cropland"), F.lit(None).cast("double").alias("distance"),
         )
+    open_sites = cut_lineage(sites)
+    settled = []
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     while True:
         last = width > 2 * extent
