@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the row-level and per-site operators return.
+"""Expected-result SQL (DuckDB dialect) stating what the row-level and per-site operators return.
 
 Each constant is a complete query over the raw tables registered as views under their own
 names. Tests run them in DuckDB and compare with the Spark jobs. Shared common table

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature, dataset and rule-metric jobs.
+"""Expected-result SQL (DuckDB dialect) for the feature, dataset and rule-metric jobs.
 
 The queries are built from shared fragments so every one spells out the same definitions of
 the 41 features and of the nearest-point label. Pairs of sites and points are enumerated here

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingest jobs, over the raw tables as views."""
+"""Expected-result SQL (DuckDB dialect) for the ingest jobs, over the raw tables as views."""
 
 from cropscope.operators.sql import BAND_NAMES, _clean
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming per-site statistics.
+"""Expected-result SQL (DuckDB dialect) for the final state of the streaming per-site statistics.
 
 Once every row has arrived, a streaming result must equal the batch aggregate over the table.
 """

@@ -1,4 +1,4 @@
-"""Every deterministic job against its reference SQL, on the small tables and the odd-row copy."""
+"""Every deterministic job against its expected-result SQL, on the small tables and the odd-row copy."""
 
 import pytest
 
