@@ -8,6 +8,8 @@ workspace (see :mod:`cropscope.session`).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -494,10 +496,13 @@ def train_and_evaluate(spark: SparkSession, base: str, params: model.BoostingPar
     """Cross-validate, fit and save the final model, rank features by SHAP; return the CV summary."""
     train = _training(spark, base)
     folded = model.prepared_training(train)
-    oof = model.out_of_fold(spark, folded, params).withColumnRenamed("probability", "score")
-    per_fold = metrics.classification_metrics(oof, ["fold"]).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
-    per_fold.write.mode("overwrite").parquet(work_path(spark, "reports", "cv_fold_metrics"))
-    _, path = final_model(spark, base, params, train)
+    # The final fit does not depend on the fold fits, so it runs alongside them.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        final = pool.submit(final_model, spark, base, params, train)
+        oof = model.out_of_fold(spark, folded, params).withColumnRenamed("probability", "score")
+        per_fold = metrics.classification_metrics(oof, ["fold"]).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
+        per_fold.write.mode("overwrite").parquet(work_path(spark, "reports", "cv_fold_metrics"))
+        _, path = final.result()
     ranking = explain.shap_importance(explain.shap_values(spark, train, path))
     ranking.write.mode("overwrite").parquet(work_path(spark, "reports", "shap_importance"))
     per_fold = spark.read.parquet(work_path(spark, "reports", "cv_fold_metrics"))
@@ -510,10 +515,12 @@ def end_to_end_predictions(spark: SparkSession, base: str, params: model.Boostin
     o, r, p, q = _optical(spark, base), _radar(spark, base), _points(spark, base), _requests(spark, base)
     train = run.table("training_features", lambda: datasets.training_table(o, r, p))
     scoring = run.table("scoring_features", lambda: datasets.scoring_table(o, r, q))
-    run.table("cv_fold_metrics", lambda: metrics.classification_metrics(
-        model.out_of_fold(spark, model.prepared_training(train), params).withColumnRenamed("probability", "score"), ["fold"]
-    ).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc"))
-    fitted, _ = model.fit_or_load(spark, model.with_class_weight(train, model.class_balance(train)), params, "final")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        final = pool.submit(model.fit_or_load, spark, model.with_class_weight(train, model.class_balance(train)), params, "final")
+        run.table("cv_fold_metrics", lambda: metrics.classification_metrics(
+            model.out_of_fold(spark, model.prepared_training(train), params).withColumnRenamed("probability", "score"), ["fold"]
+        ).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc"))
+        fitted, _ = final.result()
     template = tables.answer_template(tables.read_table(spark, base, "answer_template"))
 
     def answer() -> DataFrame:
