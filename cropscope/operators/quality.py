@@ -68,7 +68,7 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     return (
         df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("ID", "date", "scene", "ingested_at", "copies")
+        .select("ID", "date", "scene", F.col("ingested_at").cast("timestamp").alias("ingested_at"), "copies")
     )
 
 
