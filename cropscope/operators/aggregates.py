@@ -48,16 +48,6 @@ def four_stats(cols: Iterable[str], stats: Iterable[str] = STATISTICS) -> list[C
     return [stat(c, s) for c in cols for s in stats]
 
 
-def percentiles(col: str, names: Iterable[str] = tuple(PERCENTILES)) -> list[Column]:
-    """Exact linearly interpolated percentiles of ``col`` as separate columns.
-
-    One ``percentile`` call per column returns all requested levels at once.
-    """
-    names = list(names)
-    arr = F.percentile(F.col(col), [PERCENTILES[n] for n in names])
-    return [arr[i].alias(f"{col}_{n}") for i, n in enumerate(names)]
-
-
 def _site_percentile_array(col: str) -> Column:
     return F.percentile(F.col(col), list(PERCENTILES.values())).alias(f"__pct_{col}")
 
@@ -134,6 +124,11 @@ def radar_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
 
 
 def site_percentiles(optical: DataFrame, cols=("NDVI", "B12", "B11", "B3"), key: str = "ID") -> DataFrame:
+    """Exact percentiles with Spark's ``percentile``, one buffer per site.
+
+    Right when no site is too large for one aggregation buffer; the job version in
+    :func:`cropscope.plans.features.site_percentiles` also handles hot sites.
+    """
     o = add_optical_indices(optical.where(F.col(key).isNotNull()))
     aggs = [_site_percentile_array(c) for c in cols]
     out = o.groupBy(key).agg(*aggs)
