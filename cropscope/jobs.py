@@ -19,6 +19,7 @@ from cropscope.operators import quality
 from cropscope.operators.spatial import nearest_point
 from cropscope.plans import datasets, explain, features, metrics, model, refresh, stages, submission
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
+from cropscope.plans.refresh import REFRESH_CUTOFF
 from cropscope.session import cut_lineage, work_path
 from cropscope.sources import feature_store, tables
 
@@ -449,9 +450,6 @@ def approx_nearest_label(spark: SparkSession, base: str, rel_slack: float = 0.1,
 
 # Incremental refresh and exports -------------------------------------------------------------------
 
-REFRESH_CUTOFF = "2021-06-01 00:00:00"
-
-
 def refresh_site_features(spark: SparkSession, base: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Build the site table from rows loaded before ``cutoff``, then fold in the later rows."""
     path = work_path(spark, "tables", "site_features_store")
@@ -462,6 +460,11 @@ def refresh_site_features(spark: SparkSession, base: str, cutoff: str = REFRESH_
     return feature_store.read(spark, path).select("ID", *FEATURES)
 
 
+def site_feature_drift(spark: SparkSession, base: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
+    """Per site with rows loaded at or after ``cutoff``: how far its features moved because of them."""
+    return refresh.feature_drift(_optical(spark, base), _radar(spark, base), since=cutoff)
+
+
 def feature_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Export the site feature table as CSV with a header and read it back by column name."""
     path = work_path(spark, "exports", "site_features_csv")

@@ -13,6 +13,7 @@ from cropscope.operators.sql import (
     RADAR_CTE,
 )
 from cropscope.plans.features import FEATURES
+from cropscope.plans.refresh import REFRESH_CUTOFF
 from cropscope.sources.sql import SURVEY_POINTS_CTE
 
 RADAR_FEATURES = [f for f in FEATURES if f.startswith(("VH_", "VV_"))]
@@ -34,26 +35,30 @@ def _optical_feature_expr(f: str) -> str:
     return {"mean": "avg", "std": "stddev_samp", "min": "min", "max": "max"}[stat] + f"({col})"
 
 
-def site_features_cte(optical_where: str = "TRUE", radar_where: str = "TRUE") -> str:
-    """CTEs ending in ``site_features``: the 41 features of sites whose rows pass the filters."""
+def site_features_cte(optical_where: str = "TRUE", radar_where: str = "TRUE", name: str = "site_features",
+                      sources: bool = True) -> str:
+    """CTEs ending in ``name``: the 41 features of sites whose rows pass the filters.
+
+    With ``sources`` the cleaned ``optical`` and ``radar`` row CTEs come first; leave it off to
+    add a second feature build to a query that already has them.
+    """
     o_cols = ",\n    ".join(f"{_optical_feature_expr(f)} AS {f}" for f in FEATURES if f not in RADAR_FEATURES)
     r_cols = ",\n    ".join(f"{_optical_feature_expr(f)} AS {f}" for f in RADAR_FEATURES)
     sel = ", ".join(f"r.{f}" if f in RADAR_FEATURES else f"o.{f}" for f in FEATURES)
-    return f"""{OPTICAL_CTE},
-{RADAR_CTE},
-o_stats AS (
+    head = f"{OPTICAL_CTE},\n{RADAR_CTE},\n" if sources else ""
+    return f"""{head}{name}_o AS (
   SELECT ID,
     {o_cols}
   FROM optical WHERE ID IS NOT NULL AND ({optical_where}) GROUP BY ID
 ),
-r_stats AS (
+{name}_r AS (
   SELECT ID,
     {r_cols}
   FROM radar WHERE ID IS NOT NULL AND ({radar_where}) GROUP BY ID
 ),
-site_features AS (
+{name} AS (
   SELECT coalesce(o.ID, r.ID) AS ID, {sel}
-  FROM o_stats o FULL OUTER JOIN r_stats r ON o.ID = r.ID
+  FROM {name}_o o FULL OUTER JOIN {name}_r r ON o.ID = r.ID
 )"""
 
 
@@ -258,3 +263,45 @@ SELECT 'training' AS "table", count(*) AS n_rows, CAST(0 AS BIGINT) AS n_incompl
 UNION ALL
 SELECT 'scoring', count(*), count(CASE WHEN NOT ({ALL_PRESENT}) THEN 1 END), CAST(NULL AS BIGINT) FROM scoring
 """
+
+
+def site_feature_drift_sql(cutoff: str) -> str:
+    """Late sites' feature change between the build before ``cutoff`` and the build with all rows."""
+    late = f"ingested_at >= TIMESTAMP '{cutoff}'"
+    early = f"ingested_at < TIMESTAMP '{cutoff}'"
+
+    def rel(f: str) -> str:
+        b, a = f"CAST(b.{f} AS DOUBLE)", f"CAST(a.{f} AS DOUBLE)"
+        return (f"CASE WHEN {b} IS NULL OR {a} IS NULL THEN NULL WHEN greatest(abs({b}), abs({a})) = 0 THEN 0.0 "
+                f"ELSE abs({a} - {b}) / greatest(abs({b}), abs({a})) END")
+
+    rels = ",\n    ".join(f"{rel(f)} AS rel_{f}" for f in FEATURES)
+    flags = ",\n    ".join(f"CAST((b.{f} IS NULL) <> (a.{f} IS NULL) AS INTEGER) AS moved_{f}" for f in FEATURES)
+    changed = " + ".join(f"CASE WHEN moved_{f} = 1 OR rel_{f} > 1e-9 THEN 1 ELSE 0 END" for f in FEATURES)
+    top = "greatest(" + ", ".join(f"rel_{f}" for f in FEATURES) + ")"
+    first = " ".join(f"WHEN rel_{f} = {top} THEN '{f}'" for f in FEATURES)
+    return f"""
+WITH {site_features_cte(name="after_rows")},
+{site_features_cte(early, early, name="before_rows", sources=False)},
+late AS (
+  SELECT ID, CAST(sum(o) AS BIGINT) AS new_optical_rows, CAST(sum(r) AS BIGINT) AS new_radar_rows FROM (
+    SELECT ID, 1 AS o, 0 AS r FROM optical WHERE ID IS NOT NULL AND {late}
+    UNION ALL
+    SELECT ID, 0 AS o, 1 AS r FROM radar WHERE ID IS NOT NULL AND {late}
+  ) GROUP BY ID
+),
+compared AS (
+  SELECT l.ID, l.new_optical_rows, l.new_radar_rows, b.ID IS NULL AS new_site,
+    {rels},
+    {flags}
+  FROM late l LEFT JOIN after_rows a ON a.ID = l.ID LEFT JOIN before_rows b ON b.ID = l.ID
+)
+SELECT ID, new_optical_rows, new_radar_rows, new_site,
+  CAST({changed} AS INTEGER) AS changed_features,
+  {top} AS max_rel_change,
+  CASE WHEN {top} > 0 THEN CASE {first} END END AS most_moved_feature
+FROM compared
+"""
+
+
+SITE_FEATURE_DRIFT_SQL = site_feature_drift_sql(REFRESH_CUTOFF)

@@ -51,6 +51,7 @@ CASES = [
     (jobs.submission_layout, plan_sql.SUBMISSION_LAYOUT_SQL),
     (jobs.build_feature_tables, plan_sql.BUILD_FEATURE_TABLES_SQL),
     (jobs.refresh_site_features, plan_sql.SITE_FEATURES_SQL),
+    (jobs.site_feature_drift, plan_sql.SITE_FEATURE_DRIFT_SQL),
     (jobs.feature_csv_roundtrip, plan_sql.SITE_FEATURES_SQL),
 ]
 
@@ -61,7 +62,8 @@ def test_small_tables(spark, small, job, sql):
 
 
 ODD = ["site_features_job", "training_features", "scoring_features", "nearest_label", "repeated_optical_rows",
-       "site_date_overlaps", "optical_quarantine", "stratified_folds", "rule_metrics_by_region", "submission_layout"]
+       "site_date_overlaps", "optical_quarantine", "stratified_folds", "rule_metrics_by_region", "submission_layout",
+       "site_feature_drift"]
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ODD], ids=ODD)

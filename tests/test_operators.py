@@ -231,3 +231,49 @@ def test_percentile_laws(spark, seed):
         ps = [r["B3_p10"], r["B3_p25"], r["B3_p75"], r["B3_p90"]]
         assert min(vals) <= ps[0] <= ps[1] <= ps[2] <= ps[3] <= max(vals)
         assert ps[1] == pytest.approx(float(np.percentile(vals, 25)))
+
+
+def _drift_input(spark):
+    bands = "ID string, date string, B2 double, B3 double, B4 double, B8 double, B11 double, B12 double, ingested_at timestamp"
+    radar_cols = "ID string, date string, VH double, VV double, ingested_at timestamp"
+    t = F.to_timestamp
+    opt = spark.createDataFrame([
+        ("ID_A", "2021-01-05", 500.0, 600.0, 400.0, 3000.0, 1500.0, 900.0, None),
+        ("ID_A", "2021-03-05", 520.0, 640.0, 380.0, 3500.0, 1400.0, 880.0, None),
+        ("ID_A", "2021-08-05", 510.0, 630.0, 900.0, 1000.0, 1600.0, 950.0, None),
+        ("ID_B", "2021-02-05", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, None),
+        (None, "2021-02-05", 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, None),
+    ], bands).withColumn("ingested_at", t(F.concat(F.col("date"), F.lit(" 12:00:00"))))
+    rad = spark.createDataFrame([
+        ("ID_A", "2021-01-06", -18.0, -11.0, None),
+        ("ID_C", "2021-07-06", -20.0, None, None),
+    ], radar_cols).withColumn("ingested_at", t(F.concat(F.col("date"), F.lit(" 12:00:00"))))
+    return opt, rad
+
+
+def test_drift_from_nothing_marks_every_site_new(spark):
+    from cropscope.plans.refresh import feature_drift
+
+    opt, rad = _drift_input(spark)
+    got = {r.ID: r for r in feature_drift(opt, rad, "2020-01-01 00:00:00").collect()}
+    feats = {r.ID: r for r in fe.site_features(opt, rad).collect()}
+    assert set(got) == {"ID_A", "ID_B", "ID_C"}
+    for site, row in got.items():
+        assert row.new_site
+        assert row.changed_features == sum(feats[site][f] is not None for f in fe.FEATURES)
+        assert row.max_rel_change is None and row.most_moved_feature is None
+    assert (got["ID_A"].new_optical_rows, got["ID_A"].new_radar_rows) == (3, 1)
+
+
+def test_drift_counts_only_late_sites(spark):
+    from cropscope.plans.refresh import feature_drift
+
+    opt, rad = _drift_input(spark)
+    assert feature_drift(opt, rad, "2022-01-01 00:00:00").count() == 0
+    rows = feature_drift(opt, rad, "2021-06-01 00:00:00").collect()
+    got = {r.ID: r for r in rows}
+    assert set(got) == {"ID_A", "ID_C"}
+    assert not got["ID_A"].new_site and got["ID_C"].new_site
+    assert (got["ID_A"].new_optical_rows, got["ID_A"].new_radar_rows) == (1, 0)
+    assert got["ID_A"].changed_features > 0 and got["ID_A"].max_rel_change > 0
+    assert got["ID_A"].most_moved_feature in fe.FEATURES
