@@ -184,3 +184,14 @@ def ngram_classes(
         "node", F.col("least.least_key").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), (F.col("least.node") == F.col("node")).alias("keeper"),
     )
+
+
+def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents of ``docs`` that stand for their class in ``classes``, with their columns unchanged.
+
+    Of rows that repeat both key and text, one stays.
+    """
+    keepers = classes.where("keeper").select(F.col("node").alias("__node"), F.col("class_id").alias("__class"))
+    marked = docs.withColumn("__text", text_key(F.col(text)))
+    chosen = marked.join(keepers, (F.col("__text") == F.col("__node")) & F.col(key).eqNullSafe(F.col("__class")), "left_semi")
+    return chosen.dropDuplicates(["__text", key]).select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.llm import language_id, line_quality, ngram_join
+from cropscope.llm import language_id, line_quality, ngram_join, packing, passage_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,15 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", ngram_join.text_key(F.col("text")).alias("node")).join(classes, "node").select(
         "doc_id", "class_id", "n_links", (F.col("keeper") & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("kept")
     )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages that an earlier document, or an earlier place, already holds."""
+    return passage_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), file)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
