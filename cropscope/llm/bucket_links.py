@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropscope.llm.components import connected_components
+
 Compare = Callable[[int, list[bytes], list[bytes]], np.ndarray]
 _KEYS = ["bucket", "low", "high"]
 
@@ -96,3 +98,21 @@ def bucket_links(tables: DataFrame, items: DataFrame, compare: Compare, block_ro
         placed.join(items, "node").repartition(*_KEYS).sortWithinPartitions(*_KEYS)
         .mapInPandas(link, "node string, links long, root string")
     )
+
+
+def link_classes(items: DataFrame, found: DataFrame) -> DataFrame:
+    """``node``, ``class_id``, ``n_links`` and ``keeper`` of every item, from the rows of ``bucket_links``.
+
+    ``items`` holds ``node``, ``copies`` (equal rows that it stands for) and ``least_key`` (their
+    smallest key). ``class_id`` is the smallest key that links connect, and ``keeper`` marks the node
+    it comes from. ``n_links`` counts the rows, copies included, that a row of the node is directly
+    linked to.
+    """
+    groups = connected_components(found.select("node", "root"))
+    direct = found.groupBy("node").agg(F.sum("links").alias("links"))
+    known = items.join(groups, "node", "left").join(direct, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = known.groupBy("component").agg(F.min(F.struct(F.col("least_key").isNull(), "least_key", "node")).alias("least"))
+    return known.join(least, "component").select(
+        "node", F.col("least.least_key").alias("class_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), (F.col("least.node") == F.col("node")).alias("keeper"),
+    )

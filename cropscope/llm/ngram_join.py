@@ -18,9 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.llm.bucket_links import bucket_links
+from cropscope.llm.bucket_links import bucket_links, link_classes
 from cropscope.llm.characters import in_chunks, mix, words_of
-from cropscope.llm.components import connected_components
 from cropscope.llm.storage import stored
 from cropscope.session import ship_library
 
@@ -176,14 +175,7 @@ def ngram_classes(
         return links_between(table, left, right, threshold, tolerance)
 
     found = stored(bucket_links(tables, items, compare, block_rows), "links")
-    groups = connected_components(found.select("node", "root"))
-    direct = found.groupBy("node").agg(F.sum("links").alias("links"))
-    known = texts.join(groups, "node", "left").join(direct, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = known.groupBy("component").agg(F.min(F.struct(F.col("least_key").isNull(), "least_key", "node")).alias("least"))
-    return known.join(least, "component").select(
-        "node", F.col("least.least_key").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), (F.col("least.node") == F.col("node")).alias("keeper"),
-    )
+    return link_classes(texts, found)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.llm import language_id, line_quality, ngram_join, packing, passage_dedup
+from cropscope.llm import (
+    embedding_dedup, fingerprints, html_text, language_id, line_quality, ngram_join, packing, passage_dedup, piece_encoder, warc,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,36 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.token_pieces(_table(spark, folder, "documents"), file)
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and of an edited version, and how alike they and the next one are."""
+    return fingerprints.edited_fingerprints(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components among embeddings with the same label and a cosine of at least 0.93."""
+    return embedding_dedup.embedding_classes(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return html_text.extract_text(_table(spark, folder, "pages").select("page_id", "html")).select("page_id", "text")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to the text again."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_encoder.encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What WARC archives of all pages hold for each page, read back from the files."""
+    pages = _table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType.simpleString()
+    records = warc.archived(pages).where("gap is null")
+    return records.select(
+        warc.key_of("record_id", kind).alias("page_id"), F.col("full_length").alias("payload_bytes"),
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        F.col("type").alias("record_type"), warc.key_of("refers_to", kind).alias("refers_to"),
+    )
