@@ -25,6 +25,7 @@ from cropscope.session import ship_library
 
 CELLS = 32
 _HASHES = 3
+_ROUNDS = 64
 _PLACE = np.random.default_rng(23).integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
 _LAST = 2**63 - 1
 
@@ -56,7 +57,7 @@ def _cells(digest: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def _check(digest: np.ndarray) -> np.ndarray:
-    return mix(digest ^ np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)
+    return mix(digest ^ np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
 
 
 class Sketches:
@@ -77,7 +78,7 @@ class Sketches:
 
     def packed(self) -> list[str]:
         """Each sketch as text."""
-        cells = np.zeros((self.n, self.size), [("count", "<i2"), ("key", "<u8"), ("check", "<u2")])
+        cells = np.zeros((self.n, self.size), [("count", "<i2"), ("key", "<u8"), ("check", "<u4")])
         for name, held in (("count", self.count), ("key", self.keys), ("check", self.checks)):
             cells[name] = held.reshape(self.n, self.size)
         return [base64.b64encode(row.tobytes()).decode() for row in cells]
@@ -88,7 +89,7 @@ class Sketches:
         self.keys ^= other.keys
         self.checks ^= other.checks
         owners, digests = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        while True:
+        for _ in range(_ROUNDS):  # a false single cell could go round for ever; its text then counts as not recovered
             at = np.flatnonzero(np.abs(self.count) == 1)
             at = at[self.checks[at] == _check(self.keys[at])]
             if not len(at):
@@ -100,8 +101,6 @@ class Sketches:
             owner, digest, sign = owner[new], digest[new], sign[new]
             owners.append(owner)
             digests.append(digest)
-            if sum(map(len, owners)) > self.n * self.size:
-                break  # a false single cell can go round in circles; such a text counts as not recovered
             self.add(owner, digest, -sign)
         mixed = (self.count != 0) | (self.keys != 0)
         return np.concatenate(owners), np.concatenate(digests), ~mixed.reshape(self.n, self.size).any(axis=1)
