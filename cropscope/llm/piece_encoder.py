@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cropscope.llm.characters import in_chunks
 from cropscope.session import ship_library
 
 _MARK = "▁"
-#: Spaces and the solid text after them, or a line feed. No piece reaches across two of these.
-_CHUNK = re.compile(f"{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n")
-_CACHED = 400_000
+#: Punctuation that most models never join to a letter before it.
+_STOPS = ".,;:!?|&%$*#"
+_LETTER = r"[^\W\d_]"
+_CACHED = 600_000
 _PAIRS = 1_000_000
 _NORMAL, _BYTE, _USER = 1, 6, 4
 
@@ -83,11 +85,15 @@ class PieceTransducer:
             raise ValueError("only byte-pair models with byte fallback and no character map are supported")
         if any("\n" in p or _MARK in p.lstrip(_MARK) for p in self._id):
             raise ValueError("pieces that reach across words or lines aren't supported")
+        stops = "".join(c for c in _STOPS if not any(re.search(_LETTER + re.escape(c), p) for p in self._id))
+        word = f"{_MARK}*{_LETTER}++(?=[{re.escape(stops)}])|" if stops else ""
+        #: Spaces and the solid text after them, up to such punctuation, or a line feed. No piece reaches across two of these.
+        self._chunk = re.compile(f"{word}{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n")
         self._prefix, self._squeeze = bool(normaliser.get(3, 1)), bool(normaliser.get(4, 1))
         self._longest = max(map(len, self._id))
         self._parts: dict[str, list[str] | None] = {}
         self._free: dict[tuple[str, str], bool] = {}
-        self._chunks: dict[str, np.ndarray] = {}
+        self._chunks: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> str:
         """``text`` with spaces marked, and a mark before a text that isn't empty if the model asks for it."""
@@ -138,43 +144,60 @@ class PieceTransducer:
                 before, b = (self._rank[b], 2), y[0]
         return answer
 
-    def _shortest_path(self, chunk: str) -> np.ndarray:
-        """Piece ids of the only path of finite weight through ``chunk``."""
+    def _settle(self, chunks: list[str]) -> None:
+        """Remember the ids of the only path of finite weight through each chunk.
+
+        A prefix's states depend on nothing after it, so sorted chunks share the work for what they
+        have in common.
+        """
         known, free, longest = self._id, self._free, self._longest
-        last, starts = [""] * (len(chunk) + 1), [0] * (len(chunk) + 1)
-        for end in range(1, len(chunk) + 1):
-            for start in range(max(0, end - longest), end):
-                piece = chunk[start:end]
-                if piece in known or end - start == 1:
-                    if start:
-                        pair = (last[start], piece)
-                        apart = free.get(pair)
-                        if apart is None:
-                            if len(free) > _PAIRS:
-                                free.clear()
-                            apart = free[pair] = self._stays_apart(*pair)
-                        if not apart:
-                            continue
-                    last[end], starts[end] = piece, start
+        before, last, starts = "", [""], [0]
+        for chunk in sorted(chunks):
+            same = 0
+            for x, y in zip(before, chunk):
+                if x != y:
                     break
-        ids, at = [], len(chunk)
-        while at:
-            known = self._id.get(last[at])
-            ids += [known] if known is not None else [self._bytes[b] for b in reversed(last[at].encode("utf-8"))]
-            at = starts[at]
-        return np.array(ids[::-1], np.int32)
+                same += 1
+            before = chunk
+            del last[same + 1 :], starts[same + 1 :]
+            for end in range(same + 1, len(chunk) + 1):
+                for start in range(end - longest if end > longest else 0, end):
+                    piece = chunk[start:end]
+                    if piece in known or end - start == 1:
+                        if start:
+                            pair = (last[start], piece)
+                            apart = free.get(pair)
+                            if apart is None:
+                                if len(free) > _PAIRS:
+                                    free.clear()
+                                apart = free[pair] = self._stays_apart(*pair)
+                            if not apart:
+                                continue
+                        last.append(piece)
+                        starts.append(start)
+                        break
+            ids, at = [], len(chunk)
+            while at:
+                one = known.get(last[at])
+                ids += [one] if one is not None else [self._bytes[b] for b in reversed(last[at].encode("utf-8"))]
+                at = starts[at]
+            ids.reverse()
+            self._chunks[chunk] = np.array(ids, np.int32).tobytes()
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text."""
+        split = [self._chunk.findall(self.normalise(t)) for t in texts]
+        wanted = set().union(*split)
+        new = wanted.difference(self._chunks)
+        if len(self._chunks) + len(new) > _CACHED:
+            self._chunks.clear()
+            new = wanted
+        self._settle(list(new))
+        return [np.frombuffer(b"".join(map(self._chunks.__getitem__, chunks)), np.int32) for chunks in split]
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of ``text``."""
-        out = []
-        for chunk in _CHUNK.findall(self.normalise(text)):
-            ids = self._chunks.get(chunk)
-            if ids is None:
-                if len(self._chunks) > _CACHED:
-                    self._chunks.clear()
-                ids = self._chunks[chunk] = self._shortest_path(chunk)
-            out.append(ids)
-        return np.concatenate(out) if out else np.zeros(0, np.int32)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids: the transducer run backwards. Byte pieces join into characters."""
@@ -199,7 +222,10 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         transducer = PieceTransducer(model)
         for batch in batches:
-            ids = [None if t is None else transducer.encode(t) for t in batch]
+            texts, ids = [t or "" for t in batch], []
+            for a, b in in_chunks([len(t) for t in texts], 8_000_000, 10_000):
+                ids += transducer.encode_all(texts[a:b])
+            ids = [None if t is None else i for t, i in zip(batch, ids)]
             back = [None if t is None else transducer.decode(i) == t for t, i in zip(batch, ids)]
             yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
