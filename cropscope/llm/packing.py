@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,11 @@ from cropscope.llm.characters import in_chunks
 from cropscope.llm.storage import stored
 from cropscope.session import ship_library
 
-_CACHED = 400_000
-#: White space and the solid text after it. The tokenizer never merges across such a boundary.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+_CACHED = 600_000
+#: White space and the solid text after it, up to punctuation that follows a letter. Byte-level BPE
+#: splits texts at all of these places first, so it never merges across them.
+_SPACE = r"[^\S\x1c-\x1f]*"
+_CHUNK = re.compile(_SPACE + r"[^\W\d_]++(?=[.,;:!?|&%$*#])|" + _SPACE + r"[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 class ChunkedTokenizer:
@@ -40,16 +43,20 @@ class ChunkedTokenizer:
         self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        chunks = _CHUNK.findall(text)
-        new = list(set(chunks).difference(self._ids))
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers."""
+        split = [_CHUNK.findall(t) for t in texts]
+        wanted = set().union(*split)
+        new = list(wanted.difference(self._ids))
         if len(self._ids) + len(new) > _CACHED:
             self._ids.clear()
-            new = list(set(chunks))
-        for chunk, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            self._ids[chunk] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self._ids.__getitem__, chunks))
+            new = list(wanted)
+        for start in range(0, len(new), 20_000):
+            some = new[start : start + 20_000]
+            for chunk, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                ids = found.ids
+                self._ids[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        return [b"".join(map(self._ids.__getitem__, chunks)) for chunks in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -69,8 +76,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
             keys, texts = batch["key"].to_numpy(), [t or "" for t in batch["text"]]
             for a, b in in_chunks([len(t) for t in texts], 4_000_000, 2000):
                 out = []
-                for k, t in zip(keys[a:b], texts[a:b]):
-                    ids = tokenizer.encode(t) + end
+                for k, ids in zip(keys[a:b], tokenizer.encode_all(texts[a:b])):
+                    ids += end
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     out += [(k, i, x, y - x, ids[4 * x : 4 * y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:]))]
