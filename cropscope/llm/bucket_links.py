@@ -74,6 +74,8 @@ def bucket_links(tables: DataFrame, items: DataFrame, compare: Compare, block_ro
         .select("node", "hash_table", "bucket", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
+    kind = tables.schema["node"].dataType.simpleString()
+
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for g in _groups(batches):
             one_block = g["low"][0] == g["high"][0]
@@ -96,7 +98,7 @@ def bucket_links(tables: DataFrame, items: DataFrame, compare: Compare, block_ro
 
     return (
         placed.join(items, "node").repartition(*_KEYS).sortWithinPartitions(*_KEYS)
-        .mapInPandas(link, "node string, links long, root string")
+        .mapInPandas(link, f"node {kind}, links long, root {kind}")
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cropscope.llm.bucket_links import bucket_links, link_classes
 from cropscope.llm.characters import in_chunks, mix, words_of
+from cropscope.llm.key_filter import possible_members
 from cropscope.llm.storage import stored
 from cropscope.session import ship_library
 
@@ -161,21 +162,24 @@ def ngram_classes(
 
     texts = stored(
         docs.select("key", "node", sketch("text").alias("sketch")).groupBy("node")
-        .agg(F.count("*").alias("copies"), F.min("key").alias("least_key"), F.first("sketch").alias("sketch")),
+        .agg(F.count("*").alias("copies"), F.min("key").alias("least_key"), F.first("sketch").alias("sketch"))
+        .withColumnRenamed("node", "digest").withColumn("node", F.monotonically_increasing_id()),
         "texts",
     )
     tables = texts.where("sketch is not null").select("node", F.posexplode(bands("sketch")).alias("hash_table", "bucket"))
     tables = stored(tables, "bands")
     shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     candidates = tables.join(shared, "bucket").select("node").distinct()
-    sets = docs.join(candidates, "node").groupBy("node").agg(F.first("text").alias("text")).select("node", grams("text").alias("grams"))
-    items = texts.join(sets, "node").select("node", F.col("copies").alias("weight"), F.concat("sketch", "grams").alias("data"))
+    wanted = stored(texts.join(candidates, "node").select("node", "digest", "sketch", "copies"), "candidates")
+    likely = possible_members(docs.withColumnRenamed("node", "digest"), F.col("digest"), wanted.select("digest")).where("possible")
+    sets = likely.join(wanted, "digest").groupBy("node").agg(*[F.first(c).alias(c) for c in ("text", "sketch", "copies")])
+    items = sets.select("node", F.col("copies").alias("weight"), F.concat("sketch", grams("text")).alias("data"))
 
     def compare(table: int, left: list[bytes], right: list[bytes]) -> np.ndarray:
         return links_between(table, left, right, threshold, tolerance)
 
     found = stored(bucket_links(tables, items, compare, block_rows), "links")
-    return link_classes(texts, found)
+    return link_classes(texts, found).join(texts.select("node", "digest"), "node").drop("node").withColumnRenamed("digest", "node")
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -183,7 +187,10 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id",
 
     Of rows that repeat both key and text, one stays.
     """
+    classes = stored(classes, "classes")
+    crowded = classes.where("not keeper or n_links > 0").select("node")
+    marked = possible_members(docs.withColumn("__text", text_key(F.col(text))), F.col("__text"), crowded)
     keepers = classes.where("keeper").select(F.col("node").alias("__node"), F.col("class_id").alias("__class"))
-    marked = docs.withColumn("__text", text_key(F.col(text)))
-    chosen = marked.join(keepers, (F.col("__text") == F.col("__node")) & F.col(key).eqNullSafe(F.col("__class")), "left_semi")
-    return chosen.dropDuplicates(["__text", key]).select(docs.columns)
+    same = (F.col("__text") == F.col("__node")) & F.col(key).eqNullSafe(F.col("__class"))
+    chosen = marked.where("possible").join(keepers, same, "left_semi").dropDuplicates(["__text", key])
+    return marked.where("not possible").unionByName(chosen).select(docs.columns)

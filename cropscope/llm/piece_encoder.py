@@ -11,8 +11,10 @@ right, so no path is ever enumerated.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,8 +27,8 @@ _MARK = "▁"
 #: Punctuation that most models never join to a letter before it.
 _STOPS = ".,;:!?|&%$*#"
 _LETTER = r"[^\W\d_]"
-_CACHED = 600_000
-_PAIRS = 1_000_000
+_CACHED = 300_000
+_PAIRS = 300_000
 _NORMAL, _BYTE, _USER = 1, 6, 4
 
 
@@ -90,7 +92,10 @@ class PieceTransducer:
         #: Spaces and the solid text after them, up to such punctuation, or a line feed. No piece reaches across two of these.
         self._chunk = re.compile(f"{word}{_MARK}*[^{_MARK}\n]+|{_MARK}+|\n")
         self._prefix, self._squeeze = bool(normaliser.get(3, 1)), bool(normaliser.get(4, 1))
-        self._longest = max(map(len, self._id))
+        self._arcs = ahocorasick.Automaton()
+        for piece in self._id:
+            self._arcs.add_word(piece, piece)
+        self._arcs.make_automaton()
         self._parts: dict[str, list[str] | None] = {}
         self._free: dict[tuple[str, str], bool] = {}
         self._chunks: dict[str, bytes] = {}
@@ -144,45 +149,34 @@ class PieceTransducer:
                 before, b = (self._rank[b], 2), y[0]
         return answer
 
-    def _settle(self, chunks: list[str]) -> None:
-        """Remember the ids of the only path of finite weight through each chunk.
-
-        A prefix's states depend on nothing after it, so sorted chunks share the work for what they
-        have in common.
-        """
-        known, free, longest = self._id, self._free, self._longest
-        before, last, starts = "", [""], [0]
-        for chunk in sorted(chunks):
-            same = 0
-            for x, y in zip(before, chunk):
-                if x != y:
-                    break
-                same += 1
-            before = chunk
-            del last[same + 1 :], starts[same + 1 :]
-            for end in range(same + 1, len(chunk) + 1):
-                for start in range(end - longest if end > longest else 0, end):
-                    piece = chunk[start:end]
-                    if piece in known or end - start == 1:
-                        if start:
-                            pair = (last[start], piece)
-                            apart = free.get(pair)
-                            if apart is None:
-                                if len(free) > _PAIRS:
-                                    free.clear()
-                                apart = free[pair] = self._stays_apart(*pair)
-                            if not apart:
-                                continue
-                        last.append(piece)
-                        starts.append(start)
-                        break
+    def _settle(self, chunks: Iterable[str]) -> None:
+        """Remember the ids of the only path of finite weight through each chunk."""
+        known, free = self._id, self._free
+        for chunk in chunks:
+            last, starts = [""] * (len(chunk) + 1), list(range(-1, len(chunk)))
+            for at, piece in self._arcs.iter(chunk):
+                end = at + 1
+                if last[end]:
+                    continue
+                start = end - len(piece)
+                if start:
+                    # A character that no piece holds is an arc of its own and never merges.
+                    pair = (last[start] or chunk[start - 1], piece)
+                    apart = free.get(pair)
+                    if apart is None:
+                        if len(free) > _PAIRS:
+                            free.clear()
+                        apart = free[pair] = self._stays_apart(*pair)
+                    if not apart:
+                        continue
+                last[end], starts[end] = piece, start
             ids, at = [], len(chunk)
             while at:
-                one = known.get(last[at])
-                ids += [one] if one is not None else [self._bytes[b] for b in reversed(last[at].encode("utf-8"))]
+                piece = last[at]
+                ids += [known[piece]] if piece else [self._bytes[b] for b in reversed(chunk[at - 1].encode("utf-8"))]
                 at = starts[at]
             ids.reverse()
-            self._chunks[chunk] = np.array(ids, np.int32).tobytes()
+            self._chunks[chunk] = struct.pack(f"={len(ids)}i", *ids)
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
@@ -192,7 +186,7 @@ class PieceTransducer:
         if len(self._chunks) + len(new) > _CACHED:
             self._chunks.clear()
             new = wanted
-        self._settle(list(new))
+        self._settle(new)
         return [np.frombuffer(b"".join(map(self._chunks.__getitem__, chunks)), np.int32) for chunks in split]
 
     def encode(self, text: str) -> np.ndarray:
@@ -223,7 +217,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
         transducer = PieceTransducer(model)
         for batch in batches:
             texts, ids = [t or "" for t in batch], []
-            for a, b in in_chunks([len(t) for t in texts], 8_000_000, 10_000):
+            for a, b in in_chunks([len(t) for t in texts], 2_000_000, 10_000):
                 ids += transducer.encode_all(texts[a:b])
             ids = [None if t is None else i for t, i in zip(batch, ids)]
             back = [None if t is None else transducer.decode(i) == t for t, i in zip(batch, ids)]
