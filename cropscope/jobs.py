@@ -8,6 +8,7 @@ workspace (see :mod:`cropscope.session`).
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +41,25 @@ def _requests(spark: SparkSession, base: str) -> DataFrame:
     return tables.score_requests(tables.read_table(spark, base, "score_requests"))
 
 
+def _output(spark: SparkSession, base: str, *parts: str) -> str:
+    """Where a job keeps its result for the tables of ``base``; a rerun on the same folder replaces it."""
+    return work_path(spark, "by-input", hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16], *parts)
+
+
 # Ingest ---------------------------------------------------------------------------------------
 
 def ingest_optical(spark: SparkSession, base: str) -> DataFrame:
-    """Typed optical observations (rows with a site and a valid date), written to the workspace."""
-    out = work_path(spark, "tables", "optical")
+    """Typed optical observations, written to the workspace; rows without a site or a valid date go to a table beside it."""
+    tables.write_table(optical_quarantine(spark, base), _output(spark, base, "tables", "optical_quarantine"))
+    out = _output(spark, base, "tables", "optical")
     tables.write_table(tables.ingest_optical(tables.read_table(spark, base, "optical_obs")), out)
     return spark.read.parquet(out)
 
 
 def ingest_radar(spark: SparkSession, base: str) -> DataFrame:
-    """Typed radar observations, written to the workspace."""
-    out = work_path(spark, "tables", "radar")
+    """Typed radar observations, written to the workspace; rows without a site or a valid date go to a table beside it."""
+    tables.write_table(radar_quarantine(spark, base), _output(spark, base, "tables", "radar_quarantine"))
+    out = _output(spark, base, "tables", "radar")
     tables.write_table(tables.ingest_radar(tables.read_table(spark, base, "radar_obs")), out)
     return spark.read.parquet(out)
 
@@ -61,9 +69,14 @@ def optical_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return tables.optical_quarantine(tables.read_table(spark, base, "optical_obs"))
 
 
+def radar_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Radar rows set aside by the ingest, with the reason."""
+    return tables.radar_quarantine(tables.read_table(spark, base, "radar_obs"))
+
+
 def ingest_survey_points(spark: SparkSession, base: str) -> DataFrame:
     """Both regions' survey points stacked, deleted records skipped."""
-    out = work_path(spark, "tables", "survey_points")
+    out = _output(spark, base, "tables", "survey_points")
     tables.write_table(_points(spark, base), out)
     return spark.read.parquet(out)
 
@@ -195,7 +208,7 @@ def label_conflicts(spark: SparkSession, base: str) -> DataFrame:
 def training_features(spark: SparkSession, base: str) -> DataFrame:
     """Labelled, complete training rows, written as CSV with a header to the workspace."""
     df = datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base))
-    out = work_path(spark, "tables", "training_features")
+    out = _output(spark, base, "tables", "training_features")
     tables.write_table(df, out, fmt="csv")
     return tables.read_feature_csv(spark, out, with_label=True)
 
@@ -203,7 +216,7 @@ def training_features(spark: SparkSession, base: str) -> DataFrame:
 def scoring_features(spark: SparkSession, base: str) -> DataFrame:
     """The 41 features of each requested, observed site, written as CSV with a header."""
     df = datasets.scoring_table(_optical(spark, base), _radar(spark, base), _requests(spark, base))
-    out = work_path(spark, "tables", "scoring_features")
+    out = _output(spark, base, "tables", "scoring_features")
     tables.write_table(df, out, fmt="csv")
     return tables.read_feature_csv(spark, out)
 
@@ -346,10 +359,10 @@ def scoring_probabilities(spark: SparkSession, base: str, params: model.Boosting
 
 def _answer(spark: SparkSession, base: str, predictions: DataFrame, name: str) -> DataFrame:
     template = tables.answer_template(tables.read_table(spark, base, "answer_template"))
-    out = work_path(spark, "answers", name)
+    out = _output(spark, base, "answers", name)
     answer = submission.align_to_template(template, predictions)
     submission.write_answer(answer, out)
-    return tables.read_csv_by_name(spark, out, dict(answer.dtypes), multiline=True)
+    return tables.read_csv_by_name(spark, out, dict(answer.dtypes), multiline=True, missing=())
 
 
 def predict_cropland(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
@@ -373,18 +386,20 @@ def cropland_map(spark: SparkSession, base: str, params: model.BoostingParams =
     return scored.select("ID", "lat", "lon", "probability", F.col("prediction").alias("Cropland"))
 
 
+def share_by_region(sites: DataFrame, regions: DataFrame) -> DataFrame:
+    """Sites and cropland sites per region; a region without sites has counts of 0 and a NULL share."""
+    counts = sites.groupBy("region_id").agg(F.count(F.lit(1)).alias("n_sites"), F.sum("Cropland").cast("bigint").alias("n_cropland"))
+    filled = regions.select("region_id").join(counts, "region_id", "left").fillna(0, ["n_sites", "n_cropland"])
+    return filled.withColumn("share", F.when(F.col("n_sites") > 0, F.col("n_cropland") / F.col("n_sites")))
+
+
 def cropland_share_by_region(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
     """Share of mapped sites predicted cropland inside each survey region's box."""
     m = cropland_map(spark, base, params).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     regions = tables.survey_regions(tables.read_table(spark, base, "survey_regions"))
     inside = F.col("lat").between(F.col("min_lat"), F.col("max_lat")) & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
     # The region table holds one box per survey area, a fixed handful of rows.
-    return (
-        m.join(F.broadcast(regions), inside)
-        .groupBy("region_id")
-        .agg(F.count(F.lit(1)).alias("n_sites"), F.sum("Cropland").cast("bigint").alias("n_cropland"))
-        .withColumn("share", F.col("n_cropland") / F.col("n_sites"))
-    )
+    return share_by_region(m.join(F.broadcast(regions), inside), regions)
 
 
 # Rule metrics ------------------------------------------------------------------------------------
@@ -452,7 +467,7 @@ def approx_nearest_label(spark: SparkSession, base: str, rel_slack: float = 0.1,
 
 def refresh_site_features(spark: SparkSession, base: str, cutoff: str = REFRESH_CUTOFF) -> DataFrame:
     """Build the site table from rows loaded before ``cutoff``, then fold in the later rows."""
-    path = work_path(spark, "tables", "site_features_store")
+    path = _output(spark, base, "tables", "site_features_store")
     o, r = _optical(spark, base), _radar(spark, base)
     before = F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))
     feature_store.replace(spark, site_features(o.where(before), r.where(before)), path)
@@ -467,7 +482,7 @@ def site_feature_drift(spark: SparkSession, base: str, cutoff: str = REFRESH_CUT
 
 def feature_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Export the site feature table as CSV with a header and read it back by column name."""
-    path = work_path(spark, "exports", "site_features_csv")
+    path = _output(spark, base, "exports", "site_features_csv")
     tables.write_table(site_features(_optical(spark, base), _radar(spark, base)), path, fmt="csv")
     return tables.read_feature_csv(spark, path)
 
@@ -477,8 +492,8 @@ def feature_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 def build_feature_tables(spark: SparkSession, base: str) -> DataFrame:
     """Write the training and scoring tables in one run and report their row counts."""
     o, r, p, q = _optical(spark, base), _radar(spark, base), _points(spark, base), _requests(spark, base)
-    train_path = work_path(spark, "tables", "training_features")
-    score_path = work_path(spark, "tables", "scoring_features")
+    train_path = _output(spark, base, "tables", "training_features")
+    score_path = _output(spark, base, "tables", "scoring_features")
     tables.write_table(datasets.training_table(o, r, p), train_path, fmt="csv")
     tables.write_table(datasets.scoring_table(o, r, q), score_path, fmt="csv")
     train = tables.read_feature_csv(spark, train_path, with_label=True)

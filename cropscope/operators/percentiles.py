@@ -1,27 +1,22 @@
-"""Exact percentiles for groups too large to hold in one task.
+"""Exact percentiles per group, for groups of any size.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer, which is
-right for ordinary sites but not for a hot site holding a large share of all rows. For those
-groups the value at a given rank is found by repeated histogram narrowing: each pass counts the
-group's values in equal-width buckets between the current bounds, keeps the bucket that holds the
-wanted rank and moves the bounds to that bucket's smallest and largest value. Every pass is a
-distributed aggregation, so no task ever holds a whole group; the bounds shrink by the bucket
-count each pass and meet at the exact value after a few passes.
+Spark's ``percentile`` keeps all values of a group in one buffer. Here equal values are counted
+first, then placed in coarse buckets that follow the order of the values. Bucket totals tell how many
+values lie before each bucket, and an order within each bucket gives every value its ranks. A
+large group is thus spread over its buckets, and no task holds all of it.
 
 Interpolation follows Spark's ``percentile``: position q(n-1) between the values at the floor and
-ceiling ranks, weighted ``(hi - pos) * v_lo + (pos - lo) * v_hi``.
+ceiling ranks, weighted by nearness.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropscope.session import cut_lineage
-
-DEFAULT_BUCKETS = 4096
+_STEPS = 256
 
 
 def long_values(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
@@ -32,87 +27,35 @@ def long_values(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     return df.select(key, kv).select(key, "kv.col", "kv.v").where(F.col("v").isNotNull())
 
 
-def values_at_ranks(values: DataFrame, targets: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Value of zero-based ``rank`` in each ``(key, col)`` group's sorted values.
-
-    ``values`` holds ``(key, col, v)``; ``targets`` holds ``(key, col, rank)`` with ranks inside
-    ``[0, n)``. Returns ``(key, col, rank, value)``.
-    """
-    bounds = values.groupBy(key, "col").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    state = targets.join(bounds, [key, "col"]).withColumn("offset", F.lit(0).cast("long"))
-    state = cut_lineage(state)
-    done = []
-    while True:
-        settled = state.where(F.col("lo") == F.col("hi"))
-        done.append(settled.select(key, "col", "rank", F.col("lo").alias("value")))
-        open_ = state.where(F.col("lo") < F.col("hi"))
-        if open_.isEmpty():
-            break
-        width = F.col("hi") - F.col("lo")
-        bucket = F.least(
-            F.floor((F.col("v") - F.col("lo")) / width * F.lit(buckets)).cast("int"), F.lit(buckets - 1)
-        )
-        hist = (
-            values.join(open_, [key, "col"])
-            .where(F.col("v").between(F.col("lo"), F.col("hi")))
-            .groupBy(key, "col", "rank", "offset", bucket.alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-        )
-        w = Window.partitionBy(key, "col", "rank").orderBy("bucket")
-        before = F.sum("c").over(w) - F.col("c")
-        local = F.col("rank") - F.col("offset")
-        state = (
-            hist.withColumn("before", before)
-            .where((F.col("before") <= local) & (local < F.col("before") + F.col("c")))
-            .select(
-                key, "col", "rank", F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                (F.col("offset") + F.col("before")).alias("offset"),
-            )
-        )
-        state = cut_lineage(state)
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+def _bucket(v: Column) -> Column:
+    """A bucket number that never falls as the value grows; infinities and NaN (the largest) included."""
+    size = F.log1p(F.least(F.abs(v), F.lit(1e300)))
+    return F.when(F.isnan(v), F.lit(10**6)).otherwise(F.floor(F.signum(v) * size * _STEPS).cast("int"))
 
 
-def ranked_percentiles(
-    df: DataFrame, key: str, cols: Sequence[str], levels: dict[str, float], buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Exact interpolated percentiles per ``key`` of each of ``cols``, as ``<col>_<name>`` columns.
+def exact_percentiles(df: DataFrame, key: str, cols: Sequence[str], levels: dict[str, float]) -> DataFrame:
+    """Interpolated percentiles per ``key`` of each of ``cols``, as ``<col>_<name>`` columns.
 
-    Meant for a bounded set of very large groups; every step is a distributed aggregation.
+    Groups without any value in ``cols`` have no row.
     """
-    values = long_values(df, key, cols).persist()
-    counts = values.groupBy(key, "col").agg(F.count(F.lit(1)).alias("n"))
-    names = list(levels)
-    lv = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("level"), F.lit(float(levels[n])).alias("q")) for n in names])
-    ).alias("l")
-    pos = counts.select(key, "col", "n", lv).select(
-        key, "col", "l.level", (F.col("l.q") * (F.col("n") - 1)).alias("pos")
-    ).withColumns({"r0": F.floor("pos").cast("long"), "r1": F.ceil("pos").cast("long")})
-    ranks = pos.select(key, "col", F.col("r0").alias("rank")).unionByName(
-        pos.select(key, "col", F.col("r1").alias("rank"))
-    ).distinct()
-    at = values_at_ranks(values, ranks, key, buckets)
-    v0 = at.select(key, "col", F.col("rank").alias("r0"), F.col("value").alias("v0"))
-    v1 = at.select(key, "col", F.col("rank").alias("r1"), F.col("value").alias("v1"))
-    p = (
-        pos.join(v0, [key, "col", "r0"]).join(v1, [key, "col", "r1"])
-        .select(
-            key, "col", "level",
-            F.when(F.col("r0") == F.col("r1"), F.col("v0"))
-            .otherwise((F.col("r1") - F.col("pos")) * F.col("v0") + (F.col("pos") - F.col("r0")) * F.col("v1"))
-            .alias("p"),
-        )
-    )
-    wide = p.groupBy(key).agg(
-        *[
-            F.max(F.when((F.col("col") == c) & (F.col("level") == n), F.col("p"))).alias(f"{c}_{n}")
-            for c in cols for n in names
-        ]
+    group = [key, "col"]
+    counts = long_values(df, key, cols).groupBy(*group, _bucket(F.col("v")).alias("bucket"), "v").agg(F.count("*").alias("c"))
+    inside = counts.withColumn("upto", F.sum("c").over(Window.partitionBy(*group, "bucket").orderBy("v")))
+    totals = counts.groupBy(*group, "bucket").agg(F.sum("c").alias("held"))
+    totals = totals.select(
+        *group, "bucket", (F.sum("held").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("held")).alias("before"),
+        F.sum("held").over(Window.partitionBy(*group)).alias("n"),
     )
-    result = cut_lineage(wide)
-    values.unpersist()
-    return result
+    ranked = inside.join(totals, [*group, "bucket"]).withColumn("last", F.col("before") + F.col("upto") - 1)
+    aggs, out = [], []
+    for c in cols:
+        for name, q in levels.items():
+            pos = F.lit(float(q)) * (F.col("n") - 1)
+            for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+                holds = (F.col("col") == c) & rank.between(F.col("last") - F.col("c") + 1, F.col("last"))
+                aggs.append(F.max(F.when(holds, F.col("v"))).alias(f"__{c}_{name}_{side}"))
+            share = F.max(F.when(F.col("col") == c, pos - F.floor(pos)))
+            aggs.append(share.alias(f"__{c}_{name}_share"))
+            lo, hi, part = (F.col(f"__{c}_{name}_{s}") for s in ("lo", "hi", "share"))
+            out.append(F.when(lo == hi, lo).otherwise((1 - part) * lo + part * hi).alias(f"{c}_{name}"))
+    return ranked.groupBy(key).agg(*aggs).select(key, *out)

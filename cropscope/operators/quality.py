@@ -65,8 +65,11 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     Grouping treats NULL as equal to NULL and NaN as equal to NaN, as row identity needs.
     """
     cols = df.columns
+    # Only rows whose hash repeats travel whole; the long texts of all others stay where they are.
+    hashed = df.withColumn("__hash", F.xxhash64(*cols))
+    again = hashed.groupBy("__hash").agg(F.count("*").alias("n")).where("n > 1")
     return (
-        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+        hashed.join(again, "__hash", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("ID", "date", "scene", F.col("ingested_at").cast("timestamp").alias("ingested_at"), "copies")
     )

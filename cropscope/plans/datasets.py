@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cropscope.operators.aggregates import site_centroids
 from cropscope.operators.spatial import nearest_point
-from cropscope.plans.features import FEATURES, HOT_SITE_ROWS, null_feature_count, site_features
+from cropscope.plans.features import FEATURES, null_feature_count, site_features
 from cropscope.session import cut_lineage
 
 
@@ -43,7 +43,6 @@ def training_table(
     key: str = "ID",
     exclude_ids: DataFrame | None = None,
     max_distance: float | None = None,
-    hot_site_rows: int = HOT_SITE_ROWS,
     keep_label_point: bool = False,
 ) -> DataFrame:
     """Labelled training rows: ``key``, the 41 features, ``label`` (and ``label_distance``).
@@ -52,7 +51,7 @@ def training_table(
     incomplete rows are dropped; with either set the distance to the labelling point is kept.
     ``keep_label_point`` also keeps ``label_distance`` and the labelling ``point_id``.
     """
-    feats = cut_lineage(site_features(optical, radar, key, hot_site_rows, with_position=True))
+    feats = cut_lineage(site_features(optical, radar, key, with_position=True))
     labels = nearest_point(feats.select(key, "lat", "lon"), points, key)
     df = labelled_features(feats.drop("lat", "lon", "__optical"), labels, key)
     if exclude_ids is not None:
@@ -74,20 +73,20 @@ def requested_ids(requests: DataFrame, key: str = "ID") -> DataFrame:
 
 
 def scoring_table(
-    optical: DataFrame, radar: DataFrame, requests: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS
+    optical: DataFrame, radar: DataFrame, requests: DataFrame, key: str = "ID"
 ) -> DataFrame:
     """The 41 features of each requested site that either sensor observed, gaps kept."""
     ids = requested_ids(requests, key)
     o = optical.join(ids, key, "left_semi")
     r = radar.join(ids, key, "left_semi")
-    return site_features(o, r, key, hot_site_rows)
+    return site_features(o, r, key)
 
 
 def training_exclusions(
-    optical: DataFrame, radar: DataFrame, points: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS
+    optical: DataFrame, radar: DataFrame, points: DataFrame, key: str = "ID"
 ) -> DataFrame:
     """Why each observed site is missing from the training table, first reason first."""
-    feats = cut_lineage(site_features(optical, radar, key, hot_site_rows, with_position=True))
+    feats = cut_lineage(site_features(optical, radar, key, with_position=True))
     labels = nearest_point(feats.select(key, "lat", "lon"), points, key)
     df = feats.join(labels.select(key, "Cropland"), key, "left").withColumn("n_null_features", null_feature_count())
     reason = (

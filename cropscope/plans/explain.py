@@ -146,7 +146,8 @@ def shap_values(spark: SparkSession, df: DataFrame, model_path: str, features: S
                 "shap": phi.reshape(-1),
             })
 
-    rows = df.select(key, *[F.col(f).cast("double") for f in feats])
+    # The training table is small in bytes, so it may sit in one partition; the attribution is heavy.
+    rows = df.select(key, *[F.col(f).cast("double") for f in feats]).repartition(spark.sparkContext.defaultParallelism, key)
     return rows.mapInPandas(attribute, f"{key} string, feature string, shap double")
 
 

@@ -1,11 +1,9 @@
-"""Per-site model features: one aggregation per sensor, fused by a full outer join.
-
-The optical side computes all of its statistics, exact percentiles, season features (peak day,
-trend, green count) in a single ``groupBy("ID").agg``, so the table is shuffled once; the radar
-side likewise. Both results are hash-partitioned on ``ID``, so the full outer join that fuses
-them reuses that partitioning. Sites too large for an exact per-group percentile buffer take the
-rank-selection path of :mod:`cropscope.operators.percentiles`, and their percentiles are patched
-in by key.
+"""Per-site model features: aggregations per sensor, fused by a full outer join.
+
+The optical side computes its statistics and season features (peak day, trend, green count) in one
+``groupBy("ID").agg`` and joins the exact percentiles, which :mod:`cropscope.operators.percentiles`
+finds without ever holding a whole site in one task. The radar side takes one aggregation. Both
+results are hash-partitioned on ``ID``, so the join that fuses them reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -22,13 +20,7 @@ from cropscope.operators.aggregates import (
     ndvi_slope,
     with_obs_date,
 )
-from cropscope.operators.percentiles import ranked_percentiles
-
-# Sites with more optical rows than this get their percentiles by distributed rank selection.
-HOT_SITE_ROWS = 1_000_000
-
-# Largest number of hot sites whose key list is broadcast to the scan instead of shuffled.
-BROADCAST_KEYS = 100_000
+from cropscope.operators.percentiles import exact_percentiles
 
 PERCENTILE_COLUMNS = ("NDVI", "B12", "B11", "B3")
 
@@ -61,85 +53,31 @@ def radar_rows(radar: DataFrame, key: str = "ID") -> DataFrame:
     return radar.where(F.col(key).isNotNull()).withColumn("VH_VV_ratio", vh_vv_ratio())
 
 
-def hot_sites(rows: DataFrame, key: str = "ID", max_rows: int = HOT_SITE_ROWS) -> DataFrame:
-    """Keys holding more than ``max_rows`` rows (at most total/max_rows of them)."""
-    return rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > max_rows).select(key)
-
-
-def _split_hot(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Flag rows of hot sites with ``__hot``; returns the flagged rows and the hot key table."""
-    hot = hot_sites(rows, key, max_rows).persist()
-    n_hot = hot.count()
-    if n_hot == 0:
-        hot.unpersist()
-        return rows.withColumn("__hot", F.lit(False)), None
-    flagged = hot.withColumn("__hot", F.lit(True))
-    if n_hot <= BROADCAST_KEYS:
-        flagged = F.broadcast(flagged)
-    rows = rows.join(flagged, key, "left").withColumn("__hot", F.coalesce("__hot", F.lit(False)))
-    return rows, hot
-
-
-def _percentile_columns(cols, exclude_hot: bool) -> list[Column]:
-    out = []
-    for c in cols:
-        v = F.when(~F.col("__hot"), F.col(c)) if exclude_hot else F.col(c)
-        out.append(F.percentile(v, list(PERCENTILES.values())).alias(f"__pct_{c}"))
-    return out
-
-
-def _explode_percentiles(cols) -> dict[str, Column]:
-    return {f"{c}_{n}": F.col(f"__pct_{c}")[i] for c in cols for i, n in enumerate(PERCENTILES)}
-
-
 def optical_site_stats(
-    optical: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS, percentile_cols=PERCENTILE_COLUMNS,
-    with_position: bool = False,
+    optical: DataFrame, key: str = "ID", percentile_cols=PERCENTILE_COLUMNS, with_position: bool = False,
 ) -> DataFrame:
-    """All optical features of the 41 in one aggregation per site.
+    """All optical features of the 41: one aggregation per site, joined with its percentiles.
 
     ``with_position`` also returns the site's mean position (``lat``, ``lon``) from the same
     aggregation, so labelling needs no second pass over the optical rows.
     """
-    rows, hot = _split_hot(optical_rows(optical, key), key, hot_site_rows)
+    rows = optical_rows(optical, key)
     aggs = [
         _stat("NDVI", "max"), ndvi_slope(), ndvi_amplitude(), green_count(),
         _stat("NDVI", "mean"), _stat("NDVI", "std"), _stat("NDVI", "min"), max_doy(),
         _stat("B12", "max"), _stat("B11", "max"), _stat("B3", "max"),
         _stat("B4", "max"), _stat("B4", "mean"), _stat("B4", "std"),
         _stat("EVI", "max"), _stat("EVI", "mean"), _stat("NDSI", "max"), _stat("NDSI", "mean"),
-        *_percentile_columns(percentile_cols, exclude_hot=hot is not None),
     ]
     if with_position:
         aggs += [F.avg("translated_lat").alias("lat"), F.avg("translated_lon").alias("lon")]
-    out = rows.groupBy(key).agg(*aggs)
-    out = out.withColumns(_explode_percentiles(percentile_cols)).drop(*[f"__pct_{c}" for c in percentile_cols])
-    if hot is not None:
-        exact = ranked_percentiles(rows.join(hot, key, "left_semi"), key, percentile_cols, PERCENTILES)
-        names = [f"{c}_{n}" for c in percentile_cols for n in PERCENTILES]
-        exact = exact.select(key, *[F.col(n).alias(f"__hot_{n}") for n in names])
-        out = out.join(F.broadcast(exact), key, "left").withColumns(
-            {n: F.coalesce(F.col(f"__hot_{n}"), F.col(n)) for n in names}
-        ).drop(*[f"__hot_{n}" for n in names])
-        hot.unpersist()
-    return out
-
-
-def site_percentiles(
-    optical: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS, percentile_cols=PERCENTILE_COLUMNS
-) -> DataFrame:
-    """Exact p10, p25, p75 and p90 per site, hot sites by distributed rank selection."""
-    rows, hot = _split_hot(optical_rows(optical, key), key, hot_site_rows)
-    names = [f"{c}_{n}" for c in percentile_cols for n in PERCENTILES]
-    out = rows.groupBy(key).agg(*_percentile_columns(percentile_cols, exclude_hot=hot is not None))
-    out = out.withColumns(_explode_percentiles(percentile_cols)).select(key, *names)
-    if hot is not None:
-        exact = ranked_percentiles(rows.join(hot, key, "left_semi"), key, percentile_cols, PERCENTILES)
-        exact = exact.select(key, *[F.col(n).alias(f"__hot_{n}") for n in names])
-        out = out.join(F.broadcast(exact), key, "left").select(
-            key, *[F.coalesce(F.col(f"__hot_{n}"), F.col(n)).alias(n) for n in names]
-        )
-    return out
+    return rows.groupBy(key).agg(*aggs).join(exact_percentiles(rows, key, percentile_cols, PERCENTILES), key, "left")
+
+
+def site_percentiles(optical: DataFrame, key: str = "ID", percentile_cols=PERCENTILE_COLUMNS) -> DataFrame:
+    """Exact p10, p25, p75 and p90 per site; a site without any value keeps a row of NULLs."""
+    rows = optical_rows(optical, key)
+    return rows.select(key).distinct().join(exact_percentiles(rows, key, percentile_cols, PERCENTILES), key, "left")
 
 
 def radar_site_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
@@ -151,15 +89,14 @@ def radar_site_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
 
 
 def site_features(
-    optical: DataFrame, radar: DataFrame, key: str = "ID", hot_site_rows: int = HOT_SITE_ROWS,
-    with_position: bool = False,
+    optical: DataFrame, radar: DataFrame, key: str = "ID", with_position: bool = False,
 ) -> DataFrame:
     """The 41 features per site; a site seen by one sensor keeps NULLs for the other.
 
     With ``with_position`` the mean optical ``lat`` and ``lon`` follow the features, and
     ``__optical`` marks sites that have optical rows.
     """
-    o = optical_site_stats(optical, key, hot_site_rows, with_position=with_position)
+    o = optical_site_stats(optical, key, with_position=with_position)
     r = radar_site_stats(radar, key)
     extra = ["lat", "lon", "__optical"] if with_position else []
     if with_position:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cropscope.plans.features import FEATURES
 from cropscope.session import work_path
+from cropscope.sources.feature_store import exists
 
 # Hash buckets used to rank rows inside a class without one global sort.
 FOLD_BUCKETS = 4096
@@ -135,9 +137,9 @@ def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, labe
     path = work_path(spark, "models", f"{name}-{key}")
     if path in _LOADED:
         return _LOADED[path], path
-    try:
+    if exists(spark, os.path.join(path, "metadata")):
         loaded = PipelineModel.load(path)
-    except Exception:
+    else:
         model = fit(train, params, label, n_rows)
         model.write().overwrite().save(path)
         loaded = PipelineModel.load(path)

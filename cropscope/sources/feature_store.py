@@ -13,12 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.session import work_path
+from cropscope.session import cut_lineage, work_path
 
 DEFAULT_BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder that holds anything. Storage errors are raised."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,8 +46,8 @@ def read(spark: SparkSession, path: str, key: str = "ID") -> DataFrame:
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, key: str = "ID", buckets: int = DEFAULT_BUCKETS) -> None:
     """Insert or replace the rows of ``updates`` by ``key``; other rows stay untouched."""
-    upd = updates.withColumn("bucket", bucket_of(key, buckets))
-    if not _exists(spark, path):
+    upd = cut_lineage(updates.withColumn("bucket", bucket_of(key, buckets)))  # used several times below
+    if not exists(spark, path):
         upd.write.mode("overwrite").partitionBy("bucket").parquet(path)
         return
     touched = upd.select("bucket").distinct()

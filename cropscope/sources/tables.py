@@ -176,6 +176,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
 
 # Text tokens read as missing in exported CSV files.
 MISSING_TOKENS = ("", "NA", "nan")
+# Stands for an empty field without quotes while reading, to tell it from an empty text.
+_NO_VALUE = "\x01"
 
 
 def feature_schema(with_label: bool = False) -> dict[str, str]:
@@ -190,20 +192,25 @@ def feature_schema(with_label: bool = False) -> dict[str, str]:
     return types
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema: dict[str, str], multiline: bool = False) -> DataFrame:
+def read_csv_by_name(
+    spark: SparkSession, path: str, schema: dict[str, str], multiline: bool = False, missing: tuple[str, ...] = MISSING_TOKENS
+) -> DataFrame:
     """Read CSV with a header, binding columns by header name and casting to ``schema``.
 
     Extra columns are ignored, column order in the file does not matter, and the tokens in
-    ``MISSING_TOKENS`` become NULL. An absent required column raises ``MissingColumnError``.
+    ``missing`` become NULL, as does a field that is empty without quotes. An absent required column raises ``MissingColumnError``.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", multiline).csv(path)
-    missing = [c for c in schema if c not in raw.columns]
-    if missing:
-        raise MissingColumnError(f"missing required columns: {missing}")
+    raw = (
+        spark.read.option("header", True).option("inferSchema", False).option("multiLine", multiline)
+        .option("escape", '"').option("nullValue", _NO_VALUE).csv(path)
+    )
+    absent = [c for c in schema if c not in raw.columns]
+    if absent:
+        raise MissingColumnError(f"missing required columns: {absent}")
     cols = []
     for name, typ in schema.items():
         c = F.col(f"`{name}`")
-        c = F.when(~c.isin(*MISSING_TOKENS), c)
+        c = F.when(~c.isin(*missing), c) if missing else c
         cols.append(c.cast(typ).alias(name))
     return raw.select(*cols)
 

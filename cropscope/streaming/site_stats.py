@@ -20,6 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from cropscope.functions import OPTICAL_INDICES, vh_vv_ratio
 from cropscope.operators.aggregates import green_count, max_doy, with_obs_date
@@ -88,6 +89,11 @@ def site_features_stream(
     o_schema = optical.schema
     r_schema = radar.schema
 
+    # A sensor without any row so far has no data files to take a schema from.
+    stored_schema = {
+        name: StructType([*schema.fields, StructField("batch", LongType()), StructField("bucket", IntegerType())])
+        for name, schema in (("optical", o_schema), ("radar", r_schema))
+    }
     buckets = feature_store.DEFAULT_BUCKETS
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +107,7 @@ def site_features_stream(
         # At most ``buckets`` values, so the stored rows are read only from the touched buckets.
         hit = [r[0] for r in touched.select(feature_store.bucket_of("ID", buckets)).distinct().collect()]
         stored = {
-            sensor: spark.read.parquet(os.path.join(store, sensor)).where(F.col("bucket").isin(hit)).join(touched, "ID", "left_semi")
+            sensor: spark.read.schema(stored_schema[sensor]).parquet(os.path.join(store, sensor)).where(F.col("bucket").isin(hit)).join(touched, "ID", "left_semi")
             for sensor in ("optical", "radar")
         }
         feature_store.upsert(spark, site_features(stored["optical"], stored["radar"]), table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cropscope.functions import clean_double
 from cropscope.operators import aggregates as agg
-from cropscope.operators.percentiles import ranked_percentiles
+from cropscope.operators.percentiles import exact_percentiles
 from cropscope.operators.spatial import nearest_point
 from cropscope.plans import features as fe
 from cropscope.plans import metrics, model
@@ -51,7 +51,7 @@ def test_percentile_interpolates(spark):
     assert r["B3_p25"] == pytest.approx(1.75)
 
 
-def test_ranked_percentiles_match_builtin(spark):
+def test_exact_percentiles_match_builtin(spark):
     rng = random.Random(7)
     rows = []
     for site, n in (("hot", 3000), ("mid", 37), ("one", 1)):
@@ -60,7 +60,7 @@ def test_ranked_percentiles_match_builtin(spark):
     rows.append(("nulls", None))
     df = spark.createDataFrame(rows, "ID string, v double")
     levels = {"p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}
-    exact = ranked_percentiles(df, "ID", ["v"], levels, buckets=8)
+    exact = exact_percentiles(df, "ID", ["v"], levels)
     want = df.groupBy("ID").agg(F.percentile("v", list(levels.values())).alias("p"))
     got = {r["ID"]: r for r in exact.collect()}
     for r in want.collect():
@@ -71,30 +71,17 @@ def test_ranked_percentiles_match_builtin(spark):
             assert got[r["ID"]][f"v_{name}"] == pytest.approx(r["p"][i], rel=1e-12, abs=1e-12)
 
 
-def test_hot_site_path_gives_same_features(spark, small):
-    from cropscope import jobs
-
-    o, r = jobs._optical(spark, small), jobs._radar(spark, small)
-    normal = {x["ID"]: x for x in fe.site_features(o, r).collect()}
-    split = {x["ID"]: x for x in fe.site_features(o, r, hot_site_rows=30).collect()}
-    assert normal.keys() == split.keys()
-    for k in normal:
-        for f in fe.FEATURES:
-            a, b = normal[k][f], split[k][f]
-            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12), (k, f)
-
-
-def test_site_percentiles_hot_path_is_exact(spark, small):
-    from cropscope import jobs
-
-    o = jobs._optical(spark, small)
-    normal = {x["ID"]: x for x in fe.site_percentiles(o).collect()}
-    split = {x["ID"]: x for x in fe.site_percentiles(o, hot_site_rows=30).collect()}
-    assert normal.keys() == split.keys()
-    for k, row in normal.items():
-        for c, v in row.asDict().items():
-            if c != "ID":
-                assert (v is None and split[k][c] is None) or split[k][c] == pytest.approx(v, rel=1e-9, abs=1e-12)
+def test_percentiles_of_infinite_huge_and_repeated_values(spark):
+    inf = float("inf")
+    groups = {
+        "inf": [1.0, 2.0, inf], "both": [-inf, -3.0, 0.0, 5.0, 9.0, 11.0, 12.0, 13.0, 14.0, 15.0, inf],
+        "huge": [1e308, 1.5e308, -1e308, 0.1], "same": [7.0] * 500 + [8.0], "one": [0.25],
+    }
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "ID string, v double")
+    levels = {"p10": 0.1, "p25": 0.25, "p75": 0.75, "p90": 0.9}
+    got = {r["ID"]: r for r in exact_percentiles(df, "ID", ["v"], levels).collect()}
+    for r in df.groupBy("ID").agg(F.percentile("v", list(levels.values())).alias("p")).collect():
+        assert [got[r["ID"]][f"v_{n}"] for n in levels] == [pytest.approx(x, rel=1e-12) for x in r["p"]], r["ID"]
 
 
 def test_auc_and_confusion_example(spark):
