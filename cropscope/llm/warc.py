@@ -41,7 +41,7 @@ def write_archives(
     pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
     least_bytes: int = 1000, file_bytes: int = 64_000_000,
 ) -> None:
-    """Write one record per row to ``path``, in files of about ``file_bytes`` before compression.
+    """Write one record per row to ``path``, in files of at most about ``file_bytes`` before compression.
 
     Payloads of at least ``least_bytes`` are stored once, by the row with the largest key; shorter
     ones always are. A null page is an empty payload. Record ids are made from the keys.
@@ -53,7 +53,8 @@ def write_archives(
     groups = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1")
     copies = rows.select("key", "digest").join(groups, "digest").where("key < holder").select("key", "holder").distinct()
     total = rows.agg(F.sum("bytes")).first()[0] or 0
-    files = max(1, -(-total // file_bytes))
+    # With fewer partitions than the session's setting, Spark would shuffle the pages again for the join.
+    files = max(-(-total // file_bytes), int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     uri = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]+", "%20")
     revisit = F.col("holder").isNotNull()
@@ -75,7 +76,7 @@ def write_archives(
     def compressed(records: pd.Series) -> pd.Series:
         return pd.Series([_member(r) for r in records], dtype=object)
 
-    placed = rows.repartition(files, "key").join(copies, "key", "left").withColumn("block", block)
+    placed = rows.repartition(files, "key").join(copies.repartition(files, "key"), "key", "left").withColumn("block", block)
     placed.select(compressed(record).cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
