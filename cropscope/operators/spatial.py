@@ -1,13 +1,12 @@
 """Exact nearest-neighbour join of site centroids to survey points on plain (lat, lon).
 
-There is no spatial index in Spark, and pairing every site with every point grows as their
-product. Instead both sides go on a square grid and meet through an equi-join on the cell:
-every point sits in its own cell, every site probes the 3 x 3 block of cells around its own.
-Any point outside that block is at least one cell width away, so a best candidate strictly
-closer than the cell width is the true nearest point. Sites without such a candidate go to the
-next round with the cell width doubled; once the cell is wider than the whole extent of both
-sides every remaining site is settled. Each round is an ordinary shuffle join, and the sites
-still open are checkpointed between rounds.
+Pairing every site with every point grows as their product. Instead the points go on nested grids,
+each splitting the cells of the one above into 4 x 4, and every cell knows the tight box around its
+points. A site starts with the few cells of the coarsest grid. The box of a cell says how near its
+closest point can be at best and how far it can be at worst, so of all cells a site holds, only those
+that could still hold its nearest point are split further. At the finest grid the site meets the
+points of the cells left. Each step is an equi-join on the cell; a site far from all points keeps
+as few cells as one among them.
 
 Ties in distance go to the lower ``region_id``, then the lower ``record_no``, then ``point_id``.
 """
@@ -16,112 +15,111 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropscope.session import cut_lineage
 
-# Initial cell width in degrees when none is given and the data gives no density estimate.
-DEFAULT_CELL = 0.01
+# Positions that a cell of the finest grid may hold before it is split again.
+CELL_POINTS = 16
+# Grids at most; the cells of the last are 4**-15 of the extent wide, about 4 cm on the whole globe.
+MAX_LEVELS = 15
+
+
+def _place(points: DataFrame) -> tuple[DataFrame, int]:
+    """Points with their cell (``row``, ``column``) in the finest grid, and the number of grids; 0 without points."""
+    box = points.agg(
+        F.count(F.lit(1)).alias("n"), F.min("plat").alias("south"), F.max("plat").alias("north"),
+        F.min("plon").alias("west"), F.max("plon").alias("east"),
+    ).first()
+    if not box["n"]:
+        return points, 0
+    side = max(box["north"] - box["south"], box["east"] - box["west"]) or 1.0
+    levels = min(MAX_LEVELS, max(1, math.ceil(math.log(box["n"] / CELL_POINTS, 16))))
+    while True:
+        cells = 4**levels
+
+        def cell(c: str, low: float) -> Column:
+            return F.least(F.floor((F.col(c) - low) / side * cells), F.lit(cells - 1)).cast("long")
+
+        placed = points.select("*", cell("plat", box["south"]).alias("row"), cell("plon", box["west"]).alias("column"))
+        fullest = placed.groupBy("row", "column").count().agg(F.max("count")).first()[0]
+        if fullest <= CELL_POINTS or levels == MAX_LEVELS:
+            return placed, levels
+        levels += 1
+
+
+def _boxes(placed: DataFrame, above: int) -> DataFrame:
+    """Box around the points of each cell in the grid that lies ``above`` levels over the finest."""
+    return placed.groupBy(F.shiftright("row", 2 * above).alias("row"), F.shiftright("column", 2 * above).alias("column")).agg(
+        F.min("plat").alias("south"), F.max("plat").alias("north"), F.min("plon").alias("west"), F.max("plon").alias("east")
+    )
 
 
-def _cell(c: Column, width: float) -> Column:
-    return F.floor(c / F.lit(width)).cast("long")
+def _square(c: Column) -> Column:
+    return c * c
 
 
-def _choose_cell(points: DataFrame, sites: DataFrame) -> tuple[float, float, int]:
-    """Initial cell width from point density, the largest extent of both sides, and the point count.
+def _possible_cells(pairs: DataFrame, key: str, rel_slack: float = 0.0, abs_slack: float = 0.0) -> DataFrame:
+    """Of each site's cells, those that could hold its nearest point (or one nearer by more than the slack).
 
-    Density is taken per survey region, since the regions are far apart and one box around all
-    of them would be mostly empty. The per-region summary has one row per survey area.
+    Every side of a tight box has a point on it, which bounds the distance of the closest one from
+    above. Rounding keeps the order of distances, so the bounds hold for the computed ones too.
     """
-    regions = points.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("lat").alias("a"), F.max("lat").alias("b"),
-        F.min("lon").alias("c"), F.max("lon").alias("d"),
-    ).collect()
-    n = sum(r["n"] for r in regions)
-    if not n:
-        return DEFAULT_CELL, 0.0, 0
-    s = sites.agg(F.min("lat").alias("a"), F.max("lat").alias("b"), F.min("lon").alias("c"), F.max("lon").alias("d")).first()
-    box = [min(r["a"] for r in regions), max(r["b"] for r in regions), min(r["c"] for r in regions), max(r["d"] for r in regions)]
-    if s["a"] is not None:
-        box = [min(box[0], s["a"]), max(box[1], s["b"]), min(box[2], s["c"]), max(box[3], s["d"])]
-    extent = max(box[1] - box[0], box[3] - box[2])
-    area = sum((r["b"] - r["a"]) * (r["d"] - r["c"]) for r in regions)
-    width = math.sqrt(area / n) if area > 0 else DEFAULT_CELL
-    return max(width, 1e-9), extent, n
+    def sides(c: str, low: str, high: str) -> tuple[Column, Column, Column]:
+        a, b = F.col(low) - F.col(c), F.col(c) - F.col(high)
+        return F.greatest(a, b, F.lit(0.0)), F.least(F.abs(a), F.abs(b)), F.greatest(F.abs(a), F.abs(b))
+
+    (gap_lat, near_lat, far_lat), (gap_lon, near_lon, far_lon) = sides("lat", "south", "north"), sides("lon", "west", "east")
+    least = _square(gap_lat) + _square(gap_lon)
+    most = F.least(_square(near_lat) + _square(far_lon), _square(far_lat) + _square(near_lon))
+    pairs = pairs.select(key, "lat", "lon", "row", "column", least.alias("least"), most.alias("most"))
+    pairs = pairs.withColumn("bound", F.min("most").over(Window.partitionBy(key)))
+    keep = F.col("least") <= F.col("bound")
+    if rel_slack or abs_slack:
+        better = F.sqrt("least") * (1.0 + rel_slack) + abs_slack < F.sqrt("bound")
+        keep = better | (F.col("most") == F.col("bound"))
+    return pairs.where(keep).select(key, "lat", "lon", "row", "column")
+
+
+def candidate_pairs(sites: DataFrame, points: DataFrame, key: str, rel_slack: float = 0.0, abs_slack: float = 0.0) -> DataFrame | None:
+    """Each site with all points of the finest cells that could hold its nearest one; None without points."""
+    placed, levels = _place(points)
+    if not levels:
+        return None
+    top = [F.struct(*[F.lit(v).alias(c) for c, v in r.asDict().items()]) for r in _boxes(placed, levels - 1).collect()]  # 16 cells at most
+    pairs = sites.select(key, "lat", "lon", F.inline(F.array(*top)))
+    for above in range(levels - 1, 0, -1):
+        held = _possible_cells(pairs, key).withColumnsRenamed({"row": "up", "column": "left"})
+        finer = _boxes(placed, above - 1).select("*", F.shiftright("row", 2).alias("up"), F.shiftright("column", 2).alias("left"))
+        pairs = held.join(finer, ["up", "left"])
+    return _possible_cells(pairs, key, rel_slack, abs_slack).join(placed, ["row", "column"])
 
 
 def nearest_point(
-    sites: DataFrame,
-    points: DataFrame,
-    key: str = "ID",
-    cell: float | None = None,
-    rel_slack: float = 0.0,
-    abs_slack: float = 0.0,
+    sites: DataFrame, points: DataFrame, key: str = "ID", rel_slack: float = 0.0, abs_slack: float = 0.0
 ) -> DataFrame:
     """For each site ``(key, lat, lon)`` its nearest point of ``points``.
 
-    ``points`` holds ``point_id, region_id, record_no, Cropland, lat, lon``; NULL coordinates on
-    either side take no part. Returns ``key, point_id, region_id, Cropland, distance``.
+    ``points`` holds ``point_id, region_id, record_no, Cropland, lat, lon``; NULL and infinite
+    coordinates on either side take no part. Returns ``key, point_id, region_id, Cropland, distance``.
 
-    With a slack, a candidate within ``(1 + rel_slack) * w + abs_slack`` of a site is accepted in
-    the round of cell width ``w``: the true nearest distance is at least the smaller of the
-    candidate's distance and ``w``, so the chosen point is at most that much farther than the
-    nearest one, and fewer sites need a wider round.
+    With a slack, the chosen point is at most ``rel_slack`` times its distance plus ``abs_slack``
+    farther than the nearest one, and fewer points are compared.
     """
-    sites = sites.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(key, "lat", "lon")
-    points = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "point_id", "region_id", "record_no", "Cropland", F.col("lat").alias("plat"), F.col("lon").alias("plon")
-    )
-    start, extent, n_points = _choose_cell(
-        points.select("region_id", F.col("plat").alias("lat"), F.col("plon").alias("lon")), sites
+    def on_map(df: DataFrame) -> DataFrame:
+        return df.where((F.abs("lat") < float("inf")) & (F.abs("lon") < float("inf")))
+
+    # Of points at one spot only the first in the order of ties can be chosen.
+    spots = on_map(points).groupBy(F.col("lat").alias("plat"), F.col("lon").alias("plon")).agg(
+        F.min(F.struct("region_id", "record_no", "point_id", "Cropland")).alias("point")
     )
-    width = cell or start
-    if n_points == 0:
+    pairs = candidate_pairs(on_map(sites).select(key, "lat", "lon"), cut_lineage(spots), key, rel_slack, abs_slack)
+    if pairs is None:
         return sites.where(F.lit(False)).select(
             key, F.lit(None).cast("bigint").alias("point_id"), F.lit(None).cast("int").alias("region_id"),
             F.lit(None).cast("int").alias("Cropland"), F.lit(None).cast("double").alias("distance"),
         )
-    open_sites = cut_lineage(sites)
-    settled = []
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    while True:
-        last = width > 2 * extent
-        cells = points.select("*", _cell(F.col("plat"), width).alias("ci"), _cell(F.col("plon"), width).alias("cj"))
-        probes = (
-            open_sites.select(key, "lat", "lon", F.explode(offsets).alias("di"))
-            .select("*", F.explode(offsets).alias("dj"))
-            .select(
-                key, "lat", "lon",
-                (_cell(F.col("lat"), width) + F.col("di")).alias("ci"),
-                (_cell(F.col("lon"), width) + F.col("dj")).alias("cj"),
-            )
-        )
-        pairs = probes.join(cells, ["ci", "cj"]).select(
-            key,
-            ((F.col("lat") - F.col("plat")) * (F.col("lat") - F.col("plat"))
-             + (F.col("lon") - F.col("plon")) * (F.col("lon") - F.col("plon"))).alias("d2"),
-            "region_id", "record_no", "point_id", "Cropland",
-        )
-        best = pairs.groupBy(key).agg(
-            F.min(F.struct("d2", "region_id", "record_no", "point_id", "Cropland")).alias("b")
-        ).select(key, "b.*")
-        if rel_slack or abs_slack:
-            bound = (1.0 + rel_slack) * width + abs_slack
-            accept = F.sqrt("d2") <= F.lit(bound)
-        else:
-            accept = F.col("d2") < F.lit(width * width)
-        ok = best if last else best.where(accept)
-        ok = cut_lineage(ok)
-        settled.append(ok)
-        if last:
-            break
-        open_sites = cut_lineage(open_sites.join(ok.select(key), key, "left_anti"))
-        if open_sites.isEmpty():
-            break
-        width *= 2
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out.select(key, "point_id", "region_id", "Cropland", F.sqrt("d2").alias("distance"))
+    d2 = _square(F.col("lat") - F.col("plat")) + _square(F.col("lon") - F.col("plon"))
+    best = pairs.groupBy(key).agg(F.min(F.struct(d2.alias("d2"), "point")).alias("b"))
+    return cut_lineage(best.select(key, "b.point.point_id", "b.point.region_id", "b.point.Cropland", F.sqrt("b.d2").alias("distance")))

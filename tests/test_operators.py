@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cropscope.functions import clean_double
 from cropscope.operators import aggregates as agg
 from cropscope.operators.percentiles import exact_percentiles
-from cropscope.operators.spatial import nearest_point
+from cropscope.operators.spatial import candidate_pairs, nearest_point
 from cropscope.plans import features as fe
 from cropscope.plans import metrics, model
 
@@ -167,6 +167,21 @@ def test_nearest_point_equals_brute_force(spark):
     assert got["on_point"][0] == 0
 
 
+def test_distant_sites_meet_few_points(spark):
+    rng = random.Random(3)
+    points = [(i, 1, i, 1, rng.random(), rng.random()) for i in range(1000)]
+    points += [(1000 + i, 1, i, 1, float("inf"), None) for i in range(5)]
+    sites = [(f"S{i}", 50 + rng.random(), 80 + rng.random()) for i in range(500)]
+    sites += [(f"E{i}", 0.5, 80.0 + i) for i in range(500)] + [("nowhere", None, 1.0)]
+    p = spark.createDataFrame(points, "point_id long, region_id int, record_no long, Cropland int, lat double, lon double")
+    s = spark.createDataFrame(sites, "ID string, lat double, lon double")
+    spots = p.where("lon is not null").select(F.col("lat").alias("plat"), F.col("lon").alias("plon"))
+    assert candidate_pairs(s.where("lat is not null"), spots, "ID").count() < 20_000
+    got = {r["ID"]: r["point_id"] for r in nearest_point(s, p).collect()}
+    assert got == {k: v[0] for k, v in brute_nearest(sites[:-1], points[:1000]).items()}
+    assert nearest_point(s, p.limit(0)).count() == 0
+
+
 def test_approx_nearest_within_slack(spark):
     rng = random.Random(5)
     points = [(i, 1, i, 1, rng.uniform(0, 1), rng.uniform(0, 1)) for i in range(200)]
