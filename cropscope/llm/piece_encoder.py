@@ -216,12 +216,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         transducer = PieceTransducer(model)
         for batch in batches:
-            texts, ids = [t or "" for t in batch], []
-            for a, b in in_chunks([len(t) for t in texts], 2_000_000, 10_000):
-                ids += transducer.encode_all(texts[a:b])
-            ids = [None if t is None else i for t, i in zip(batch, ids)]
-            back = [None if t is None else transducer.decode(i) == t for t, i in zip(batch, ids)]
-            yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
+            for a, b in in_chunks([len(t or "") for t in batch], 1_000_000, 10_000):
+                texts = batch.iloc[a:b].tolist()
+                ids = [None if t is None else i for t, i in zip(texts, transducer.encode_all([t or "" for t in texts]))]
+                back = [None if t is None else transducer.decode(i) == t for t, i in zip(texts, ids)]
+                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "decoded": pd.Series(back, dtype=object)})
 
     kept = [c for c in docs.columns if c not in ("pieces", "decoded")]
     return docs.select(*kept, encode(F.col(text)).alias("__encoded")).select(*kept, "__encoded.*")
