@@ -550,4 +550,4 @@ def end_to_end_predictions(spark: SparkSession, base: str, params: model.Boostin
     if not run.done("answer_csv"):
         submission.write_answer(out, path)
         run.mark("answer_csv")
-    return tables.read_csv_by_name(spark, path, dict(out.dtypes), multiline=True)
+    return tables.read_csv_by_name(spark, path, dict(out.dtypes), multiline=True, missing=())

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cropscope.operators import aggregates as agg
+from cropscope.plans import model
+from cropscope.plans.datasets import scoring_table
 from cropscope.plans.features import FEATURES, site_features
 from cropscope.sources import tables
+from cropscope.streaming.scoring import request_scoring_stream
 from cropscope.streaming.site_stats import ndvi_site_stats_stream, radar_site_stats_stream, site_features_stream
 
 
@@ -83,3 +86,28 @@ def test_ndvi_and_feature_streams_match_batch(spark, small):
     for k, s in season.items():
         assert ndvi[k]["NDVI_green_count"] == s["NDVI_green_count"]
         assert ndvi[k]["NDVI_max_doy"] == s["NDVI_max_doy"]
+
+
+def test_request_scoring_restart_scores_each_site_once(spark, small, tmp_path):
+    o, r = tables.optical_raw(spark, small), tables.radar_raw(spark, small)
+    train = site_features(o, r).dropna().withColumn("label", (F.col("NDVI_amplitude") > 0.3).cast("int")).withColumn("weight", F.lit(1.0))
+    fitted = model.fit(train, model.BoostingParams(n_trees=2, max_depth=2))
+    ids = [x["ID"] for x in train.select("ID").orderBy("ID").limit(4).collect()]
+    landing, asked = str(tmp_path / "landing"), []
+
+    def features_of(sites):
+        asked.append({x["ID"] for x in sites.collect()})
+        return scoring_table(o, r, sites)
+
+    def wave(sites, day):
+        rows = spark.createDataFrame([(i, day) for i in sites], "ID string, day string")
+        rows.select("ID", F.col("day").cast("timestamp").alias("requested_at")).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema("ID string, requested_at timestamp").parquet(landing)
+        out = request_scoring_stream(spark, stream, features_of, fitted, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+        return sorted((x["ID"], str(x["first_requested_at"])[:10]) for x in out.collect())
+
+    first = wave([ids[0], ids[1], ids[1], "unseen", None], "2021-01-01")
+    assert first == [(ids[0], "2021-01-01"), (ids[1], "2021-01-01")]
+    assert wave(ids, "2021-02-01") == first + [(ids[2], "2021-02-01"), (ids[3], "2021-02-01")]
+    # Only sites without a score yet have their features built.
+    assert asked == [{ids[0], ids[1], "unseen"}, {ids[2], ids[3]}]
