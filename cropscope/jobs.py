@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
-from cropscope.operators import quality
+from cropscope.operators import quality, series
 from cropscope.operators.spatial import nearest_point
-from cropscope.plans import datasets, explain, features, metrics, model, refresh, stages, submission
+from cropscope.plans import datasets, explain, features, label_checks, metrics, model, refresh, stages, submission
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
 from cropscope.plans.refresh import REFRESH_CUTOFF
 from cropscope.session import cut_lineage, work_path
@@ -151,6 +151,16 @@ def sensor_coverage(spark: SparkSession, base: str) -> DataFrame:
     return quality.sensor_coverage(_optical(spark, base), _radar(spark, base))
 
 
+def optical_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Four statistics of the ten bands and the eight indices per site."""
+    return agg.optical_stats(_optical(spark, base), tables.BANDS)
+
+
+def monthly_site_series(spark: SparkSession, base: str) -> DataFrame:
+    """Both sensors as one row per site and calendar month, clouds suppressed, for time-series models."""
+    return series.monthly_series(_optical(spark, base), _radar(spark, base), tables.BANDS)
+
+
 def radar_stats(spark: SparkSession, base: str) -> DataFrame:
     """Four statistics of VH, VV and their ratio per site."""
     return agg.radar_stats(_radar(spark, base))
@@ -198,6 +208,12 @@ def nearest_label(spark: SparkSession, base: str) -> DataFrame:
     return datasets.site_labels(_optical(spark, base), _points(spark, base)).select("ID", "point_id", "Cropland", "distance")
 
 
+def label_distance_profile(spark: SparkSession, base: str, limit: float = 0.01) -> DataFrame:
+    """Distances from sites to their labelling points per region, to choose how far a label may reach."""
+    regions = tables.survey_regions(tables.read_table(spark, base, "survey_regions"))
+    return label_checks.distance_profile(datasets.site_labels(_optical(spark, base), _points(spark, base)), regions, limit)
+
+
 def label_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Exact survey spots whose points disagree on the label."""
     return quality.label_conflicts(_points(spark, base))
@@ -248,8 +264,9 @@ def feature_null_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def request_training_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Requested sites that also sit in the training table."""
-    train = datasets.training_table(_optical(spark, base), _radar(spark, base), _points(spark, base))
-    req = requested_sites(spark, base).select("ID", "n_requests")
+    req = requested_sites(spark, base).where(F.col("ID").isNotNull()).select("ID", "n_requests")
+    o, r = (rows.join(req.select("ID"), "ID", "left_semi") for rows in (_optical(spark, base), _radar(spark, base)))
+    train = datasets.training_table(o, r, _points(spark, base))
     return train.select("ID", "label").join(req, "ID")
 
 
@@ -323,6 +340,41 @@ def cv_metric_summary(spark: SparkSession, base: str, params: model.BoostingPara
     return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
 
 
+def _training_with_points(spark: SparkSession, base: str) -> DataFrame:
+    """The training table with each row's labelling point, its region and distance, materialised once."""
+    o, r, p = _optical(spark, base), _radar(spark, base), _points(spark, base)
+    return cut_lineage(datasets.training_table(o, r, p, keep_label_point=True))
+
+
+def region_transfer_metrics(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Quality in each survey region of a model fitted on the other regions only."""
+    return label_checks.region_transfer(spark, _training_with_points(spark, base).drop("label_distance", "point_id"), params)
+
+
+def suspect_survey_points(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """Survey points ranked by how strongly held-out predictions contradict their label."""
+    rows = _training_with_points(spark, base)
+    oof = model.out_of_fold(spark, model.prepared_training(rows.select("ID", *FEATURES, "label")), params)
+    return label_checks.suspect_points(oof, rows.select("ID", "point_id", "label_distance"))
+
+
+def feature_selection(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+    """All 104 candidate features ranked by SHAP, to choose the model's features anew for new data."""
+    o = _optical(spark, base)
+    table = optical_stats(spark, base)
+    for other in (site_percentiles(spark, base), radar_stats(spark, base), ndvi_season_summary(spark, base)):
+        table = table.join(other, "ID")
+    candidates = [c for c in table.columns if c != "ID"]
+    labels = datasets.site_labels(o, _points(spark, base)).select("ID", F.col("Cropland").cast("int").alias("label"))
+    rows = cut_lineage(table.join(labels, "ID").dropna("any"))
+    weighted = model.with_class_weight(rows, model.class_balance(rows))
+    _, path = model.fit_or_load(spark, weighted, params, "candidates", features=candidates)
+    ranking = explain.shap_importance(explain.shap_values(spark, rows, path, candidates))
+    return ranking.select(
+        "feature", "mean_abs_shap", "rank", F.col("feature").isin(FEATURES).alias("in_model"), F.lit(rows.count()).cast("bigint").alias("n_rows")
+    )
+
+
 def final_model(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(),
                 train: DataFrame | None = None):
     """The classifier fitted on all training rows (loaded when already saved) and its path."""

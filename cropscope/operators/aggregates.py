@@ -117,6 +117,12 @@ def summarize_by_key(df: DataFrame, key: str = "ID", exclude: Iterable[str] = ("
     return clean.groupBy(key).agg(*four_stats(cols))
 
 
+def optical_stats(optical: DataFrame, bands: Iterable[str], key: str = "ID") -> DataFrame:
+    """Four statistics of every band and of the eight indices per site."""
+    o = add_optical_indices(optical.where(F.col(key).isNotNull()))
+    return o.groupBy(key).agg(*four_stats([*bands, *OPTICAL_INDEX_NAMES]))
+
+
 def radar_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
     """Four statistics of VH, VV and their ratio per site."""
     r = add_radar_ratio(radar.where(F.col(key).isNotNull()))

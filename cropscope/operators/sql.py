@@ -71,6 +71,44 @@ SELECT ID, {", ".join(_four(b) for b in BAND_NAMES)}
 FROM optical WHERE ID IS NOT NULL GROUP BY ID
 """
 
+INDEX_NAMES = ["NDVI", "NDWI", "SAVI", "EVI", "NDSI", "B4_B3", "B3_B2", "B11_B12"]
+
+OPTICAL_STATS_SQL = f"""
+WITH {OPTICAL_CTE}
+SELECT ID, {", ".join(_four(c) for c in BAND_NAMES + INDEX_NAMES)}
+FROM optical WHERE ID IS NOT NULL GROUP BY ID
+"""
+
+# Every site in every month; bands of the month's greenest row, ties to the earliest date, then lower bands.
+MONTHLY_SITE_SERIES_SQL = f"""
+WITH {OPTICAL_CTE}, {RADAR_CTE},
+radar_dated AS (
+  SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast(date AS DATE) END AS obs_date FROM radar
+),
+dates AS (SELECT obs_date FROM optical UNION ALL SELECT obs_date FROM radar_dated),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(obs_date)), date_trunc('month', max(obs_date)), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM dates
+),
+sites AS (SELECT ID FROM optical WHERE ID IS NOT NULL UNION SELECT ID FROM radar WHERE ID IS NOT NULL),
+o AS (
+  SELECT ID, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) OVER (PARTITION BY ID, date_trunc('month', obs_date)) AS n,
+    {", ".join(f"CASE WHEN NDVI IS NOT NULL THEN {b} END AS {b}" for b in BAND_NAMES)}, NDVI
+  FROM optical WHERE ID IS NOT NULL AND obs_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ID, date_trunc('month', obs_date)
+    ORDER BY NDVI DESC NULLS LAST, obs_date, {", ".join(f"{b} NULLS FIRST" for b in BAND_NAMES)}) = 1
+),
+r AS (
+  SELECT ID, CAST(date_trunc('month', obs_date) AS DATE) AS month, count(*) AS n, avg(VH) AS VH, avg(VV) AS VV
+  FROM radar_dated WHERE ID IS NOT NULL AND obs_date IS NOT NULL GROUP BY ALL
+)
+SELECT s.ID, m.month, coalesce(o.n, 0) AS n_optical, {", ".join(f"o.{b}" for b in BAND_NAMES)}, o.NDVI,
+  coalesce(r.n, 0) AS n_radar, r.VH, r.VV
+FROM sites s CROSS JOIN months m
+LEFT JOIN o ON o.ID = s.ID AND o.month = m.month
+LEFT JOIN r ON r.ID = s.ID AND r.month = m.month
+"""
+
 PERCENTILE_LEVELS = [("p10", 1), ("p25", 2), ("p75", 3), ("p90", 4)]
 
 

@@ -25,7 +25,7 @@ def site_labels(optical: DataFrame, points: DataFrame, key: str = "ID") -> DataF
 def labelled_features(features: DataFrame, labels: DataFrame, key: str = "ID") -> DataFrame:
     """Features of labelled sites with ``label`` and ``label_distance``; gaps still present."""
     return features.join(
-        labels.select(key, F.col("Cropland").alias("label"), F.col("distance").alias("label_distance"), "point_id"),
+        labels.select(key, F.col("Cropland").alias("label"), F.col("distance").alias("label_distance"), "point_id", "region_id"),
         key,
         "inner",
     )
@@ -49,13 +49,15 @@ def training_table(
 
     ``exclude_ids`` (a table with ``key``) and ``max_distance`` are opt-in rules applied before
     incomplete rows are dropped; with either set the distance to the labelling point is kept.
-    ``keep_label_point`` also keeps ``label_distance`` and the labelling ``point_id``.
+    ``keep_label_point`` also keeps ``label_distance`` and the labelling point's ``point_id`` and ``region_id``.
     """
+    if exclude_ids is not None:
+        # Every site is featured and labelled by itself, so excluded ones need not be aggregated at all.
+        out = requested_ids(exclude_ids, key)
+        optical, radar = optical.join(out, key, "left_anti"), radar.join(out, key, "left_anti")
     feats = cut_lineage(site_features(optical, radar, key, with_position=True))
     labels = nearest_point(feats.select(key, "lat", "lon"), points, key)
     df = labelled_features(feats.drop("lat", "lon", "__optical"), labels, key)
-    if exclude_ids is not None:
-        df = df.join(exclude_ids.select(key).distinct(), key, "left_anti")
     if max_distance is not None:
         df = df.where(F.col("label_distance") <= F.lit(max_distance))
     df = complete_rows(df).withColumn("label", F.col("label").cast("int"))
@@ -63,7 +65,7 @@ def training_table(
     if exclude_ids is not None or max_distance is not None or keep_label_point:
         cols.append("label_distance")
     if keep_label_point:
-        cols.append("point_id")
+        cols += ["point_id", "region_id"]
     return df.select(*cols)
 
 

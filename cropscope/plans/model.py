@@ -113,7 +113,7 @@ def fingerprint(df: DataFrame, params: BoostingParams, extra: str = "") -> tuple
     return hashlib.sha256(text.encode()).hexdigest()[:20], int(row[0])
 
 
-def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows: int | None = None) -> PipelineModel:
+def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows: int | None = None, features=FEATURES) -> PipelineModel:
     """Fit on complete, weighted rows (``weight`` column present)."""
     rows = train.withColumn("__label", F.col(label).cast("double"))
     if n_rows is not None:
@@ -122,7 +122,7 @@ def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows:
             rows = rows.coalesce(parts)
     rows = rows.persist()
     try:
-        return build_pipeline(params).fit(rows)
+        return build_pipeline(params, features).fit(rows)
     finally:
         rows.unpersist()
 
@@ -131,7 +131,8 @@ def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows:
 _LOADED: dict[str, PipelineModel] = {}
 
 
-def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, label: str = "label") -> tuple[PipelineModel, str]:
+def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, label: str = "label",
+                features=FEATURES) -> tuple[PipelineModel, str]:
     """Load the model saved for exactly these rows and settings, or fit and save it."""
     key, n_rows = fingerprint(train, params, name)
     path = work_path(spark, "models", f"{name}-{key}")
@@ -140,7 +141,7 @@ def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, labe
     if exists(spark, os.path.join(path, "metadata")):
         loaded = PipelineModel.load(path)
     else:
-        model = fit(train, params, label, n_rows)
+        model = fit(train, params, label, n_rows, features)
         model.write().overwrite().save(path)
         loaded = PipelineModel.load(path)
     _LOADED[path] = loaded

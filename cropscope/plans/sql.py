@@ -89,6 +89,15 @@ WITH {OPTICAL_CTE}, {NEAREST_CTE}
 SELECT ID, point_id, Cropland, sqrt(d2) AS distance FROM nearest
 """
 
+LABEL_DISTANCE_PROFILE_SQL = f"""
+WITH {OPTICAL_CTE}, {NEAREST_CTE}
+SELECT g.region_id, count(n.ID) AS n_sites, count(n.ID) FILTER (WHERE sqrt(n.d2) <= 1e-2) AS n_within,
+  min(sqrt(n.d2)) AS distance_min,
+  {", ".join(f"quantile_cont(sqrt(n.d2), {p / 100}) AS distance_p{p}" for p in (10, 25, 50, 75, 90, 95, 99))},
+  max(sqrt(n.d2)) AS distance_max
+FROM survey_regions g LEFT JOIN nearest n ON n.region_id = g.region_id GROUP BY g.region_id
+"""
+
 TRAINING_CTE = f"""{site_features_cte()}, {NEAREST_CTE},
 training AS (
   SELECT f.*, n.Cropland AS label, sqrt(n.d2) AS label_distance, n.point_id

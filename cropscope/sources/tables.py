@@ -192,6 +192,17 @@ def feature_schema(with_label: bool = False) -> dict[str, str]:
     return types
 
 
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Every column of a CSV with a header, as text; NULL where a field is empty without quotes.
+
+    ``multiline`` allows line breaks inside fields, at the price of one task per file.
+    """
+    return (
+        spark.read.option("header", True).option("inferSchema", False).option("multiLine", multiline)
+        .option("escape", '"').option("nullValue", _NO_VALUE).csv(path)
+    )
+
+
 def read_csv_by_name(
     spark: SparkSession, path: str, schema: dict[str, str], multiline: bool = False, missing: tuple[str, ...] = MISSING_TOKENS
 ) -> DataFrame:
@@ -200,10 +211,7 @@ def read_csv_by_name(
     Extra columns are ignored, column order in the file does not matter, and the tokens in
     ``missing`` become NULL, as does a field that is empty without quotes. An absent required column raises ``MissingColumnError``.
     """
-    raw = (
-        spark.read.option("header", True).option("inferSchema", False).option("multiLine", multiline)
-        .option("escape", '"').option("nullValue", _NO_VALUE).csv(path)
-    )
+    raw = read_csv_text(spark, path, multiline)
     absent = [c for c in schema if c not in raw.columns]
     if absent:
         raise MissingColumnError(f"missing required columns: {absent}")

@@ -21,6 +21,8 @@ CASES = [
     (jobs.observation_calendar, op_sql.OBSERVATION_CALENDAR_SQL),
     (jobs.requested_observations, plan_sql.REQUESTED_OBSERVATIONS_SQL),
     (jobs.sensor_coverage, op_sql.SENSOR_COVERAGE_SQL),
+    (jobs.optical_stats, op_sql.OPTICAL_STATS_SQL),
+    (jobs.monthly_site_series, op_sql.MONTHLY_SITE_SERIES_SQL),
     (jobs.radar_stats, op_sql.RADAR_STATS_SQL),
     (jobs.summarize_by_key, op_sql.SUMMARIZE_BY_KEY_SQL),
     (jobs.site_percentiles, op_sql.SITE_PERCENTILES_SQL),
@@ -30,6 +32,7 @@ CASES = [
     (jobs.site_centroids, op_sql.SITE_CENTROIDS_SQL),
     (jobs.site_features_job, plan_sql.SITE_FEATURES_SQL),
     (jobs.nearest_label, plan_sql.NEAREST_LABEL_SQL),
+    (jobs.label_distance_profile, plan_sql.LABEL_DISTANCE_PROFILE_SQL),
     (jobs.label_conflicts, op_sql.LABEL_CONFLICTS_SQL),
     (jobs.training_features, plan_sql.TRAINING_FEATURES_SQL),
     (jobs.scoring_features, plan_sql.SCORING_FEATURES_SQL),
@@ -61,12 +64,12 @@ def test_small_tables(spark, small, job, sql):
     assert_same_rows(job(spark, small), duck(small), sql)
 
 
-ODD = ["site_features_job", "training_features", "scoring_features", "nearest_label", "repeated_optical_rows",
+ODD = ["optical_stats", "monthly_site_series", "site_features_job", "training_features", "scoring_features", "nearest_label", "label_distance_profile", "repeated_optical_rows",
        "site_date_overlaps", "optical_quarantine", "stratified_folds", "rule_metrics_by_region", "submission_layout",
        "site_feature_drift"]
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ODD], ids=ODD)
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0].__name__ in ODD], ids=lambda v: getattr(v, "__name__", ""))
 def test_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
 
