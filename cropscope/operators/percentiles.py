@@ -12,6 +12,8 @@ ceiling ranks, weighted by nearness.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +49,9 @@ def exact_percentiles(df: DataFrame, key: str, cols: Sequence[str], levels: dict
         F.sum("held").over(Window.partitionBy(*group)).alias("n"),
     )
     ranked = inside.join(totals, [*group, "bucket"]).withColumn("last", F.col("before") + F.col("upto") - 1)
+    # Only values at a wanted rank go on, at most two per level, so the wide aggregation below meets few rows.
+    ranks = [side(F.lit(float(q)) * (F.col("n") - 1)) for q in levels.values() for side in (F.floor, F.ceil)]
+    ranked = ranked.where(reduce(or_, [rank.between(F.col("last") - F.col("c") + 1, F.col("last")) for rank in ranks]))
     aggs, out = [], []
     for c in cols:
         for name, q in levels.items():
