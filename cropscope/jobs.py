@@ -321,22 +321,28 @@ def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     return model.stratified_folds(_training(spark, base)).select("ID", "label", "fold")
 
 
-def oof_predictions(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+def oof_predictions(
+    spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 5
+) -> DataFrame:
     """Held-out probability of each training row from the model fitted on the other folds."""
-    folded = model.prepared_training(_training(spark, base))
-    return model.out_of_fold(spark, folded, params).select("ID", "label", "fold", "probability", "prediction")
+    folded = model.prepared_training(_training(spark, base), k)
+    return model.out_of_fold(spark, folded, params, k).select("ID", "label", "fold", "probability", "prediction")
 
 
-def cv_model_metrics(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+def cv_model_metrics(
+    spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 5
+) -> DataFrame:
     """Accuracy, f1, recall, precision and ROC AUC of each fold's held-out rows."""
-    oof = oof_predictions(spark, base, params).withColumnRenamed("probability", "score")
+    oof = oof_predictions(spark, base, params, k).withColumnRenamed("probability", "score")
     m = metrics.classification_metrics(oof, ["fold"])
     return m.select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
 
 
-def cv_metric_summary(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
+def cv_metric_summary(
+    spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 5
+) -> DataFrame:
     """Mean and population deviation of each fold metric."""
-    per_fold = cv_model_metrics(spark, base, params)
+    per_fold = cv_model_metrics(spark, base, params, k)
     return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
 
 
@@ -562,14 +568,16 @@ def build_feature_tables(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def train_and_evaluate(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams()) -> DataFrame:
-    """Cross-validate, fit and save the final model, rank features by SHAP; return the CV summary."""
+def train_and_evaluate(
+    spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 5
+) -> DataFrame:
+    """Cross-validate in ``k`` folds, fit and save the final model, rank features by SHAP; return the CV summary."""
     train = _training(spark, base)
-    folded = model.prepared_training(train)
+    folded = model.prepared_training(train, k)
     # The final fit does not depend on the fold fits, so it runs alongside them.
     with ThreadPoolExecutor(max_workers=1) as pool:
         final = pool.submit(final_model, spark, base, params, train)
-        oof = model.out_of_fold(spark, folded, params).withColumnRenamed("probability", "score")
+        oof = model.out_of_fold(spark, folded, params, k).withColumnRenamed("probability", "score")
         per_fold = metrics.classification_metrics(oof, ["fold"]).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
         per_fold.write.mode("overwrite").parquet(work_path(spark, "reports", "cv_fold_metrics"))
         _, path = final.result()

@@ -40,8 +40,8 @@ def test_all_candidate_features_are_ranked(spark, small):
 
 
 def test_whole_training_job(spark, small):
-    rows = {r["metric"]: r for r in jobs.train_and_evaluate(spark, small, TINY).collect()}
-    assert set(rows) == {"accuracy", "f1", "recall", "precision", "roc_auc"} and rows["accuracy"]["n_folds"] == 5
+    rows = {r["metric"]: r for r in jobs.train_and_evaluate(spark, small, TINY, k=3).collect()}
+    assert set(rows) == {"accuracy", "f1", "recall", "precision", "roc_auc"} and rows["accuracy"]["n_folds"] == 3
 
 
 def test_stopped_run_resumes_at_the_last_finished_stage(spark, small, monkeypatch):
