@@ -3,7 +3,9 @@
 A tolerant tree builder supplies the end tags that HTML lets authors leave out and ignores those that
 match nothing. An element is rendered into its parent when it closes, so depth costs no recursion.
 Scripts, styles, the head and hidden elements show nothing. Blocks start new lines, paragraphs
-leave a blank line, list items get a marker, and the cells of a table line up in columns.
+leave a blank line, list items get a marker, and the cells of a table line up in columns. Every
+option of a choice has its line, and so has every text of a drawing. Parts of a formula that stand
+above or below each other are set apart by a space.
 """
 
 from __future__ import annotations
@@ -24,19 +26,33 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+(?:>|\Z))",
     re.S,
 )
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/>]|$)|style\s*=\s*[\"']?[^\"'>]*?(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?")
+_REMARK = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title xmp iframe noembed noframes".split())
-_UNSEEN = set("head script style title template noscript iframe noembed noframes object audio video canvas svg math datalist select".split())
+_UNSEEN = set("head script style title template noscript iframe noembed noframes object audio video canvas datalist".split())
 _PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 _BLOCKS = _PARAGRAPHS | set(
     "html body address article aside details dialog dd div dt fieldset figcaption footer form header hgroup hr li legend main menu nav search section summary tr caption".split()
 )
+#: Drawings and formulas, with those of their elements that show nothing.
+_FOREIGN = {
+    "svg": set("defs symbol desc metadata clippath mask pattern marker".split()),
+    "math": set("annotation annotation-xml".split()),
+}
+#: Elements of drawings and formulas that can hold HTML, and HTML elements that end a drawing or formula elsewhere.
+_HOLDERS = set("foreignobject desc title mi mo mn ms mtext annotation-xml".split())
+_LEAVES = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+_STACKED = set("mfrac msub msup msubsup munder mover munderover mmultiscripts mroot mtable mtr".split())
+_LINES = {"option": "select", "optgroup": "select", "text": "svg", "foreignobject": "svg"}
 #: An opening tag on the left closes the nearest open element of the middle, unless one of the right is nearer.
 _IMPLIED = {
     "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"),
     "td": ("td th", "table tr"), "th": ("td th", "table tr"), "option": ("option", "select"),
+    "optgroup": ("optgroup", "select"),
     "thead": ("thead tbody tfoot caption", "table"), "tbody": ("thead tbody tfoot caption", "table"),
     "tfoot": ("thead tbody tfoot caption", "table"), "body": ("head", ""),
 }
@@ -57,6 +73,25 @@ class _Element:
     number: int = 0
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """Values by name in lower case; of a repeated name, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    """Whether the ``hidden`` attribute or the element's own style hides it."""
+    if "hidden" not in attributes and "style" not in attributes:
+        return False
+    style = {"display": "none" if "hidden" in attributes else ""}
+    declared = [d.partition(":") for d in _REMARK.sub("", attributes.get("style", "")).lower().split(";")]
+    for name, _, value in sorted(declared, key=lambda d: "!" in d[2]):  # important ones win over later ones
+        style[name.strip()] = value.partition("!")[0].strip()
+    return style["display"] == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 def _laid_out(parts: list[str]) -> str:
     """Joined text, with runs of break marks turned into one line feed or one blank line."""
     text = re.sub(r"[ \x01\x02]*\x02[ \x01\x02]*", "\n\n", "".join(parts))
@@ -82,7 +117,7 @@ class _Page:
 
     def text(self, raw: str) -> None:
         top = self.open[-1]
-        if top.hidden or not raw:
+        if top.hidden or not raw or (self.count["svg"] and not self.count["text"] and not self.count["foreignobject"]):
             return
         value = unescape(raw).replace(_LINE, "").replace(_GAP, "")
         if top.preformatted:
@@ -106,6 +141,12 @@ class _Page:
                 return False
         return False
 
+    def is_foreign(self) -> bool:
+        """Whether the innermost content is that of a drawing or formula, where a slash can close a tag."""
+        if not any(self.count[f] for f in _FOREIGN):
+            return False
+        return next(e.tag in _FOREIGN for e in reversed(self.open) if e.tag in _FOREIGN or e.tag in _HOLDERS)
+
     def _finish(self, e: _Element) -> None:
         parent = self.open[-1]
         self.count[e.tag] -= 1
@@ -124,18 +165,26 @@ class _Page:
             parent.out += [_GAP, *e.out, _LINE, _aligned(rows) if rows else "", _GAP]
         elif e.tag in _BLOCKS:
             parent.out.append(_GAP if e.tag in _PARAGRAPHS and not (e.tag in ("ul", "ol") and e.lists > 1) else _LINE)
+        elif e.tag in _LINES and self.count[_LINES[e.tag]]:
+            parent.out.append(_LINE)
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, raw: str) -> None:
+        while tag in _LEAVES and self.close(set(_FOREIGN), _HOLDERS):
+            pass
         if tag in _IMPLIED_SETS:
             self.close(*_IMPLIED_SETS[tag])
         if tag in _BLOCKS:
             self.close({"p"}, _SCOPE)
         top = self.open[-1]
-        hidden = top.hidden or tag in _UNSEEN or bool(_HIDDEN.search(attributes))
+        attributes = _attributes(raw) if raw else {}
+        hidden = top.hidden or tag in _UNSEEN or any(tag in unseen and self.count[f] for f, unseen in _FOREIGN.items()) or _is_hidden(attributes)
         if tag in _VOID:
             if not hidden and tag in ("br", "hr"):
                 top.out.append(_LINE)
             return
+        if top.tag in _STACKED and not hidden:
+            top.out += [" "] if top.number else []
+            top.number += 1
         own = not hidden and tag in ("td", "th", "table")
         e = _Element(tag, [] if own else top.out, hidden, top.lists + (tag in ("ul", "ol", "menu")), top.preformatted or tag == "pre")
         if tag == "tr":
@@ -144,6 +193,10 @@ class _Page:
                 table.rows.append([])
         elif not hidden and tag in _BLOCKS and not own:
             top.out.append(_GAP if tag in _PARAGRAPHS and not (tag in ("ul", "ol") and top.lists) else _LINE)
+        elif not hidden and tag in _LINES and self.count[_LINES[tag]]:
+            top.out.append(_LINE)
+            if tag == "optgroup" and attributes.get("label"):
+                top.out += [_SPACE.sub(" ", attributes["label"]), _LINE]
         if tag == "li" and not hidden:
             holder = next((x for x in reversed(self.open) if x.tag in ("ul", "ol", "menu")), top)
             holder.number += 1
@@ -171,8 +224,12 @@ def visible_text(html: str | None) -> str:
                 page.start(tag, "")
             page.close({tag}, set() if tag in _SCOPE else {"table", "td", "th"} - {tag})
             continue
-        page.start(tag, found["attributes"].rstrip(">"))
-        if tag in _RAW:
+        raw = found["attributes"].rstrip(">")
+        is_whole = raw.endswith("/") and tag not in _LEAVES and (tag in _FOREIGN or page.is_foreign())
+        page.start(tag, raw)
+        if is_whole:
+            page.close({tag}, set())
+        elif tag in _RAW:
             stop = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.I).search(html, at)
             page.text(html[at : stop.start() if stop else len(html)])
             at = stop.start() if stop else len(html)

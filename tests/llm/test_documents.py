@@ -137,6 +137,19 @@ def test_visible_text_of_pages(spark):
     assert [r["text"] for r in extract_text(pages).collect()] == ["", "x"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<a title="the hidden gem">text</a> <div class="menu hidden wide">menu</div>', "text\nmenu"),
+    ('<p title="style=display:none">a<p data-hidden=1>b<p style="color: red; /* display:none; */">c', "a\n\nb\n\nc"),
+    ("<p HIDDEN>a</p><p style='color:red;DISPLAY : none !important; display:block'>b</p><i style=visibility:hidden>c</i>d", "d"),
+    ("<p>Half is <math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>\\frac12</annotation></math> here", "Half is 1 2 here"),
+    ("a<svg> <title/><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>b<svg/>c", "a\nNorth\nSouth\nbc"),
+    ("<p>Size <select><optgroup label=Adults><option>small<option selected>large</select> only", "Size\nAdults\nsmall\nlarge\nonly"),
+    ("<svg><path><p>after an open drawing", "after an open drawing"),
+])
+def test_only_hidden_elements_are_left_out(page, text):
+    assert visible_text(page) == text
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b", "x" * 2000), (2, None, "x" * 2000), (7, "u", "x" * 2000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 999)]
     records = {r["record_id"]: r for r in warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
