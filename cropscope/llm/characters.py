@@ -44,13 +44,28 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def hash_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and 64-bit hash of every word: a run of letters and digits, whatever its case."""
+def _stands_alone(codes: np.ndarray) -> np.ndarray:
+    """Which code points are Chinese characters or kana, written without spaces between words."""
+    out = np.zeros(len(codes), bool)
+    if len(codes) and codes.max() >= 0x3040:
+        for a, b in ((0x3040, 0x3100), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000)):
+            out |= (codes >= a) & (codes < b)
+    return out
+
+
+def hash_words(codes: np.ndarray, split: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and 64-bit hash of every word: a run of letters and digits, whatever its case.
+
+    With ``split``, each Chinese character or kana is a word of its own.
+    """
     is_word, lower, place = _word_tables()
     short = np.minimum(codes, 0xFFFF)
     inside = is_word[short]
     edge = np.diff(np.concatenate([[0], inside.view(np.int8), [0]]))
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    if split and (alone := _stands_alone(codes) & inside).any():
+        between = np.flatnonzero((alone[1:] | alone[:-1]) & inside[1:] & inside[:-1]) + 1
+        starts, ends = np.union1d(starts, between), np.union1d(ends, between)
     if not len(starts):
         return starts, ends, np.zeros(0, np.uint64)
     at = np.flatnonzero(inside)
@@ -61,9 +76,9 @@ def hash_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, mix(np.add.reduceat(value * place[offset & 4095], first))
 
 
-def words_of(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words_of(texts: Sequence[str], split: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and hash of the words of several texts, offsets within each text, and words per text."""
-    starts, ends, hashes = hash_words(code_points("\n".join(texts)))
+    starts, ends, hashes = hash_words(code_points("\n".join(texts)), split)
     begin = np.cumsum([0] + [len(t) + 1 for t in texts])
     owner = np.searchsorted(begin, starts, side="right") - 1
     return starts - begin[owner], ends - begin[owner], hashes, np.bincount(owner, minlength=len(texts))[: len(texts)]

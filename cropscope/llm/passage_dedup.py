@@ -1,56 +1,115 @@
-"""Removal of passages that occur in more than one place, by hashing paragraph-sized units.
+"""Removal of passages of ``min_words`` or more words that occur in more than one place.
 
-Words are normalised to letters and digits in lower case. A unit starts at a boundary (a line or
-sentence end, or a word that its hash marks as one) and ends at the first boundary at least
-``min_words`` later. Boundaries depend on nearby words only, so a copied passage yields the same
-units wherever it stands, also inside a longer line. Unit digests are grouped over all documents; the
-occurrence with the lowest document key, and the earliest place in it, stays. All others are removed.
+Words are normalised to letters and digits in lower case; a Chinese character or kana is a word of
+its own. Every run of exactly ``min_words`` words, here called a window, is compared with all others.
+The occurrence with the lowest document key, and the earliest place in it, stays. The others are
+removed, so that overlapping windows add up to the full common passage, word by word.
+
+Most windows occur once, and are left out before any are shuffled. Each window is marked by the least
+hash among its runs of half the length. Equal windows have equal marks, so only windows whose mark
+occurs more than once can be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropscope.llm.characters import code_points, in_chunks, mix, words_of
+from cropscope.llm.characters import in_chunks, mix, words_of
 from cropscope.llm.storage import stored
 from cropscope.session import ship_library
 
-_ENDS = np.array([ord(c) for c in ".!?\n"], np.uint32)
-
-
-def units(texts: list[str], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start, end (in code points) and 64-bit digest of every unit."""
-    start, end, word, count = words_of(texts)
-    if not len(word):
-        return np.zeros(0, np.int64), start, end, word
-    codes = code_points("\n".join(texts))
-    begin = np.cumsum([0] + [len(t) + 1 for t in texts])[:-1]
-    owner = np.repeat(np.arange(len(texts)), count)
-    stops = np.cumsum(np.isin(codes, _ENDS))
-    after = stops[np.minimum(np.append(start[1:] + begin[owner[1:]], len(codes) - 1), len(codes) - 1)]
-    last = np.append(owner[1:] != owner[:-1], True)
-    closes = (after > stops[end + begin[owner] - 1]) | last | (word >> np.uint64(61) == 0)
-    opens = np.append(True, closes[:-1])
-    edges = np.flatnonzero(closes)
-    first = np.flatnonzero(opens)
-    where = np.searchsorted(edges, first + min_words - 1)
-    whole = where < len(edges)
-    first, stop = first[whole], edges[where[whole]]
-    same = owner[first] == owner[stop]
-    first, stop = first[same], stop[same]
-    # Prefix sums of word hashes times powers of an odd number give each unit's digest at once.
-    odd = np.uint64(0x9E3779B97F4A7C15)
-    inverse = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
-    power = np.cumprod(np.full(len(word), odd))
-    back = np.cumprod(np.full(len(word), inverse))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(word * power)])
-    digest = mix((total[stop + 1] - total[first]) * back[first] + (stop - first).astype(np.uint64))
-    return owner[first], start[first], end[stop], digest
+_MOST_BITS = 28
+
+
+def _run_hashes(word: np.ndarray, n: int) -> np.ndarray:
+    """64-bit digest of the ``n`` words from each word on; the last ``n - 1`` places hold zero."""
+    out = np.zeros(len(word), np.uint64)
+    if len(word) >= n:
+        # Prefix sums of word hashes times powers of an odd number give each run's digest at once.
+        power = np.cumprod(np.full(len(word), np.uint64(0x9E3779B97F4A7C15)))
+        back = np.cumprod(np.full(len(word), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))))
+        total = np.concatenate([[np.uint64(0)], np.cumsum(word * power)])
+        out[: len(word) - n + 1] = mix(mix((total[n:] - total[:-n]) * back[: len(word) - n + 1]))
+    return out
+
+
+def _sliding(x: np.ndarray, n: int, pick: Callable[..., np.ndarray]) -> np.ndarray:
+    """``pick`` (minimum or maximum) over the ``n`` values from each place on, or as many as there are."""
+    x, size = x.copy(), 1
+    while size < n:
+        step = min(size, n - size)
+        x[:-step] = pick(x[:-step], x[step:])
+        size += step
+    return x
+
+
+def _windows(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
+    """Words of all texts (start, end, hash), first word and text number of every window, and marks.
+
+    The last two arrays are the mark of every window and the marks at each place where one stands.
+    """
+    start, end, word, count = words_of(texts, split=True)
+    half = max(1, min_words // 2)
+    reach = min_words - half + 1
+    whole = np.arange(len(word)) + min_words <= np.repeat(np.cumsum(count), count)
+    short = _run_hashes(word, half)
+    mark = np.where(whole, _sliding(short, reach, np.minimum), np.uint64(0)) if len(word) else short
+    # A place holds a mark if it has the least hash of any window around it.
+    highest = _sliding(np.concatenate([np.zeros(reach - 1, np.uint64), mark]), reach, np.maximum)[: len(word)]
+    first = np.flatnonzero(whole)
+    owner = np.repeat(np.arange(len(texts)), count)[first]
+    return start, end, word, first, owner, mark[first], short[(highest == short) & (highest > 0)]
+
+
+def _repeated_marks(texts: DataFrame, min_words: int) -> np.ndarray:
+    """Bitmap of the marks that stand in more than one place, by their lowest bits."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = batch["text"].tolist()
+            for a, b in in_chunks([len(t) for t in values], 1_000_000, 4096):
+                yield pd.DataFrame({"mark": _windows(values[a:b], min_words)[-1].view(np.int64)})
+
+    marks = texts.select("text").mapInPandas(find, "mark long").groupBy("mark").agg(F.count("*").alias("n"))
+    marks = stored(marks.where("n > 1").select("mark"), "marks")
+    bits = 2 ** min(_MOST_BITS, max(15, (16 * marks.count()).bit_length()))
+    slot = F.pmod("mark", F.lit(bits)) + 1
+    rows = marks.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((bits // 2**15, 2**12), np.uint8)
+    for r in rows.collect():
+        table[r["bucket"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    return table.reshape(-1)
+
+
+def _candidates(texts: list[str], rank: np.ndarray, marks: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Text number, start, end, digest and ``settled`` of spans that may have to go.
+
+    A span is a window, or a run of windows that are settled: each repeats one of a text with a lower
+    rank, or of an earlier place, among ``texts``. So a passage in very many texts leaves few windows
+    to compare.
+    """
+    start, end, word, first, owner, mark, _ = _windows(texts, min_words)
+    slot = mark & np.uint64(8 * len(marks) - 1)
+    likely = (marks[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    first, owner = first[likely], owner[likely]
+    digest = _run_hashes(word, min_words)[first]
+    order = np.lexsort((first, rank[owner], digest))
+    fresh = np.append(True, digest[order][1:] != digest[order][:-1])[: len(order)]
+    model = np.empty(len(order), np.int64)
+    model[order] = order[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]]
+    settled = (rank[owner] != rank[owner[model]]) | (first >= first[model] + min_words)
+    joins = settled[1:] & settled[:-1] & (first[1:] == first[:-1] + 1) & (owner[1:] == owner[:-1])
+    opens, closes = np.append(True, ~joins)[: len(first)], np.append(~joins, True)[-len(first) :] if len(first) else np.zeros(0, bool)
+    # Settled spans meet no others, so their digests only spread them over tasks.
+    digest = np.where(settled, mix(digest + np.arange(len(digest), dtype=np.uint64)), digest)
+    return owner[opens], start[first[opens]], end[first[closes] + min_words - 1], digest[opens], settled[opens]
 
 
 def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
@@ -65,30 +124,37 @@ def _merged(spans: np.ndarray) -> list[tuple[int, int]]:
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
-    """One row per removable unit: ``key``, ``version``, ``start`` and ``end`` (code points in the original text).
+    """Spans to remove, which may overlap: ``key``, ``version``, ``start`` and ``end`` (code points in the original text).
 
-    Of equal units, the one with the lowest key stays, then the one that starts first. Documents
-    with a null key rank last. ``version`` is a hash of the text, which tells apart different texts
-    that share a key; rows with the same key and text count as one document.
+    Of equal windows, the one with the lowest key stays, then the one that starts first, and so do
+    those that overlap it. Documents with a null key rank last. ``version`` is a hash of the text, which
+    tells apart different texts that share a key; rows with the same key and text count as one document.
     """
     ship_library(docs.sparkSession)
+    source = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    marks = docs.sparkSession.sparkContext.broadcast(_repeated_marks(source, min_words))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in in_chunks([len(t) for t in texts], 1_000_000, 4096):
-                owner, start, end, digest = units(texts[a:b], min_words)
-                rows = batch[["key", "version"]].iloc[a:b].iloc[owner]
-                yield rows.assign(start=start, end=end, digest=digest.view(np.int64))
+            texts = batch.column("text").to_pylist()
+            for a, b in in_chunks([len(t) for t in texts], 4_000_000, 16_384):
+                ids = pa.Table.from_batches([batch.slice(a, b - a)]).select(["key", "version"])
+                order = pc.sort_indices(ids, [("key", "ascending"), ("version", "ascending")], null_placement="at_end").to_numpy()
+                same = [pc.fill_null(pc.equal(c.take(order[1:]), c.take(order[:-1])), False).to_numpy() for c in ids.columns]
+                rank = np.empty(b - a, np.int64)
+                rank[order] = np.cumsum(np.append(0, ~(same[0] & same[1])))
+                owner, start, end, digest, settled = _candidates(texts[a:b], rank, marks.value, min_words)
+                rows = ids.take(owner).combine_chunks()
+                for name, values, kind in (("start", start, pa.int32()), ("end", end, pa.int32()), ("digest", digest.view(np.int64), pa.int64()), ("settled", settled, pa.bool_())):
+                    rows = rows.append_column(name, pa.array(values).cast(kind))
+                yield from rows.to_batches(max_chunksize=100_000)
 
     kind = docs.schema[key].dataType.simpleString()
-    source = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
-    found = stored(source.mapInPandas(find, f"key {kind}, version long, start int, end int, digest long"), "units")
-    repeated = found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    again = stored(found.join(repeated, "digest"), "repeats")
-    place = F.struct(F.col("key").isNull().alias("unkeyed"), "key", "version", "start")
-    first = again.groupBy("digest").agg(F.min(place).alias("first"))
-    return again.join(first, "digest").where(~place.eqNullSafe(F.col("first"))).select(F.col("key").alias(key), "version", "start", "end")
+    found = source.mapInArrow(find, f"key {kind}, version long, start int, end int, digest long, settled boolean")
+    equal = Window.partitionBy("digest", "settled").orderBy(F.col("key").isNull(), "key", "version", "start")
+    found = found.withColumn("first", F.first(F.struct("key", "version", "end")).over(equal))
+    kept = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("version") == F.col("first.version")) & (F.col("start") < F.col("first.end"))
+    return found.where(F.col("settled") | ~kept).select(F.col("key").alias(key), "version", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 20) -> DataFrame:
@@ -98,7 +164,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     text stays null. White space around a cut shrinks to its first character. An input column
     named ``removed`` is replaced.
     """
-    spans = repeated_spans(docs, key, text, min_words).groupBy(F.col(key).alias("__key"), "version").agg(F.collect_set(F.struct("start", "end")).alias("__spans"))
+    spans = repeated_spans(docs, key, text, min_words).groupBy(F.col(key).alias("__key"), "version").agg(
+        F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")).alias("__spans")
+    )
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -107,7 +175,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
             if spans is None or not isinstance(value, str):
                 out.append((value, []))
                 continue
-            joined = _merged(np.array([(s["start"], s["end"]) for s in spans]))
+            packed = np.unique(np.asarray(spans, np.int64))
+            joined = _merged(np.stack([packed >> 32, packed & 0xFFFFFFFF], axis=1))
             parts, at = [], 0
             for a, b in joined:
                 parts.append(value[at:a])

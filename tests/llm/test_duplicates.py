@@ -118,3 +118,18 @@ def test_the_lowest_key_keeps_the_passage(spark, copies):
     text = " ".join(words(random.Random(1), 60)) + "."
     docs = spark.createDataFrame([(i, text) for i in range(copies, 0, -1)], "doc_id long, text string")
     assert [r["doc_id"] for r in remove_repeats(docs).collect() if r["text"] == text] == [1]
+
+
+def test_common_passages_without_sentence_ends_go_word_by_word(spark):
+    rng = random.Random(3)
+    texts, expected = [], []
+    for n in [19, 20, 21, 51] * 15:
+        shared, own = words(rng, n), [[f"x{rng.random()}".replace(".", "") for _ in range(30)] for _ in range(4)]
+        texts += [" ".join(own[0] + shared + own[1]), " ".join(own[2] + shared + own[3])]
+        expected += [texts[-2], texts[-1] if n < 20 else " ".join(own[2] + own[3])]
+    chinese = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(25))
+    texts += ["甲" + chinese + "乙", "丙" + chinese + "丁", "ha " * 30, "ho " * 50]
+    expected += [texts[-4], "丙丁", texts[-2], "ho " * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    got = {r["doc_id"]: r["text"] for r in remove_repeats(docs).collect()}
+    assert [got[i].strip() for i in range(len(texts))] == [e.strip() for e in expected]
