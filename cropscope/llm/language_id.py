@@ -3,7 +3,8 @@
 Texts become vectors of hashed letter trigrams, weighted by inverse document frequency and scaled
 to unit length. Each language is summarised by a few centroids, found by spherical k-means over a
 bounded sample, so that a language with several registers isn't averaged into one. A text takes
-the language of the most similar centroid, and is rejected when even that one is too far away.
+the language of the most similar centroid, and is rejected when even that one is too far away for
+a text of its length: short texts are less similar to any centroid than long ones.
 
 Document frequencies come from every training text. Only the clustering works on a sample, of
 about ``sample_per_language`` texts for each language.
@@ -26,6 +27,8 @@ from cropscope.session import ship_library
 DIMENSIONS = 4096
 UNDETERMINED = "und"
 _PIECE = 500_000
+_LEVELS = 13
+_FEW = 20
 _LETTER = re.compile(r"[^\W\d_]")
 _RESULT = "lang_pred string, score double, rejected boolean"
 _letters: list[np.ndarray] = []
@@ -65,9 +68,14 @@ def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return v / np.maximum(np.linalg.norm(v, axis=1, keepdims=True), 1e-12)
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Length class of every text: the binary logarithm of its number of different trigrams."""
+    return np.log2(np.maximum(np.count_nonzero(counts, axis=1), 1)).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids with their language and the least similarity at which they accept a text."""
+    """Unit centroids with their language and, by length class, the least similarity at which they accept a text."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -82,11 +90,12 @@ class LanguageModel:
         lettered = [i for i, t in enumerate(values) if self.languages and _LETTER.search(t)]
         for a in range(0, len(lettered), 256):
             rows = lettered[a : a + 256]
-            similar = _weighted(trigram_counts([values[i] for i in rows]), self.idf) @ self.centroids.T
+            counts = trigram_counts([values[i] for i in rows])
+            similar = _weighted(counts, self.idf) @ self.centroids.T
             best = similar.argmax(axis=1)
-            for i, k, s in zip(rows, best, similar[np.arange(len(rows)), best]):
+            for i, k, s, level in zip(rows, best, similar[np.arange(len(rows)), best], _levels(counts)):
                 lang[i] = self.languages[k] if s > 0 else self.fallback
-                score[i], rejected[i] = min(max(float(s), 0.0), 1.0), s < self.accept[k]
+                score[i], rejected[i] = min(max(float(s), 0.0), 1.0), s < self.accept[k, level]
         return pd.DataFrame({"lang_pred": lang, "score": score, "rejected": rejected})
 
 
@@ -109,9 +118,8 @@ def _document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return frequency[1:], int(frequency[0])
 
 
-def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means from far-apart starts: unit centroids, each accepting texts
-    down to half the similarity of the farthest sampled text."""
+def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
+    """Unit centroids by spherical k-means from far-apart starts."""
     centres = [vectors.mean(axis=0)]
     while len(centres) < min(k, len(vectors)):
         centres.append(vectors[np.max(vectors @ np.stack(centres).T, axis=1).argmin()])
@@ -120,9 +128,40 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray,
         c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12)
         nearest = (vectors @ c.T).argmax(axis=1)
         c = np.stack([vectors[nearest == j].mean(axis=0) if (nearest == j).any() else c[j] for j in range(len(c))])
-    c /= np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12)
-    best = (vectors @ c.T).max(axis=1)
-    return c, np.full(len(c), best.min() / 2)
+    return c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-12)
+
+
+def _least_similarities(sample: DataFrame, idf: np.ndarray, centroids: np.ndarray, languages: list[str]) -> np.ndarray:
+    """For every centroid and length class, the similarity below which a text is rejected.
+
+    It lies a tenth below the lowest hundredth of the sampled texts of the language. Each also counts
+    with its first half, quarter and so on, so that short lengths are well covered. Lengths with few
+    texts are judged by half the similarity, since little is known of them.
+    """
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = np.array(languages, object)
+        for batch in batches:
+            parts = [(lang, t[: len(t) >> k]) for lang, t in zip(batch["lang"], batch["text"]) for k in range(len(t).bit_length())]
+            parts = [p for p in parts if _LETTER.search(p[1])]
+            for a in range(0, len(parts), 256):
+                lang = np.array([p[0] for p in parts[a : a + 256]], object)
+                counts = trigram_counts([p[1] for p in parts[a : a + 256]])
+                similar = np.where(lang[:, None] == own[None, :], _weighted(counts, idf) @ centroids.T, -1).max(axis=1)
+                yield pd.DataFrame({"lang": lang, "level": _levels(counts), "similar": similar.astype(float)})
+
+    rows = sample.select("lang", "text").mapInPandas(compare, "lang string, level int, similar double").groupBy("lang", "level")
+    low = {(r["lang"], r["level"]): r for r in rows.agg(F.count("*").alias("n"), F.percentile("similar", F.lit(0.01)).alias("low")).collect()}
+    out = np.zeros((len(languages), _LEVELS))
+    for i, lang in enumerate(languages):
+        usual = 0.0
+        for level in range(_LEVELS):
+            r = low.get((lang, level))
+            if r and r["n"] >= _FEW:
+                usual = out[i, level] = 0.9 * r["low"]
+            else:
+                out[i, level] = (min(usual or r["low"], r["low"]) if r else usual) / 2
+    return out
 
 
 def fit_languages(
@@ -151,18 +190,19 @@ def fit_languages(
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
         rows = sorted(group["vector"])[: 2 * sample_per_language]
-        c, accept = _cluster(np.stack([np.frombuffer(v, np.float32) for v in rows]), centroids)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [x.astype(np.float32).tobytes() for x in c], "accept": accept})
+        c = _cluster(np.stack([np.frombuffer(v, np.float32) for v in rows]), centroids)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [x.astype(np.float32).tobytes() for x in c]})
 
     found = (
         sample.mapInPandas(vectors, "lang string, vector binary")
-        .groupBy("lang").applyInPandas(centres, "lang string, centre binary, accept double")
+        .groupBy("lang").applyInPandas(centres, "lang string, centre binary")
         .collect()
     )
     found.sort(key=lambda r: (r["lang"], bytes(r["centre"])))
     matrix = np.stack([np.frombuffer(r["centre"], np.float32) for r in found]) if found else np.zeros((0, DIMENSIONS), np.float32)
     fallback = max(sorted(sizes), key=sizes.get) if sizes else None
-    return LanguageModel(idf, matrix, [r["lang"] for r in found], np.array([r["accept"] for r in found]), fallback)
+    languages = [r["lang"] for r in found]
+    return LanguageModel(idf, matrix, languages, _least_similarities(sample, idf, matrix, languages), fallback)
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:

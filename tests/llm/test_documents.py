@@ -28,6 +28,14 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert np.mean([r["quality"] == r["predicted"] for r in scored]) > 0.95
 
 
+def test_a_language_left_out_of_the_training_is_rejected(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang is not null")
+    model = language_id.fit_languages(docs.where("lang != 'en'"))
+    found = language_id.identify_languages(docs.where("length(text) > 200"), model).select("lang", "rejected").collect()
+    assert np.mean([r["rejected"] for r in found if r["lang"] == "en"]) > 0.9
+    assert np.mean([r["rejected"] for r in found if r["lang"] != "en"]) < 0.02
+
+
 def test_classifiers_on_odd_rows(spark):
     rows = [(1, "the cat sat on the mat", "en", 1), (2, "le chat est sur la table", "fr", 0), (3, None, "en", 1), (4, "", None, 0), (5, "123 !?", "fr", 0), (6, "漢字", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
