@@ -7,7 +7,7 @@ the language of the most similar centroid, and is rejected when even that one is
 a text of its length: short texts are less similar to any centroid than long ones.
 
 Document frequencies come from every training text. Only the clustering works on a sample, of
-about ``sample_per_language`` texts for each language.
+about ``sample_per_language`` different texts for each language.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import code_points, in_chunks
+from cropscope.llm.storage import stored
 from cropscope.session import ship_library
 
 DIMENSIONS = 4096
@@ -164,6 +165,15 @@ def _least_similarities(sample: DataFrame, idf: np.ndarray, centroids: np.ndarra
     return out
 
 
+def training_sample(known: DataFrame, per_language: int) -> DataFrame:
+    """About 1.2 times ``per_language`` different texts of each language, or all if there are fewer."""
+    share = F.lit(1.0)
+    for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect():
+        share = F.when(F.col("lang") == r["lang"], min(1.0, 1.2 * per_language / r["n"])).otherwise(share)
+    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_003)) < share * 1_000_003)
+    return stored(chosen.select("lang", "text").distinct(), "language-sample")
+
+
 def fit_languages(
     docs: DataFrame, text: str = "text", lang: str = "lang", sample_per_language: int = 500, centroids: int = 4
 ) -> LanguageModel:
@@ -176,10 +186,7 @@ def fit_languages(
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     frequency, n = _document_frequencies(known, "text")
     idf = (np.log((1 + n) / (1 + frequency)) + 1).astype(np.float32)
-    share = F.lit(1.0)
-    for name, count in sizes.items():
-        share = F.when(F.col("lang") == name, min(1.0, 1.2 * sample_per_language / count)).otherwise(share)
-    sample = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_003)) < share * 1_000_003)
+    sample = training_sample(known, sample_per_language)
 
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -189,8 +196,7 @@ def fit_languages(
                 yield pd.DataFrame({"lang": part["lang"].tolist(), "vector": [x.tobytes() for x in v]})
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
-        rows = sorted(group["vector"])[: 2 * sample_per_language]
-        c = _cluster(np.stack([np.frombuffer(v, np.float32) for v in rows]), centroids)
+        c = _cluster(np.stack([np.frombuffer(v, np.float32) for v in sorted(group["vector"])]), centroids)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [x.astype(np.float32).tobytes() for x in c]})
 
     found = (

@@ -36,6 +36,11 @@ def test_a_language_left_out_of_the_training_is_rejected(spark, data_root):
     assert np.mean([r["rejected"] for r in found if r["lang"] != "en"]) < 0.02
 
 
+def test_copies_take_no_room_in_the_language_sample(spark):
+    docs = spark.createDataFrame([(f"text {i % 40}", "en") for i in range(4000)], "text string, lang string")
+    assert language_id.training_sample(docs, 500).count() == 40
+
+
 def test_classifiers_on_odd_rows(spark):
     rows = [(1, "the cat sat on the mat", "en", 1), (2, "le chat est sur la table", "fr", 0), (3, None, "en", 1), (4, "", None, 0), (5, "123 !?", "fr", 0), (6, "漢字", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
