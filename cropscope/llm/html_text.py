@@ -3,7 +3,8 @@
 A tolerant tree builder supplies the end tags that HTML lets authors leave out and ignores those that
 match nothing. An element is rendered into its parent when it closes, so depth costs no recursion.
 Scripts, styles, the head and hidden elements show nothing. Blocks start new lines, paragraphs
-leave a blank line, list items get a marker, and the cells of a table line up in columns. Every
+leave a blank line, list items get a marker, and the cells of a table line up in columns. A row
+with a cell of several lines, as in tables used for layout, shows its cells one below the other. Every
 option of a choice has its line, and so has every text of a drawing. Parts of a formula that stand
 above or below each other are set apart by a space.
 """
@@ -100,12 +101,19 @@ def _laid_out(parts: list[str]) -> str:
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """Rows of cells with columns padded to a common width, up to ``_WIDEST`` characters."""
+    """Rows of cells with columns padded to a common width, up to ``_WIDEST`` characters.
+
+    Cells of a row in which one has several lines follow each other as blocks.
+    """
+    flat = [not any("\n" in cell for cell in row) for row in rows]
     widths = [0] * max(map(len, rows))
-    for row in rows:
+    for row in (r for r, f in zip(rows, flat) if f):
         for i, cell in enumerate(row):
             widths[i] = max(widths[i], min(len(cell), _WIDEST))
-    return _LINE.join("\xa0\xa0".join(c.ljust(w, "\xa0") for c, w in zip(row, widths)).rstrip("\xa0") for row in rows)
+    return _LINE.join(
+        "\xa0\xa0".join(c.ljust(w, "\xa0") for c, w in zip(row, widths)).rstrip("\xa0") if f else _GAP + _GAP.join(filter(None, row)) + _GAP
+        for row, f in zip(rows, flat)
+    )
 
 
 class _Page:
@@ -154,7 +162,9 @@ class _Page:
             return
         if e.tag in ("td", "th"):
             table = next((x for x in reversed(self.open) if x.tag == "table"), None)
-            cell = " ".join(_laid_out(e.out).split())
+            cell = _laid_out(e.out).strip(" \n")
+            if "\n" not in cell:
+                cell = " ".join(cell.split())
             if table is None:
                 parent.out += [cell, " "]
             else:

@@ -163,6 +163,12 @@ def test_only_hidden_elements_are_left_out(page, text):
     assert visible_text(page) == text
 
 
+def test_blocks_in_table_cells_keep_their_lines():
+    inner = "<table><tr><td>apple<td>1<tr><td>fig<td>22</table>"
+    page = f"<table><tr><td>a<td>b<tr><td><p>One<p>Two<ul><li>x<li>y</ul><td>{inner}<tr><td>long<td>c</table>"
+    assert visible_text(page) == "a     b\n\nOne\n\nTwo\n\n- x\n- y\n\napple  1\nfig    22\n\nlong  c"
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b", "x" * 2000), (2, None, "x" * 2000), (7, "u", "x" * 2000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 999)]
     records = {r["record_id"]: r for r in warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
