@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropscope.llm import (
-    embedding_dedup, fingerprints, html_text, language_id, line_quality, ngram_join, packing, passage_dedup, piece_encoder, warc,
+    embedding_dedup, fingerprints, html_text, language_id, line_quality, ngram_join, packing, passage_dedup, piece_encoder, resampling,
+    token_counts, warc,
 )
 
 
@@ -94,3 +95,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         F.col("type").alias("record_type"), warc.key_of("refers_to", kind).alias("refers_to"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance weight of every document for the benchmark's texts, and the quarter drawn by it."""
+    return resampling.importance_ranks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.token_counts(_table(spark, folder, "documents").select("doc_id", "text"), file).drop("text")
