@@ -9,7 +9,7 @@ _BITS = 2**23
 
 
 def possible_members(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``possible``: false only where ``key`` is surely not in the one column of ``keys``.
+    """``rows`` with ``__possible``: false only where ``key`` is surely not in the one column of ``keys``.
 
     Key hashes set bits in bitmaps of one megabyte together, whatever the number of keys, which
     every task gets. With very many keys more rows pass, and a join must settle those anyway.
@@ -23,4 +23,4 @@ def possible_members(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame
     at = F.bitmap_bit_position("__slot")
     byte = F.conv(F.hex(F.expr("substring(__bits, cast(bitmap_bit_position(__slot) div 8 + 1 as int), 1)")), 16, 10).cast("int")
     is_set = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) != 0, F.lit(False))
-    return joined.withColumn("possible", is_set).drop("__slot", "__bucket", "__bits")
+    return joined.withColumn("__possible", is_set).drop("__slot", "__bucket", "__bits")

@@ -171,7 +171,7 @@ def ngram_classes(
     shared = tables.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     candidates = tables.join(shared, "bucket").select("node").distinct()
     wanted = stored(texts.join(candidates, "node").select("node", "digest", "sketch", "copies"), "candidates")
-    likely = possible_members(docs.withColumnRenamed("node", "digest"), F.col("digest"), wanted.select("digest")).where("possible")
+    likely = possible_members(docs.withColumnRenamed("node", "digest"), F.col("digest"), wanted.select("digest")).where("__possible")
     sets = likely.join(wanted, "digest").groupBy("node").agg(*[F.first(c).alias(c) for c in ("text", "sketch", "copies")])
     items = sets.select("node", F.col("copies").alias("weight"), F.concat("sketch", grams("text")).alias("data"))
 
@@ -192,5 +192,5 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id",
     marked = possible_members(docs.withColumn("__text", text_key(F.col(text))), F.col("__text"), crowded)
     keepers = classes.where("keeper").select(F.col("node").alias("__node"), F.col("class_id").alias("__class"))
     same = (F.col("__text") == F.col("__node")) & F.col(key).eqNullSafe(F.col("__class"))
-    chosen = marked.where("possible").join(keepers, same, "left_semi").dropDuplicates(["__text", key])
-    return marked.where("not possible").unionByName(chosen).select(docs.columns)
+    chosen = marked.where("__possible").join(keepers, same, "left_semi").dropDuplicates(["__text", key])
+    return marked.where("not __possible").unionByName(chosen).select(docs.columns)
