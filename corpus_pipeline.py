@@ -36,8 +36,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document already holds out of the texts."""
-    cleaned = passage_dedup.remove_repeats(docs)
+    """Cut passages that an earlier document already holds out of the texts; drop documents that held nothing else."""
+    cleaned = passage_dedup.remove_repeats(docs, removed="__cuts").where("size(__cuts) = 0 or text rlike '[^\\\\s]'")
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
