@@ -30,19 +30,22 @@ UNDETERMINED = "und"
 _PIECE = 500_000
 _LEVELS = 13
 _FEW = 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LIKE_LETTER = re.compile(r"[^\W\d_]")
 _RESULT = "lang_pred string, score double, rejected boolean"
 _letters: list[np.ndarray] = []
 
 
 def _is_letter() -> np.ndarray:
     if not _letters:
-        table = np.fromiter((chr(c).isalpha() for c in range(0x10000)), bool, 0x10000)
-        table[0xFFFF] = False
-        _letters.append(table)
+        _letters.append(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
     return _letters[0]
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter of any script; signs such as ½ or ² are none."""
+    return any(m[0].isalpha() for m in _LIKE_LETTER.finditer(text))
+
+
 def trigram_counts(texts: list[str]) -> np.ndarray:
     """Counts of hashed letter trigrams, one row for each text. Case and punctuation don't count."""
     out = np.zeros((len(texts), DIMENSIONS), np.float32)
@@ -53,7 +56,7 @@ def trigram_counts(texts: list[str]) -> np.ndarray:
             pieces.append(padded[start : start + _PIECE + 2])
             owner.append(i)
     for a, b in in_chunks([len(p) for p in pieces], _PIECE, 128):
-        codes = np.minimum(code_points("".join(pieces[a:b])), 0xFFFF)
+        codes = code_points("".join(pieces[a:b]))
         codes = np.where(_is_letter()[codes], codes, 0).astype(np.uint32)
         ids = np.repeat(np.arange(b - a), [len(p) for p in pieces[a:b]])
         hashed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
@@ -88,7 +91,7 @@ class LanguageModel:
         n = len(texts)
         values = [t if isinstance(t, str) else "" for t in texts]
         lang, score, rejected = [UNDETERMINED] * n, np.zeros(n), np.ones(n, bool)
-        lettered = [i for i, t in enumerate(values) if self.languages and _LETTER.search(t)]
+        lettered = [i for i, t in enumerate(values) if self.languages and has_letter(t)]
         for a in range(0, len(lettered), 256):
             rows = lettered[a : a + 256]
             counts = trigram_counts([values[i] for i in rows])
@@ -144,7 +147,7 @@ def _least_similarities(sample: DataFrame, idf: np.ndarray, centroids: np.ndarra
         own = np.array(languages, object)
         for batch in batches:
             parts = [(lang, t[: len(t) >> k]) for lang, t in zip(batch["lang"], batch["text"]) for k in range(len(t).bit_length())]
-            parts = [p for p in parts if _LETTER.search(p[1])]
+            parts = [p for p in parts if has_letter(p[1])]
             for a in range(0, len(parts), 256):
                 lang = np.array([p[0] for p in parts[a : a + 256]], object)
                 counts = trigram_counts([p[1] for p in parts[a : a + 256]])
@@ -170,7 +173,7 @@ def training_sample(known: DataFrame, per_language: int) -> DataFrame:
     share = F.lit(1.0)
     for r in known.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).collect():
         share = F.when(F.col("lang") == r["lang"], min(1.0, 1.2 * per_language / r["n"])).otherwise(share)
-    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_003)) < share * 1_000_003)
+    chosen = known.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(10**15)) < share * 10**15)
     return stored(chosen.select("lang", "text").distinct(), "language-sample")
 
 

@@ -189,11 +189,12 @@ def _fit_curve(share: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def fit_line_quality(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-    sample_documents: int = 4000, rounds: int = 150,
+    sample_documents: int = 4000, rounds: int = 150, blocks_per_document: int = 8,
 ) -> LineQualityModel:
     """Fit on a sample of about ``sample_documents`` labelled documents.
 
-    A sampled document of more than 8 blocks of 128 lines teaches 8 evenly spaced blocks. Labels
+    A sampled document of more than ``blocks_per_document`` blocks of 128 lines teaches that many evenly
+    spaced ones, so that the sample's size stays bounded; scoring always reads every line. Labels
     other than 0 and 1 and documents labelled both ways are left out. With no usable label, every
     document scores one half.
     """
@@ -211,7 +212,7 @@ def fit_line_quality(
             starts, out = np.cumsum(lines) - lines, []
             for i, (start, count) in enumerate(zip(starts, lines)):
                 blocks = -(-count // _BLOCK)
-                for k in np.unique(np.linspace(0, blocks - 1, min(blocks, 8)).astype(int)):
+                for k in np.unique(np.linspace(0, blocks - 1, min(blocks, blocks_per_document)).astype(int)):
                     at = slice(start + k * _BLOCK, start + min((k + 1) * _BLOCK, count))
                     out.append((int(batch["good"].iloc[i]), own[at].astype(np.float32).tobytes(), length[at].astype(np.float32).tobytes()))
             yield pd.DataFrame(out, columns=["good", "own", "length"])

@@ -27,20 +27,23 @@ from cropscope.session import ship_library
 
 _CACHED = 600_000
 #: White space and the solid text after it, up to punctuation that follows a letter. Byte-level BPE
-#: splits texts at all of these places first, so it never merges across them.
+#: splits texts at all of these places first, so it never merges across them. Special strings such as
+#: <|endoftext|> start with a mark and hold no space, so they stay whole.
 _SPACE = r"[^\S\x1c-\x1f]*"
 _CHUNK = re.compile(_SPACE + r"[^\W\d_]++(?=[.,;:!?|&%$*#])|" + _SPACE + r"[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 class ChunkedTokenizer:
-    """Encodes texts chunk by chunk and remembers the ids of recent chunks."""
+    """Encodes texts chunk by chunk and remembers the ids of recent chunks.
+
+    Special strings inside a text get their special ids, as the library does by default.
+    """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
 
     def encode_all(self, texts: list[str]) -> list[bytes]:

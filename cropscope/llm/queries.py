@@ -86,10 +86,14 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """What WARC archives of all pages hold for each page, read back from the files."""
+    """What WARC archives of all pages hold for each page, read back from the files.
+
+    Damage in an archive that was just written stops the job, since a page would be missing.
+    """
     pages = _table(spark, folder, "pages")
     kind = pages.schema["page_id"].dataType.simpleString()
-    records = warc.archived(pages).where("gap is null")
+    damage = F.raise_error(F.concat_ws(" ", F.lit("damaged archive:"), "path", "offset", "gap")).cast("boolean")
+    records = warc.archived(pages).where(F.when(F.col("gap").isNull(), True).otherwise(damage))
     return records.select(
         warc.key_of("record_id", kind).alias("page_id"), F.col("full_length").alias("payload_bytes"),
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),

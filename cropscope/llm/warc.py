@@ -27,6 +27,7 @@ from cropscope.session import ship_library, work_path
 #: A complete, empty gzip member: harmless between others, and it ends in a zero byte.
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.I)
 _ID = "urn:record:"
 _RECORDS = "path string, offset long, size long, gap string, type string, record_id string, refers_to string, uri string, payload_digest string, full_length long, payload binary"
 
@@ -82,7 +83,7 @@ def write_archives(
 
 def _parse(data: bytes) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, block and size of the record at the start of ``data``; None if it isn't sound."""
-    end = data.find(b"\r\n\r\n", 0, 1 << 20)
+    end = data.find(b"\r\n\r\n")
     if not re.match(rb"WARC/1\.[01]\r\n", data) or end < 0:
         return None
     lines = data[:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -129,8 +130,9 @@ def _record_at(data: bytes, at: int) -> tuple[dict | None, int] | None:
         if parsed is None or parsed[2] != len(content):
             return None
     else:
-        line = re.compile(rb"content-length: *(\d+)", re.I).search(data, at, at + 65536)
-        parsed = _parse(data[at : at + 65536 + (int(line[1]) if line else 0)])
+        head = max(data.find(b"\r\n\r\n", at), at)
+        line = _LENGTH.search(data, at, head)
+        parsed = _parse(data[at : head + 8 + int(line[1])]) if line else None
         if parsed is None:
             return None
         end = at + parsed[2]

@@ -55,6 +55,14 @@ def test_classifiers_on_odd_rows(spark):
     assert {r["score"] for r in line_quality.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
+def test_letters_of_all_scripts_and_no_other_signs(spark):
+    # Gothic and Deseret letters lie beyond the basic plane.
+    rows = [("𐌰𐌱𐌲𐌳 𐌴𐌵𐌶 " * 5, "got"), ("𐐀𐐁𐐂 𐐃𐐄𐐅 " * 5, "x-deseret"), ("½ ² ① 12", None), ("², a", "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = {r["text"]: r["lang_pred"] for r in language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()}
+    assert [found[t] for t, _ in rows] == ["got", "x-deseret", "und", "en"]
+
+
 def test_line_marginals_match_enumeration():
     rng = np.random.default_rng(3)
     e, t = rng.normal(size=(1, 5)), rng.normal(size=(2, 2))
@@ -72,11 +80,10 @@ def test_packed_pieces_hold_all_tokens_without_gaps(spark, tokenizers):
 
     file = os.path.join(tokenizers, "byte_bpe_50k.json")
     rng = random.Random(2)
-    texts = ["".join(rng.choice(" aab'stl  \n\t.,é漢😀\x1c!!--001") for _ in range(rng.randint(0, 300))) for _ in range(200)] + [None, "", "<|endoftext|>", "word " * 900]
+    texts = ["".join(rng.choice(" aab'stl  \n\t.,é漢😀\x1c!!--001") for _ in range(rng.randint(0, 300))) for _ in range(200)] + [None, "", "<|endoftext|>", "a <|endoftext|> b", "x.<|endoftext|><|endoftext|>  <|endoftext|>y|", "word " * 900]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack(packing.token_pieces(docs, file, capacity=64), capacity=64).collect()
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     whole, bins = {}, {}
     for r in sorted(rows, key=lambda r: r["piece"]):
         assert r["start"] == len(whole.get(r["doc_id"], b"")) // 4 and len(r["ids"]) == 4 * r["length"]
@@ -193,3 +200,10 @@ def test_reader_recovers_records_behind_damage():
     assert [(r["offset"], r["size"]) for r in rows if r.get("gap")][0] == (len(members[0]), 60)
     assert sum(r["size"] for r in rows) == len(data)
     assert list(warc.salvage(b"")) == []
+
+
+def test_records_with_very_long_headers_are_sound():
+    body = b"HTTP/1.1 200 OK\r\n\r\ntext"
+    record = b"WARC/1.1\r\nWARC-Record-ID: <a>\r\nX-Long: " + b"x" * 2_000_000 + b"\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+    for data in (record + record, (warc._member(record.decode()) + b"\0") * 2):
+        assert [(r.get("gap"), r.get("payload")) for r in warc.salvage(data)] == [(None, b"text")] * 2
