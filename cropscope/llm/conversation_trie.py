@@ -22,8 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 _BATCH_ROWS = 50_000
 
@@ -167,7 +166,7 @@ def prefix_trie(
 
     Components of up to ``most_in_task`` conversations are finished in one task.
     """
-    ship_library(turns.sparkSession)
+    prepare(turns.sparkSession)
     said = [F.coalesce(F.col(c), F.lit("")) for c in (role, text)]
     turns = turns.where(F.col(key).isNotNull()).select(
         F.col(key).alias("conv"), F.lit(1).alias("said"), F.col(order).alias("turn"), F.xxhash64(*said).alias("one"),

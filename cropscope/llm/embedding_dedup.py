@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.bucket_links import bucket_links, link_classes
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 
 def hash_plan(n: int, threshold: float, miss: float) -> tuple[int, int]:
@@ -49,7 +48,7 @@ def embedding_classes(
     are null, empty, zero, or hold null or non-finite components link with nothing, and form a
     component of their own. Equal vectors with equal labels are one item with several copies.
     """
-    ship_library(vectors.sparkSession)
+    prepare(vectors.sparkSession)
     planes, tables = hash_plan(vectors.count(), threshold, miss)
 
     @F.pandas_udf("binary")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import code_points, in_chunks, mix, words_of
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare
 
 CELLS = 32
 _HASHES = 3
@@ -150,7 +150,7 @@ def edited_fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text"
     The next text is that of the next larger key, and the first text's after the last. Null texts
     are empty; null keys come last. See ``Sketches.packed`` for the fingerprints' form.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def compare(texts: list[str], following: list[str]) -> dict[str, list | np.ndarray]:
         n = len(texts)

@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare
+
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)"
@@ -249,7 +250,7 @@ def visible_text(html: str | None) -> str:
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
     """``pages`` with the visible text of column ``html`` in column ``out``, replacing one of that name."""
-    ship_library(pages.sparkSession)
+    prepare(pages.sparkSession)
 
     @F.pandas_udf("string")
     def render(column: pd.Series) -> pd.Series:

@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import code_points, in_chunks
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
@@ -184,7 +183,7 @@ def fit_languages(
 
     Without any usable row the model has no languages, and classifies every text as ``und``.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text rlike '\\\\p{L}'")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     frequency, n = _document_frequencies(known, "text")
@@ -229,6 +228,6 @@ def language_of(model: LanguageModel, text: Column) -> Column:
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``; columns of these names are replaced."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     return docs.select(*kept, language_of(model, F.col(text)).alias("__language")).select(*kept, "__language.*")

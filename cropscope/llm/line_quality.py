@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import code_points, hash_words, in_chunks
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare
 
 _OTHER, _LOWER, _UPPER, _DIGIT, _SPACE, _STOP, _SYMBOL = range(7)
 _OWN = 10
@@ -198,7 +198,7 @@ def fit_line_quality(
     other than 0 and 1 and documents labelled both ways are left out. With no usable label, every
     document scores one half.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     usable = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
         .agg(F.min(label).alias("good"), F.max(label).alias("other")).where("good = other").drop("other")
@@ -250,7 +250,7 @@ def score_quality(docs: DataFrame, model: LineQualityModel, text: str = "text",
 
     A null or empty text counts as a single empty line.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

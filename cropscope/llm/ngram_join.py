@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from cropscope.llm.bucket_links import bucket_links, link_classes
 from cropscope.llm.characters import in_chunks, mix, words_of
 from cropscope.llm.key_filter import possible_members
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 BANDS, ROWS = 20, 4
 HASHES = BANDS * ROWS
@@ -141,7 +140,7 @@ def ngram_classes(
     included, that a document with this text is directly linked to. Texts without words link to
     their exact copies only; null and empty texts are copies of each other.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("node", text_key(F.col("text")))
 
     @F.pandas_udf("binary")

@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import in_chunks
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 _CACHED = 600_000
 #: White space and the solid text after it, up to punctuation that follows a letter. Byte-level BPE
@@ -69,7 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     ``ids`` (little-endian unsigned 32-bit integers). Only longer documents are cut; their first
     piece takes what is left over. A null text counts as empty, and yields just the end id.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
@@ -144,7 +143,7 @@ def pack(items: DataFrame, length: str = "length", capacity: int = 2048) -> Data
     Lengths must lie between 1 and ``capacity``. Within a sequence, items follow each other without
     a gap from offset 0. Every row is an item of its own, also one that repeats another.
     """
-    ship_library(items.sparkSession)
+    prepare(items.sparkSession)
     items = items.drop("sequence_id", "offset")
     names = items.columns
     rows = stored(items.withColumn("__row", F.monotonically_increasing_id()), "pieces").withColumn("__part", F.shiftright("__row", 33))

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from cropscope.llm.characters import in_chunks, mix, words_of
 from cropscope.llm.key_filter import possible_members
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 _MOST_BITS = 28
 _CHUNK_CHARS = 1_000_000
@@ -198,7 +197,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     do windows that overlap it. Documents with a null key rank last. ``version`` is a hash of the text, which
     tells apart different texts that share a key; rows with the same key and text count as one document.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     source = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     lines = _repeated_lines(source, min_words)
     source = _with_cuts(source, lines)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cropscope.llm.characters import in_chunks
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare
 
 _MARK = "▁"
 #: Punctuation that most models never join to a letter before it.
@@ -208,7 +208,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataF
     A null text has null in both columns, and an empty one has no pieces. Columns of these names
     are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(model_file, "rb") as f:
         model = f.read()
 

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from cropscope.llm.characters import in_chunks
 from cropscope.llm.prefix_crc import ngram_crcs
-from cropscope.llm.storage import stored
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare, stored
 
 
 def ngram_buckets(docs: DataFrame, key: str, text: str, most_words: int, buckets: int) -> DataFrame:
     """``key``, ``n_words``, ``n_features`` and the bucket of every n-gram (``buckets``, 32-bit integers)."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

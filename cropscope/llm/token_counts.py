@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cropscope.session import ship_library
+from cropscope.llm.storage import prepare
+
 
 BATCH_BYTES = 1_000_000
 PART_CHARS = 100_000
@@ -98,7 +99,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text: str = "text", limit
     No begin, end or other special token is added. Special strings inside a text are handled as the
     library does by default. A null or empty text has no tokens.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     with open(tokenizer_file, "rb") as f:
         model = f.read()
 

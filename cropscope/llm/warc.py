@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cropscope.session import ship_library, work_path
+from cropscope.llm.storage import prepare
+from cropscope.session import work_path
 
 #: A complete, empty gzip member: harmless between others, and it ends in a zero byte.
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -47,7 +48,7 @@ def write_archives(
     Payloads of at least ``least_bytes`` are stored once, by the row with the largest key; shorter
     ones always are. A null page is an empty payload. Record ids are made from the keys.
     """
-    ship_library(pages.sparkSession)
+    prepare(pages.sparkSession)
     payload = F.coalesce(F.col(html), F.lit(""))
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha1(F.col("payload").cast("binary")), "bytes": F.octet_length("payload")})
@@ -168,7 +169,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and ``size``. A revisit has no ``payload``, but keeps ``full_length`` and ``payload_digest``. One task
     holds one file at a time, so archives should be well below its memory.
     """
-    ship_library(spark)
+    prepare(spark)
     columns = [c.split()[0] for c in _RECORDS.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
