@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+
+#: The C library's call that returns freed memory to the system; not every library has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def code_points(text: str) -> np.ndarray:
@@ -12,8 +17,18 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Python workers live on for later stages, and would keep it from them."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def in_chunks(lengths: Sequence[int], most_chars: int, most_rows: int) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive texts that together stay near ``most_chars`` (a longer text is alone)."""
+    """Ranges of consecutive texts that together stay near ``most_chars`` (a longer text is alone).
+
+    After the last one, the memory that their arrays took is released.
+    """
     start = total = 0
     for i, n in enumerate(lengths):
         if i > start and (total + n > most_chars or i - start >= most_rows):
@@ -22,6 +37,7 @@ def in_chunks(lengths: Sequence[int], most_chars: int, most_rows: int) -> Iterat
         total += n
     if start < len(lengths):
         yield start, len(lengths)
+    release_memory()
 
 
 _tables: dict[str, np.ndarray] = {}

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cropscope.llm.characters import in_chunks
+from cropscope.llm.characters import in_chunks, release_memory
 from cropscope.llm.storage import prepare, stored
 
 _CACHED = 600_000
@@ -76,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         tokenizer, end = ChunkedTokenizer(definition), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             keys, texts = batch["key"].to_numpy(), [t or "" for t in batch["text"]]
-            for a, b in in_chunks([len(t) for t in texts], 4_000_000, 2000):
+            for a, b in in_chunks([len(t) for t in texts], 2_000_000, 2000):
                 out = []
                 for k, ids in zip(keys[a:b], tokenizer.encode_all(texts[a:b])):
                     ids += end
@@ -84,6 +84,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     out += [(k, i, x, y - x, ids[4 * x : 4 * y]) for i, (x, y) in enumerate(zip(cuts, cuts[1:]))]
                 yield pd.DataFrame(out, columns=["key", "piece", "start", "length", "ids"])
+        del tokenizer
+        release_memory()
 
     kind = docs.schema[key].dataType.simpleString()
     pieces = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
