@@ -258,6 +258,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", min
             out.append(("".join(parts), [{"start": a, "end": b} for a, b in joined]))
         return pd.DataFrame(out, columns=["text", "removed"])
 
+    cut = cut.asNondeterministic()  # else a filter on the result would cut every text twice
     rest = [c for c in docs.columns if c not in (text, removed)]
     spans = spans.withColumnRenamed("version", "__version")
     same = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(text) == F.col("__version"))
