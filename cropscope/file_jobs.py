@@ -21,7 +21,8 @@ RADAR_COLUMNS = _PLACE | {"VH": "double", "VV": "double"}
 
 
 def _rows(spark: SparkSession, path: str, schema: dict[str, str]) -> DataFrame:
-    return tables.bind_by_name(tables.read_csv_by_name(spark, path, schema), schema)
+    """Rows of CSV files. A field may hold line breaks, so Spark reads a file as a whole: exports should come in several."""
+    return tables.bind_by_name(tables.read_csv_by_name(spark, path, schema, multiline=True), schema)
 
 
 def label_points(spark: SparkSession, folder: str) -> DataFrame:

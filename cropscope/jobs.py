@@ -463,10 +463,11 @@ def cropland_share_by_region(spark: SparkSession, base: str, params: model.Boost
 # Rule metrics ------------------------------------------------------------------------------------
 
 def _rule_scores(spark: SparkSession, base: str) -> DataFrame:
-    feats = cut_lineage(site_features(_optical(spark, base), _radar(spark, base), with_position=True))
-    labels = nearest_point(feats.select("ID", "lat", "lon"), _points(spark, base))
+    """NDVI amplitude and label of every site with both, from one aggregation of the optical rows."""
+    sites = cut_lineage(agg.ndvi_range(_optical(spark, base)))
+    labels = nearest_point(sites.select("ID", "lat", "lon"), _points(spark, base))
     return (
-        feats.join(labels, "ID")
+        sites.join(labels, "ID")
         .where(F.col("NDVI_amplitude").isNotNull() & F.col("Cropland").isNotNull())
         .select(
             "ID", "region_id", F.col("NDVI_amplitude").alias("score"), F.col("Cropland").alias("label"),
@@ -579,11 +580,12 @@ def train_and_evaluate(
         final = pool.submit(final_model, spark, base, params, train)
         oof = model.out_of_fold(spark, folded, params, k).withColumnRenamed("probability", "score")
         per_fold = metrics.classification_metrics(oof, ["fold"]).select("fold", "accuracy", "f1", "recall", "precision", "roc_auc")
-        per_fold.write.mode("overwrite").parquet(work_path(spark, "reports", "cv_fold_metrics"))
+        report = _output(spark, base, "reports", f"{model.settings_key(params)}-{k}")
+        per_fold.write.mode("overwrite").parquet(f"{report}/cv_fold_metrics")
         _, path = final.result()
     ranking = explain.shap_importance(explain.shap_values(spark, train, path))
-    ranking.write.mode("overwrite").parquet(work_path(spark, "reports", "shap_importance"))
-    per_fold = spark.read.parquet(work_path(spark, "reports", "cv_fold_metrics"))
+    ranking.write.mode("overwrite").parquet(f"{report}/shap_importance")
+    per_fold = spark.read.parquet(f"{report}/cv_fold_metrics")
     return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
 
 

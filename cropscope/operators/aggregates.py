@@ -1,7 +1,7 @@
 """Per-site aggregates of the observation tables.
 
 All of these run as one ``groupBy(key).agg(...)`` per sensor. Every aggregate used here
-(mean, sample deviation, min, max, counts, ``regr_slope``, ``min_by`` and exact ``percentile``)
+(mean, sample deviation, min, max, counts, ``regr_slope`` and ``min_by``)
 supports partial aggregation, so a hot site holding a large share of all rows is combined
 map-side in every task before the shuffle instead of being funnelled raw into one reducer.
 """
@@ -48,10 +48,6 @@ def four_stats(cols: Iterable[str], stats: Iterable[str] = STATISTICS) -> list[C
     return [stat(c, s) for c in cols for s in stats]
 
 
-def _site_percentile_array(col: str) -> Column:
-    return F.percentile(F.col(col), list(PERCENTILES.values())).alias(f"__pct_{col}")
-
-
 def _explode_percentiles(col: str) -> list[Column]:
     return [F.col(f"__pct_{col}")[i].alias(f"{col}_{n}") for i, n in enumerate(PERCENTILES)]
 
@@ -129,18 +125,6 @@ def radar_stats(radar: DataFrame, key: str = "ID") -> DataFrame:
     return r.groupBy(key).agg(*four_stats(["VH", "VV", "VH_VV_ratio"]))
 
 
-def site_percentiles(optical: DataFrame, cols=("NDVI", "B12", "B11", "B3"), key: str = "ID") -> DataFrame:
-    """Exact percentiles with Spark's ``percentile``, one buffer per site.
-
-    Right when no site is too large for one aggregation buffer; the job version in
-    :func:`cropscope.plans.features.site_percentiles` also handles hot sites.
-    """
-    o = add_optical_indices(optical.where(F.col(key).isNotNull()))
-    aggs = [_site_percentile_array(c) for c in cols]
-    out = o.groupBy(key).agg(*aggs)
-    return out.select(key, *[c for col in cols for c in _explode_percentiles(col)])
-
-
 def site_centroids(optical: DataFrame, key: str = "ID") -> DataFrame:
     """Mean latitude and longitude of each site's optical rows."""
     return (
@@ -150,6 +134,12 @@ def site_centroids(optical: DataFrame, key: str = "ID") -> DataFrame:
     )
 
 
+def ndvi_range(optical: DataFrame, key: str = "ID") -> DataFrame:
+    """NDVI amplitude and mean position of each site."""
+    o = add_optical_indices(optical.where(F.col(key).isNotNull()))
+    return o.groupBy(key).agg(ndvi_amplitude(), F.avg("translated_lat").alias("lat"), F.avg("translated_lon").alias("lon"))
+
+
 def ndvi_season_summary(optical: DataFrame, key: str = "ID") -> DataFrame:
     o = with_obs_date(add_optical_indices(optical.where(F.col(key).isNotNull())))
     return o.groupBy(key).agg(ndvi_amplitude(), max_doy(), ndvi_slope(), green_count())

@@ -1,11 +1,9 @@
 """Path-dependent TreeSHAP for the boosted-tree model, as a distributed job.
 
-The fitted ensemble is read back from its saved form (one row per tree node: split feature,
-threshold, children, prediction and weighted cover) and flattened to one record per leaf: the
-leaf value times the tree weight, and for each distinct feature on its path the interval the
-feature must fall in and the product of the cover fractions of its splits. That table is at most
-trees x 2^depth rows, so it is broadcast, and each executor attributes its own rows batch by
-batch in ``mapInPandas``.
+The saved ensemble is flattened to one record per leaf: its value, and for each distinct feature on its
+path the interval the feature must fall in, whether a missing value passes, and the product of the cover
+fractions of its splits. That table is at most trees x 2^depth rows, so it is broadcast, and each executor
+attributes its own rows batch by batch in ``mapInPandas``.
 
 For a leaf of value v with path features j, cover products z_j and indicators o_j (1 when the
 row satisfies all of j's splits), the leaf adds to feature i
@@ -14,14 +12,12 @@ row satisfies all of j's splits), the leaf adds to feature i
 
 which is the Shapley value of the leaf's product-form value function (Lundberg, Erion and Lee,
 2018). The integrand is a polynomial of degree below the depth, so Gauss-Legendre quadrature
-with ceil(depth / 2) nodes is exact. Values are in log-odds: MLlib's probability is
-sigmoid(2 * margin), so every leaf value is doubled.
+with ceil(depth / 2) nodes is exact. Values are in log-odds.
 """
 
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,73 +25,57 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cropscope.plans.boosting import BoostedTrees
 from cropscope.plans.features import FEATURES
 from cropscope.session import ship_library
 
 
-def _gbt_stage_path(spark: SparkSession, model_path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    stages = jvm.org.apache.hadoop.fs.Path(model_path, "stages")
-    fs = stages.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for st in fs.listStatus(stages):
-        if "GBTClassi" in st.getPath().getName():
-            return st.getPath().toString()
-    raise ValueError(f"no boosted-tree stage under {model_path}")
-
-
 def leaf_table(spark: SparkSession, model_path: str, n_features: int) -> dict[str, np.ndarray]:
-    """Flatten a saved GBT classification model into padded per-leaf arrays.
+    """Flatten a saved model into padded per-leaf arrays.
 
     Returns ``value`` (L), ``feat`` (L, D), ``lo`` and ``hi`` (L, D) interval bounds
-    (x in (lo, hi]), ``z`` (L, D) cover products and ``base`` (the expected margin in log-odds).
-    Padding slots use feature index ``n_features`` with z = 1 and an unbounded interval.
+    (x in (lo, hi]), ``gap`` (L, D) for whether a missing value passes, ``z`` (L, D) cover products and
+    ``base`` (the expected margin in log-odds). Padding slots use feature index ``n_features`` with
+    z = 1 and an unbounded interval.
     """
-    stage = _gbt_stage_path(spark, model_path)
-    weights = {r[0]: r[2] for r in spark.read.parquet(os.path.join(stage, "treesMetadata")).collect()}
-    nodes = spark.read.parquet(os.path.join(stage, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", F.get(F.col("nodeData.impurityStats"), 0).alias("cover"),
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
-    ).toPandas()
+    trees = BoostedTrees.load(spark, model_path, [str(i) for i in range(n_features)])
     leaves = []
-    for tree_id, t in nodes.groupby("treeID"):
-        by_id = {int(r.id): r for r in t.itertuples(index=False)}
-        w = float(weights[tree_id])
+    for t in range(len(trees.feature)):
         stack = [(0, [])]
         while stack:
-            nid, path = stack.pop()
-            r = by_id[nid]
-            if r.leftChild < 0:
-                leaves.append((2.0 * w * float(r.prediction), path))
+            node, path = stack.pop()
+            feature = int(trees.feature[t, node])
+            if feature < 0:
+                leaves.append((float(trees.value[t, node]), path))
                 continue
-            for child, left in ((int(r.leftChild), True), (int(r.rightChild), False)):
-                frac = float(by_id[child].cover) / float(r.cover) if r.cover else 0.0
-                stack.append((child, [*path, (int(r.featureIndex), float(r.threshold), left, frac)]))
+            for left in (True, False):
+                child = 2 * node + 2 - left
+                step = (feature, float(trees.threshold[t, node]), left, bool(trees.missing_left[t, node]) == left)
+                stack.append((child, [*path, (*step, float(trees.cover[t, child] / trees.cover[t, node]))]))
     depth = max([len({p[0] for p in path}) for _, path in leaves] + [1])
     n = len(leaves)
-    value = np.zeros(n)
-    feat = np.full((n, depth), n_features, dtype=np.int64)
-    lo = np.full((n, depth), -np.inf)
-    hi = np.full((n, depth), np.inf)
-    z = np.ones((n, depth))
+    value, feat = np.zeros(n), np.full((n, depth), n_features, dtype=np.int64)
+    lo, hi, z = np.full((n, depth), -np.inf), np.full((n, depth), np.inf), np.ones((n, depth))
+    gap = np.ones((n, depth), bool)
     for li, (v, path) in enumerate(leaves):
         value[li] = v
         slots: dict[int, int] = {}
-        for f, thr, left, frac in path:
+        for f, thr, left, passes, frac in path:
             s = slots.setdefault(f, len(slots))
             feat[li, s] = f
             z[li, s] *= frac
+            gap[li, s] &= passes
             if left:
                 hi[li, s] = min(hi[li, s], thr)
             else:
                 lo[li, s] = max(lo[li, s], thr)
     base = float(np.sum(value * np.prod(z, axis=1)))
-    return {"value": value, "feat": feat, "lo": lo, "hi": hi, "z": z, "base": np.array(base)}
+    return {"value": value, "feat": feat, "lo": lo, "hi": hi, "gap": gap, "z": z, "base": np.array(base)}
 
 
 def shap_matrix(x: np.ndarray, leaves: dict[str, np.ndarray], n_features: int, chunk: int = 32) -> np.ndarray:
     """SHAP values (rows x n_features) of feature matrix ``x`` (NaN for missing)."""
-    value, feat, lo, hi, z = (leaves[k] for k in ("value", "feat", "lo", "hi", "z"))
+    value, feat, lo, hi, gap, z = (leaves[k] for k in ("value", "feat", "lo", "hi", "gap", "z"))
     n_leaves, depth = feat.shape
     t, w = np.polynomial.legendre.leggauss(max(1, math.ceil(depth / 2)))
     t, w = (t + 1.0) / 2.0, w / 2.0
@@ -109,8 +89,7 @@ def shap_matrix(x: np.ndarray, leaves: dict[str, np.ndarray], n_features: int, c
         nan = np.isnan(xs)
         with np.errstate(invalid="ignore"):
             inside = (xs > lo) & (xs <= hi)
-        # A missing value goes right at every split, so it satisfies only intervals with no upper bound.
-        o = np.where(nan, np.isinf(hi), inside).astype(float)
+        o = np.where(nan, gap, inside).astype(float)
         o[:, feat == n_features] = 1.0
         diff = o - z
         acc = np.zeros_like(o)

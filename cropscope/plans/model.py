@@ -1,7 +1,7 @@
 """Class-weighted boosted-tree cropland classifier: folds, fitting, scoring and model storage.
 
-The model is an MLlib ``GBTClassifier`` behind a ``VectorAssembler`` that keeps missing values
-(as NaN), so scoring rows with gaps are scored as they are. Positives are weighted by
+The model is the boosted trees of :mod:`cropscope.plans.boosting`, which send rows with gaps a learned
+way, so scoring rows are scored as they are. Positives are weighted by
 negatives/positives, computed once on the whole training table. Fitted models are saved in the
 workspace under a fingerprint of their training rows and settings, so the training job, the
 scoring job and later runs share one fit instead of repeating it.
@@ -15,24 +15,20 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cropscope.plans.boosting import BoostedTrees, fit_trees
 from cropscope.plans.features import FEATURES
-from cropscope.session import work_path
+from cropscope.session import ship_library, work_path
 from cropscope.sources.feature_store import exists
 
 # Hash buckets used to rank rows inside a class without one global sort.
 FOLD_BUCKETS = 4096
 
-# Training rows per partition for boosting. Each boosting round runs a few small jobs over the
-# cached rows, so tiny partitions only add scheduling; at cluster scale this still spreads the
-# (one row per site) training table over many tasks.
-ROWS_PER_PARTITION = 200_000
+# Training rows per task of a fit. A task keeps about 600 bytes for each, and tasks exchange sums at
+# every level of a tree, so more tasks pay off for large tables only.
+ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -95,14 +91,9 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = 42, key: str = "I
     )
 
 
-def build_pipeline(params: BoostingParams, features=FEATURES) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="__label", weightCol="weight",
-        maxIter=params.n_trees, maxDepth=params.max_depth, stepSize=params.learning_rate,
-        maxBins=params.max_bins, seed=params.seed,
-    )
-    return Pipeline(stages=[assembler, gbt])
+def settings_key(params: BoostingParams) -> str:
+    """A short name for these settings, to keep results under different ones apart."""
+    return hashlib.sha256(repr(sorted(asdict(params).items())).encode()).hexdigest()[:10]
 
 
 def fingerprint(df: DataFrame, params: BoostingParams, extra: str = "") -> tuple[str, int]:
@@ -113,46 +104,39 @@ def fingerprint(df: DataFrame, params: BoostingParams, extra: str = "") -> tuple
     return hashlib.sha256(text.encode()).hexdigest()[:20], int(row[0])
 
 
-def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows: int | None = None, features=FEATURES) -> PipelineModel:
-    """Fit on complete, weighted rows (``weight`` column present)."""
-    rows = train.withColumn("__label", F.col(label).cast("double"))
-    if n_rows is not None:
-        parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-        if parts < rows.rdd.getNumPartitions():
-            rows = rows.coalesce(parts)
-    rows = rows.persist()
+def fit(train: DataFrame, params: BoostingParams, label: str = "label", n_rows: int | None = None, features=FEATURES) -> BoostedTrees:
+    """Fit on weighted rows (``weight`` column present)."""
+    train = train.persist()
     try:
-        return build_pipeline(params, features).fit(rows)
+        tasks = math.ceil((train.count() if n_rows is None else n_rows) / ROWS_PER_TASK)
+        return fit_trees(train, features, label, "weight", params.n_trees, params.max_depth, params.learning_rate, params.max_bins, max(1, tasks))
     finally:
-        rows.unpersist()
+        train.unpersist()
 
 
 # Models already loaded in this process, by saved path (the path names their exact content).
-_LOADED: dict[str, PipelineModel] = {}
+_LOADED: dict[str, BoostedTrees] = {}
 
 
 def fit_or_load(spark, train: DataFrame, params: BoostingParams, name: str, label: str = "label",
-                features=FEATURES) -> tuple[PipelineModel, str]:
-    """Load the model saved for exactly these rows and settings, or fit and save it."""
+                features=FEATURES) -> tuple[BoostedTrees, str]:
+    """Load the model saved for exactly these rows and settings, or fit and save it.
+
+    A save that was stopped half-way doesn't count; the model is then fitted again.
+    """
     key, n_rows = fingerprint(train, params, name)
     path = work_path(spark, "models", f"{name}-{key}")
-    if path in _LOADED:
-        return _LOADED[path], path
-    if exists(spark, os.path.join(path, "metadata")):
-        loaded = PipelineModel.load(path)
-    else:
-        model = fit(train, params, label, n_rows, features)
-        model.write().overwrite().save(path)
-        loaded = PipelineModel.load(path)
-    _LOADED[path] = loaded
-    return loaded, path
-
-
-def score(model: PipelineModel, df: DataFrame, keep=("ID",)) -> DataFrame:
+    if path not in _LOADED:
+        if not exists(spark, os.path.join(path, "_SUCCESS")):
+            fit(train, params, label, n_rows, features).save(spark, path)
+        _LOADED[path] = BoostedTrees.load(spark, path, features)
+    return _LOADED[path], path
+
+
+def score(model: BoostedTrees, df: DataFrame, keep=("ID",)) -> DataFrame:
     """``keep`` columns plus class-1 ``probability`` and ``prediction`` (probability > 0.5)."""
-    out = model.transform(df)
-    p = vector_to_array(F.col("probability"))[1]
-    return out.select(*keep, p.alias("probability")).withColumn(
+    ship_library(df.sparkSession)
+    return df.select(*keep, model.probability().alias("probability")).withColumn(
         "prediction", (F.col("probability") > F.lit(0.5)).cast("int")
     )
 

@@ -49,3 +49,25 @@ def test_repeated_rows_are_found_by_hash_and_value(spark):
     rows = [("a", "d", "s", None), ("a", "d", "s", None), ("b", "d", None, float("nan")), ("b", "d", None, float("nan")), ("c", "d", "s", 1.0)]
     df = spark.createDataFrame(rows, "ID string, date string, scene string, v double").withColumn("ingested_at", F.lit("2021-01-01").cast("timestamp"))
     assert {(r["ID"], r["copies"]) for r in quality.repeated_rows(df).collect()} == {("a", 2), ("b", 2)}
+
+
+def test_training_reports_of_two_folders_can_both_be_read(spark, small, tmp_path):
+    from cropscope.plans.model import BoostingParams
+
+    shutil.copytree(small, tmp_path / "copy")
+    params = BoostingParams(n_trees=3, max_depth=2)
+    first = jobs.train_and_evaluate(spark, small, params, k=2)
+    rows = sorted(first.collect())
+    assert sorted(jobs.train_and_evaluate(spark, str(tmp_path / "copy"), params, k=2).collect()) == rows
+    assert sorted(first.collect()) == rows
+
+
+def test_line_breaks_inside_csv_fields_keep_rows_whole(spark, tmp_path):
+    from cropscope import file_jobs
+
+    # A made-up export whose notes hold line breaks, quotes and commas.
+    header = "note,ID,date,translated_lat,translated_lon,VH,VV,last\n"
+    lines = [f'"two\nlines, ""{i}""",ID_{i},2021-01-0{i},1.5,2.5,-{i}.0,-3.0,"x\n"\n' for i in range(1, 4)]
+    (tmp_path / "radar.csv").write_text(header + "".join(lines))
+    rows = file_jobs._rows(spark, str(tmp_path / "radar.csv"), file_jobs.RADAR_COLUMNS).collect()
+    assert [(r["ID"], r["date"], r["VH"]) for r in rows] == [(f"ID_{i}", f"2021-01-0{i}", -float(i)) for i in range(1, 4)]

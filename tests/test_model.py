@@ -5,10 +5,10 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cropscope.plans import explain, metrics, model
+from cropscope.plans.boosting import BoostedTrees, fit_trees
 from cropscope.plans.features import FEATURES
 
 SMALL = model.BoostingParams(n_trees=12, max_depth=3)
@@ -40,7 +40,7 @@ def test_held_out_auc_learns_signal(spark, planted):
 
 def test_saved_model_scores_the_same(spark, planted, fitted):
     m, path = fitted
-    again = PipelineModel.load(path)
+    again = BoostedTrees.load(spark, path, FEATURES)
     a = {r["ID"]: r["probability"] for r in model.score(m, planted).collect()}
     b = {r["ID"]: r["probability"] for r in model.score(again, planted).collect()}
     assert a == b
@@ -107,3 +107,31 @@ def test_shap_importance_ranks(spark):
                                "ID string, feature string, shap double")
     got = [(r["feature"], r["rank"]) for r in explain.shap_importance(df).orderBy("rank").collect()]
     assert got == [("f2", 1), ("f1", 2)]
+
+
+def test_tasks_grow_the_same_trees_together(spark, planted):
+    # Gaps follow the label, so the way they are sent matters.
+    rows = planted.withColumn(FEATURES[5], F.when(F.col("label") == 0, F.col(FEATURES[5]))).withColumn("weight", F.lit(1.0)).persist()
+    one, three = (fit_trees(rows, FEATURES, "label", "weight", 6, 3, 0.3, tasks=n) for n in (1, 3))
+    x = np.array([[np.nan if v is None else v for v in r] for r in rows.select(*FEATURES).collect()], float)
+    assert (one.feature == three.feature).all() and np.allclose(one.margin(x), three.margin(x))
+    y = np.array([r["label"] for r in rows.select("label").collect()])
+    assert (one.margin(x)[y == 1].min() > one.margin(x)[y == 0].max()) and one.feature[0, 0] == 5
+
+
+def test_first_tree_has_the_best_split_and_newton_leaves(spark):
+    rows = [(float(v), float(v > 6), 2.0 if v > 6 else 1.0) for v in range(10)]
+    trees = fit_trees(spark.createDataFrame(rows, "a double, y double, w double"), ["a"], "y", "w", 1, 1, 0.1)
+    left, right = 7 * 0.5, -3 * 2 * 0.5
+    assert trees.threshold[0, 0] == 6
+    assert trees.value[0, 1:] == pytest.approx([-0.1 * left / (7 * 0.25 + 1), -0.1 * right / (6 * 0.25 + 1)])
+    assert trees.margin(np.array([[0.0], [6.0], [6.5], [np.nan]])) == pytest.approx(trees.value[0, [1, 1, 2, 1]])
+
+
+def test_a_save_that_was_stopped_is_repeated(spark, planted, fitted):
+    weighted = model.with_class_weight(planted, model.class_balance(planted))
+    key, _ = model.fingerprint(weighted, SMALL, "test-stopped")
+    path = model.work_path(spark, "models", f"test-stopped-{key}")
+    spark.range(3).write.parquet(f"{path}/_temporary/0")
+    again, found = model.fit_or_load(spark, weighted, SMALL, "test-stopped")
+    assert found == path and (again.feature == fitted[0].feature).all()

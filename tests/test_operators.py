@@ -47,7 +47,7 @@ def test_slope_edge_cases(spark):
 
 def test_percentile_interpolates(spark):
     rows = [("S", "2021-01-01", 1.0, v, 1.0, 1.0, 1.0, 1.0) for v in (1.0, 2.0, 4.0, 8.0)]
-    r = agg.site_percentiles(optical(spark, rows), cols=("B3",)).first()
+    r = fe.site_percentiles(optical(spark, rows), percentile_cols=("B3",)).first()
     assert r["B3_p25"] == pytest.approx(1.75)
 
 
@@ -220,7 +220,7 @@ def test_percentile_laws(spark, seed):
     rng = random.Random(seed)
     rows = [("S%d" % rng.randint(0, 6), "2021-01-01", 1.0, rng.choice([None, rng.uniform(0, 1e4)]), 1.0, 1.0, 1.0, 1.0)
             for _ in range(300)]
-    out = agg.site_percentiles(optical(spark, rows), cols=("B3",)).collect()
+    out = fe.site_percentiles(optical(spark, rows), percentile_cols=("B3",)).collect()
     by_site = {}
     for row in rows:
         if row[3] is not None:
