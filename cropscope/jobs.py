@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
 from cropscope.operators import quality, series
 from cropscope.operators.spatial import nearest_point
-from cropscope.plans import datasets, explain, features, label_checks, metrics, model, refresh, stages, submission
+from cropscope.plans import datasets, explain, features, label_checks, metrics, model, refresh, stages, submission, tuning
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
 from cropscope.plans.refresh import REFRESH_CUTOFF
 from cropscope.session import cut_lineage, work_path
@@ -346,6 +347,34 @@ def cv_metric_summary(
     return metrics.metric_summary(per_fold, ["accuracy", "f1", "recall", "precision", "roc_auc"], "n_folds")
 
 
+def tune_classifier(
+    spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 3,
+    tree_counts: tuple[int, ...] = (50, 200), depths: tuple[int, ...] = (3, 6),
+) -> DataFrame:
+    """Cross-validated quality of each tree count and depth; the best (``chosen``) is fitted on all rows and saved.
+
+    The highest ``roc_auc`` wins, then fewer trees, then the lower depth.
+    """
+    train = _training(spark, base)
+    found = tuning.compare_settings(spark, train, tree_counts, depths, k, params)
+    best = max(found, key=lambda r: (r[2] is not None, r[2] or 0.0, -r[0], -r[1]))
+    final_model(spark, base, replace(params, n_trees=best[0], max_depth=best[1]), train)
+    rows = [(n, d, k, auc, f1, (n, d) == best[:2]) for n, d, auc, f1 in found]
+    return spark.createDataFrame(rows, "n_trees int, max_depth int, n_folds int, roc_auc double, f1 double, chosen boolean")
+
+
+def point_grouped_cv(spark: SparkSession, base: str, params: model.BoostingParams = model.BoostingParams(), k: int = 5) -> DataFrame:
+    """Held-out quality per fold when all sites of one survey point share a fold, so that no label leaks.
+
+    Each site's point and fold are written to the workspace.
+    """
+    rows = _training_with_points(spark, base).select("ID", *FEATURES, "label", "point_id")
+    folds = _output(spark, base, "tables", "point_folds")
+    tuning.grouped_folds(rows, "point_id", k).select("ID", "point_id", "fold").write.mode("overwrite").parquet(folds)
+    folded = rows.join(spark.read.parquet(folds).select("ID", "fold"), "ID")
+    return tuning.grouped_metrics(spark, folded, "point_id", params, k)
+
+
 def _training_with_points(spark: SparkSession, base: str) -> DataFrame:
     """The training table with each row's labelling point, its region and distance, materialised once."""
     o, r, p = _optical(spark, base), _radar(spark, base), _points(spark, base)

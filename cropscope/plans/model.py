@@ -23,9 +23,6 @@ from cropscope.plans.features import FEATURES
 from cropscope.session import ship_library, work_path
 from cropscope.sources.feature_store import exists
 
-# Hash buckets used to rank rows inside a class without one global sort.
-FOLD_BUCKETS = 4096
-
 # Training rows per task of a fit. A task keeps about 600 bytes for each, and tasks exchange sums at
 # every level of a tree, so more tasks pay off for large tables only.
 ROWS_PER_TASK = 1_000_000
@@ -69,26 +66,27 @@ def label_distribution(train: DataFrame, label: str = "label") -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), label)).cast("int"))
 
 
+def shuffled_rank(rows: DataFrame, groups: list[str], key: str, seed: int) -> DataFrame:
+    """Add ``rank``, from 0, of each row in its group, in the order of ``md5("<seed>:<key>")``, then the key.
+
+    The rank comes from hash-bucket counts turned into offsets plus a row number within each bucket,
+    so no task sorts a whole group.
+    """
+    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    rows = rows.withColumn("__h", h).withColumn("__b", F.conv(F.substring("__h", 1, 3), 16, 10).cast("int"))
+    counts = rows.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__c"))
+    before = F.sum("__c").over(Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("__off", F.coalesce(before, F.lit(0))).drop("__c")
+    rn = F.row_number().over(Window.partitionBy(*groups, "__b").orderBy("__h", key))
+    return rows.join(offsets, [*groups, "__b"]).withColumn("rank", F.col("__off") + rn - 1).drop("__h", "__b", "__off")
+
+
 def stratified_folds(train: DataFrame, k: int = 5, seed: int = 42, key: str = "ID", label: str = "label") -> DataFrame:
     """Add ``fold`` in ``0..k-1``, keeping each class's fold sizes within one of each other.
 
-    Rows of a class are ordered by ``md5("<seed>:<key>")`` (then the key) and dealt round-robin.
-    The rank inside a class comes from hash-bucket counts turned into offsets plus a row number
-    within each bucket, so no task sorts a whole class.
+    The shuffled rows of a class are dealt round-robin.
     """
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key)))
-    rows = train.withColumn("__h", h).withColumn("__b", F.conv(F.substring("__h", 1, 3), 16, 10).cast("int"))
-    counts = rows.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__c"))
-    offsets = counts.withColumn(
-        "__off",
-        F.coalesce(F.sum("__c").over(Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("__c")
-    rn = F.row_number().over(Window.partitionBy(label, "__b").orderBy("__h", key))
-    return (
-        rows.join(F.broadcast(offsets), [label, "__b"])
-        .withColumn("fold", ((F.col("__off") + rn - 1) % k).cast("int"))
-        .drop("__h", "__b", "__off")
-    )
+    return shuffled_rank(train, [label], key, seed).withColumn("fold", (F.col("rank") % k).cast("int")).drop("rank")
 
 
 def settings_key(params: BoostingParams) -> str:
@@ -146,8 +144,8 @@ def prepared_training(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame
     return stratified_folds(with_class_weight(train, class_balance(train)), k, seed)
 
 
-def out_of_fold(spark, folded: DataFrame, params: BoostingParams, k: int = 5, parallelism: int = 5) -> DataFrame:
-    """Held-out probability of every row from the model fitted on the other folds.
+def out_of_fold(spark, folded: DataFrame, params: BoostingParams, k: int = 5, parallelism: int = 5, folds: list[int] | None = None) -> DataFrame:
+    """Held-out probability of every row (of ``folds`` only, if given) from the model fitted on the other folds.
 
     The k fits are independent Spark jobs and run concurrently from a small thread pool.
     """
@@ -158,7 +156,7 @@ def out_of_fold(spark, folded: DataFrame, params: BoostingParams, k: int = 5, pa
         return score(model, folded.where(F.col("fold") == i), keep=("ID", "label", "fold"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, range(k)))
+        parts = list(pool.map(one, range(k) if folds is None else folds))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
