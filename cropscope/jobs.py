@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cropscope.functions import day_of_year, day_ordinal, parse_iso_date
 from cropscope.operators import aggregates as agg
-from cropscope.operators import quality, series
+from cropscope.operators import quality, seasons, series
 from cropscope.operators.spatial import nearest_point
 from cropscope.plans import datasets, explain, features, label_checks, metrics, model, refresh, stages, submission, tuning
 from cropscope.plans.features import FEATURES, null_feature_count, site_features
@@ -162,6 +162,26 @@ def monthly_site_series(spark: SparkSession, base: str) -> DataFrame:
     return series.monthly_series(_optical(spark, base), _radar(spark, base), tables.BANDS)
 
 
+def screen_optical(spark: SparkSession, base: str) -> DataFrame:
+    """Typed optical rows on one reflectance scale, marked as clear, cloudy, snowy, unknown or without data.
+
+    The clear rows are also written as an ``optical_obs`` table, which can replace the raw one in every feature job.
+    """
+    out = _output(spark, base, "screened")
+    typed = tables.ingest_optical(tables.read_table(spark, base, "optical_obs"))
+    tables.write_table(seasons.screen_optical(typed, tables.BANDS), f"{out}/all")
+    rows = spark.read.parquet(f"{out}/all")
+    clear = rows.where("quality = 'clear'").withColumn("date", F.date_format("date", "yyyy-MM-dd"))
+    tables.write_table(clear.select(*tables.OPTICAL_SCHEMA), tables.table_path(f"{out}/clear", "optical_obs"))
+    return rows
+
+
+def season_timing(spark: SparkSession, base: str) -> DataFrame:
+    """Start, peak and end of every site's growing season, from a yearly curve through its clear rows."""
+    typed = tables.ingest_optical(tables.read_table(spark, base, "optical_obs"))
+    return seasons.season_timing(seasons.screen_optical(typed, tables.BANDS))
+
+
 def radar_stats(spark: SparkSession, base: str) -> DataFrame:
     """Four statistics of VH, VV and their ratio per site."""
     return agg.radar_stats(_radar(spark, base))

@@ -10,6 +10,20 @@ SELECT ID, CAST(date AS DATE) AS date, {_clean("translated_lat")}, {_clean("tran
 FROM optical_obs WHERE ID IS NOT NULL AND {VALID_DATE}
 """
 
+# Bands on one scale, and whether a row shows the ground. greatest() skips NULLs.
+_SCALED = ", ".join(f"CASE WHEN rescaled THEN {b} * 10000 ELSE {b} END AS {b}" for b in BAND_NAMES)
+SCREEN_OPTICAL_SQL = f"""
+WITH typed AS ({INGEST_OPTICAL_SQL}),
+marked AS (SELECT *, coalesce(greatest({", ".join(BAND_NAMES)}) > 0 AND greatest({", ".join(BAND_NAMES)}) < 10, false) AS rescaled FROM typed),
+scaled AS (SELECT ID, date, translated_lat, translated_lon, {_SCALED}, scene, ingested_at, rescaled FROM marked)
+SELECT *, CASE
+  WHEN coalesce(greatest({", ".join(BAND_NAMES)}), 0) <= 0 THEN 'no_data'
+  WHEN B3 IS NULL OR B4 IS NULL OR B11 IS NULL THEN 'unknown'
+  WHEN (B3 - B11) / (B3 + B11 + 1e-6) > 0.4 AND B3 > 1000 THEN 'snow'
+  WHEN B4 > 2500 THEN 'cloud' ELSE 'clear' END AS quality
+FROM scaled
+"""
+
 INGEST_RADAR_SQL = f"""
 SELECT ID, CAST(date AS DATE) AS date, {_clean("translated_lat")}, {_clean("translated_lon")},
   {_clean("VH")}, {_clean("VV")}, orbit, ingested_at

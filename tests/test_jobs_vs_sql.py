@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows, duck
 CASES = [
     (jobs.ingest_optical, src_sql.INGEST_OPTICAL_SQL),
     (jobs.ingest_radar, src_sql.INGEST_RADAR_SQL),
+    (jobs.screen_optical, src_sql.SCREEN_OPTICAL_SQL),
     (jobs.optical_quarantine, src_sql.OPTICAL_QUARANTINE_SQL),
     (jobs.ingest_survey_points, src_sql.INGEST_SURVEY_POINTS_SQL),
     (jobs.requested_sites, plan_sql.REQUESTED_SITES_SQL),
@@ -65,7 +66,7 @@ def test_small_tables(spark, small, job, sql):
 
 
 ODD = ["optical_stats", "monthly_site_series", "site_features_job", "training_features", "scoring_features", "nearest_label", "label_distance_profile", "repeated_optical_rows",
-       "site_date_overlaps", "optical_quarantine", "stratified_folds", "rule_metrics_by_region", "submission_layout",
+       "site_date_overlaps", "optical_quarantine", "screen_optical", "stratified_folds", "rule_metrics_by_region", "submission_layout",
        "site_feature_drift"]
 
 
