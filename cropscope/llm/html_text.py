@@ -6,7 +6,8 @@ Scripts, styles, the head and hidden elements show nothing. Blocks start new lin
 leave a blank line, list items get a marker, and the cells of a table line up in columns. A row
 with a cell of several lines, as in tables used for layout, shows its cells one below the other. Every
 option of a choice has its line, and so has every text of a drawing. Parts of a formula that stand
-above or below each other are set apart by a space.
+above or below each other are set apart by a space. Cells may span columns and rows. An element that is only invisible
+keeps its place, and those within it can show again.
 """
 
 from __future__ import annotations
@@ -60,6 +61,7 @@ _IMPLIED = {
 }
 _IMPLIED_SETS = {k: (set(a.split()), set(b.split())) for k, (a, b) in _IMPLIED.items()}
 _SCOPE = {"table", "td", "th", "caption", "html", "template"}
+_NUMBER = re.compile(r"\s*\+?(\d{1,9})")
 _LINE, _GAP = "\x01", "\x02"
 _WIDEST = 40
 
@@ -71,9 +73,24 @@ class _Element:
     hidden: bool
     lists: int
     preformatted: bool
-    rows: list[list[str]] = field(default_factory=list)
+    invisible: bool = False
+    span: tuple[int, int] = (1, 1)
+    #: Rows of a table: column, number of columns and text of each cell; and the last row that a cell above covers, by column.
+    rows: list[list[tuple[int, int, str]]] = field(default_factory=list)
+    covered: dict[int, int] = field(default_factory=dict)
     number: int = 0
 
+    def place(self, cell: str, span: tuple[int, int]) -> None:
+        """Put a cell into the first free column of the table's last row."""
+        self.rows = self.rows or [[]]
+        row, last = self.rows[-1], len(self.rows) - 1
+        column = row[-1][0] + row[-1][1] if row else 0
+        while self.covered.get(column, -1) >= last:
+            column += 1
+        row.append((column, span[0], cell))
+        if span[1] > 1:
+            self.covered.update(dict.fromkeys(range(column, column + span[0]), last + span[1] - 1))
+
 
 def _attributes(raw: str) -> dict[str, str]:
     """Values by name in lower case; of a repeated name, the first counts."""
@@ -83,15 +100,21 @@ def _attributes(raw: str) -> dict[str, str]:
     return found
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    """Whether the ``hidden`` attribute or the element's own style hides it."""
+def _shown(attributes: dict[str, str]) -> tuple[bool, str]:
+    """Whether an element is shown at all, and the visibility that its own style sets."""
     if "hidden" not in attributes and "style" not in attributes:
-        return False
+        return True, ""
     style = {"display": "none" if "hidden" in attributes else ""}
     declared = [d.partition(":") for d in _REMARK.sub("", attributes.get("style", "")).lower().split(";")]
     for name, _, value in sorted(declared, key=lambda d: "!" in d[2]):  # important ones win over later ones
         style[name.strip()] = value.partition("!")[0].strip()
-    return style["display"] == "none" or style.get("visibility") in ("hidden", "collapse")
+    return style["display"] != "none", style.get("visibility", "")
+
+
+def _span(attributes: dict[str, str]) -> tuple[int, int]:
+    """Columns and rows that a cell covers, within the limits of HTML; 0 rows mean all that follow."""
+    columns, rows = (_NUMBER.match(attributes.get(name, "")) for name in ("colspan", "rowspan"))
+    return min(max(int(columns[1]), 1), 1000) if columns else 1, min(int(rows[1]) or 65534, 65534) if rows else 1
 
 
 def _laid_out(parts: list[str]) -> str:
@@ -101,20 +124,32 @@ def _laid_out(parts: list[str]) -> str:
     return re.sub(r"(?<=\S) {2,}(?=\S)", " ", text)
 
 
-def _aligned(rows: list[list[str]]) -> str:
+def _aligned(rows: list[list[tuple[int, int, str]]]) -> str:
     """Rows of cells with columns padded to a common width, up to ``_WIDEST`` characters.
 
-    Cells of a row in which one has several lines follow each other as blocks.
+    Cells of a row in which one has several lines follow each other as blocks. Cells over several columns
+    widen none of them.
     """
-    flat = [not any("\n" in cell for cell in row) for row in rows]
-    widths = [0] * max(map(len, rows))
+    flat = [not any("\n" in cell for _, _, cell in row) for row in rows]
+    widths: dict[int, int] = {}
     for row in (r for r, f in zip(rows, flat) if f):
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], min(len(cell), _WIDEST))
-    return _LINE.join(
-        "\xa0\xa0".join(c.ljust(w, "\xa0") for c, w in zip(row, widths)).rstrip("\xa0") if f else _GAP + _GAP.join(filter(None, row)) + _GAP
-        for row, f in zip(rows, flat)
-    )
+        for column, span, cell in row:
+            widths[column] = max(widths.get(column, 0), min(len(cell), _WIDEST) if span == 1 else 0)
+    starts, at = {}, 0
+    for column in sorted(widths):
+        starts[column] = at
+        at += widths[column] + 2
+    lines = []
+    for row, is_flat in zip(rows, flat):
+        if not is_flat:
+            lines.append(_GAP + _GAP.join(cell for _, _, cell in row if cell) + _GAP)
+            continue
+        line = ""
+        for column, _, cell in row:
+            if cell:
+                line = (line and line + "\xa0\xa0").ljust(starts[column], "\xa0") + cell
+        lines.append(line)
+    return _LINE.join(lines)
 
 
 class _Page:
@@ -126,7 +161,7 @@ class _Page:
 
     def text(self, raw: str) -> None:
         top = self.open[-1]
-        if top.hidden or not raw or (self.count["svg"] and not self.count["text"] and not self.count["foreignobject"]):
+        if top.hidden or top.invisible or not raw or (self.count["svg"] and not self.count["text"] and not self.count["foreignobject"]):
             return
         value = unescape(raw).replace(_LINE, "").replace(_GAP, "")
         if top.preformatted:
@@ -169,10 +204,9 @@ class _Page:
             if table is None:
                 parent.out += [cell, " "]
             else:
-                table.rows = table.rows or [[]]
-                table.rows[-1].append(cell)
+                table.place(cell, e.span)
         elif e.tag == "table":
-            rows = [r for r in e.rows if any(r)]
+            rows = [r for r in e.rows if any(cell for _, _, cell in r)]
             parent.out += [_GAP, *e.out, _LINE, _aligned(rows) if rows else "", _GAP]
         elif e.tag in _BLOCKS:
             parent.out.append(_GAP if e.tag in _PARAGRAPHS and not (e.tag in ("ul", "ol") and e.lists > 1) else _LINE)
@@ -188,7 +222,9 @@ class _Page:
             self.close({"p"}, _SCOPE)
         top = self.open[-1]
         attributes = _attributes(raw) if raw else {}
-        hidden = top.hidden or tag in _UNSEEN or any(tag in unseen and self.count[f] for f, unseen in _FOREIGN.items()) or _is_hidden(attributes)
+        shown, visibility = _shown(attributes)
+        hidden = top.hidden or tag in _UNSEEN or any(tag in unseen and self.count[f] for f, unseen in _FOREIGN.items()) or not shown
+        invisible = visibility in ("hidden", "collapse") or (top.invisible and visibility not in ("visible", "initial"))
         if tag in _VOID:
             if not hidden and tag in ("br", "hr"):
                 top.out.append(_LINE)
@@ -197,7 +233,9 @@ class _Page:
             top.out += [" "] if top.number else []
             top.number += 1
         own = not hidden and tag in ("td", "th", "table")
-        e = _Element(tag, [] if own else top.out, hidden, top.lists + (tag in ("ul", "ol", "menu")), top.preformatted or tag == "pre")
+        e = _Element(tag, [] if own else top.out, hidden, top.lists + (tag in ("ul", "ol", "menu")), top.preformatted or tag == "pre", invisible)
+        if tag in ("td", "th"):
+            e.span = _span(attributes)
         if tag == "tr":
             table = next((x for x in reversed(self.open) if x.tag == "table"), None)
             if table is not None:
@@ -206,12 +244,13 @@ class _Page:
             top.out.append(_GAP if tag in _PARAGRAPHS and not (tag in ("ul", "ol") and top.lists) else _LINE)
         elif not hidden and tag in _LINES and self.count[_LINES[tag]]:
             top.out.append(_LINE)
-            if tag == "optgroup" and attributes.get("label"):
+            if tag == "optgroup" and attributes.get("label") and not invisible:
                 top.out += [_SPACE.sub(" ", attributes["label"]), _LINE]
         if tag == "li" and not hidden:
             holder = next((x for x in reversed(self.open) if x.tag in ("ul", "ol", "menu")), top)
             holder.number += 1
-            top.out.append("\xa0" * 2 * max(top.lists - 1, 0) + (f"{holder.number}. " if holder.tag == "ol" else "- "))
+            if not invisible:
+                top.out.append("\xa0" * 2 * max(top.lists - 1, 0) + (f"{holder.number}. " if holder.tag == "ol" else "- "))
         self.open.append(e)
         self.count[tag] += 1
 
