@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding as a search through a weighted transducer.
 
-The transducer is built from a byte-pair model file. Its normaliser marks spaces, and its arcs read a
-piece each, or a single byte where no piece fits. A state remembers the last piece, and an arc costs
-nothing if the merge rules leave the two neighbours as they are, and infinitely much if they would
-have merged across them. Composed with an input, exactly one path has a finite weight, which is
-the tropical shortest path and equals the model's own segmentation. States are settled from left to
-right, so no path is ever enumerated.
+The transducer is built from a model file. Its normaliser marks spaces, and its arcs read a piece each, or the
+bytes of a character where no piece fits. Composed with an input, its arcs form a lattice over the
+input's positions, and the tropical shortest path through it is the segmentation.
+
+In a unigram model an arc costs the piece's negative log probability. In a byte-pair model a state also remembers
+the last piece, and an arc costs nothing if the merge rules leave the two neighbours as they are, and
+infinitely much if they would have merged across them, so exactly one path has a finite weight.
+States are settled from left to right, so no path is ever enumerated.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ _LETTER = r"[^\W\d_]"
 _CACHED = 300_000
 _PAIRS = 300_000
 _NORMAL, _BYTE, _USER = 1, 6, 4
+_UNIGRAM, _BYTE_PAIR = 1, 2
+#: What a character without a piece costs more than the rarest piece of a unigram model.
+_UNKNOWN = 10.0
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -59,7 +64,7 @@ def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class PieceTransducer:
-    """The compiled model. Supports byte-pair models with byte fallback and an identity character map."""
+    """The compiled model. Supports unigram and byte-pair models with byte fallback and an identity character map."""
 
     def __init__(self, model: bytes) -> None:
         self.pieces: list[str] = []
@@ -80,11 +85,14 @@ class PieceTransducer:
                     raise ValueError("models with user-defined pieces aren't supported")
                 self.pieces.append(text)
             elif number == 2:
-                trainer = dict(_fields(value))
+                trainer |= dict(_fields(value))
             elif number == 3:
-                normaliser = dict(_fields(value))
-        if trainer.get(3, 1) != 2 or len(self._bytes) != 256 or normaliser.get(2):
-            raise ValueError("only byte-pair models with byte fallback and no character map are supported")
+                normaliser |= dict(_fields(value))
+        kind = trainer.get(3, _UNIGRAM)
+        if kind not in (_UNIGRAM, _BYTE_PAIR) or len(self._bytes) != 256 or normaliser.get(2):
+            raise ValueError("only unigram and byte-pair models with byte fallback and no character map are supported")
+        self._path = self._cheapest_path if kind == _UNIGRAM else self._merged_path
+        self._unknown = max(self._rank.values(), default=0.0) + _UNKNOWN
         if any("\n" in p or _MARK in p.lstrip(_MARK) for p in self._id):
             raise ValueError("pieces that reach across words or lines aren't supported")
         stops = "".join(c for c in _STOPS if not any(re.search(_LETTER + re.escape(c), p) for p in self._id))
@@ -149,27 +157,48 @@ class PieceTransducer:
                 before, b = (self._rank[b], 2), y[0]
         return answer
 
+    def _cheapest_path(self, chunk: str) -> tuple[list[str], list[int]]:
+        """The last piece of the cheapest path to each position, and where it starts; of equal paths, that with the longest one."""
+        ending: list[list[str]] = [[] for _ in range(len(chunk) + 1)]
+        for at, piece in self._arcs.iter(chunk):
+            ending[at + 1].append(piece)
+        last, starts, cost = [""] * (len(chunk) + 1), list(range(-1, len(chunk))), [0.0]
+        for end in range(1, len(chunk) + 1):
+            least = np.inf if chunk[end - 1] in self._id else cost[end - 1] + self._unknown
+            for piece in ending[end]:
+                total = cost[end - len(piece)] + self._rank[piece]
+                if total < least or (total == least and not last[end]):
+                    least, last[end], starts[end] = total, piece, end - len(piece)
+            cost.append(least)
+        return last, starts
+
+    def _merged_path(self, chunk: str) -> tuple[list[str], list[int]]:
+        """The last piece of the only path of finite weight to each position, and where it starts."""
+        free = self._free
+        last, starts = [""] * (len(chunk) + 1), list(range(-1, len(chunk)))
+        for at, piece in self._arcs.iter(chunk):
+            end = at + 1
+            if last[end]:
+                continue
+            start = end - len(piece)
+            if start:
+                # A character that no piece holds is an arc of its own and never merges.
+                pair = (last[start] or chunk[start - 1], piece)
+                apart = free.get(pair)
+                if apart is None:
+                    if len(free) > _PAIRS:
+                        free.clear()
+                    apart = free[pair] = self._stays_apart(*pair)
+                if not apart:
+                    continue
+            last[end], starts[end] = piece, start
+        return last, starts
+
     def _settle(self, chunks: Iterable[str]) -> None:
-        """Remember the ids of the only path of finite weight through each chunk."""
-        known, free = self._id, self._free
+        """Remember the ids of the shortest path through each chunk."""
+        known = self._id
         for chunk in chunks:
-            last, starts = [""] * (len(chunk) + 1), list(range(-1, len(chunk)))
-            for at, piece in self._arcs.iter(chunk):
-                end = at + 1
-                if last[end]:
-                    continue
-                start = end - len(piece)
-                if start:
-                    # A character that no piece holds is an arc of its own and never merges.
-                    pair = (last[start] or chunk[start - 1], piece)
-                    apart = free.get(pair)
-                    if apart is None:
-                        if len(free) > _PAIRS:
-                            free.clear()
-                        apart = free[pair] = self._stays_apart(*pair)
-                    if not apart:
-                        continue
-                last[end], starts[end] = piece, start
+            last, starts = self._path(chunk)
             ids, at = [], len(chunk)
             while at:
                 piece = last[at]

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -128,6 +129,21 @@ def test_pieces_equal_the_library_and_decode_back(spark, tokenizers):
     assert [(r["pieces"] is None, r["decoded"]) for r in rows] == [(True, None), (False, True), (False, True)]
 
 
+def test_weighted_pieces_take_the_cheapest_path(tokenizers):
+    import sentencepiece
+
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        # The same pieces, declared as a unigram model. Scores of -1e9 would exhaust the library's single precision.
+        model = f.read().replace(struct.pack("<f", -1e9), struct.pack("<f", -4e4)) + bytes([18, 2, 24, 1])
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), PieceTransducer(model)
+    rng = random.Random(5)
+    words = ["the", "unbelievable", "international", "x1y2", "ﬁ", "😀", "漢字かな", "don't", "  ", "...", "Größe", "\n", "aaaaaaa"]
+    texts = ["", " ", "😀", *["".join(rng.choice(words) + rng.choice(["", " "]) for _ in range(rng.randrange(1, 20))) for _ in range(500)]]
+    for text, ids in zip(texts, transducer.encode_all(texts)):
+        assert ids.tolist() == library.encode(text), text
+        assert transducer.decode(ids) == text
+
+
 def test_sketch_differences_and_edited_texts(spark):
     rng = random.Random(9)
     texts = [" ".join(f"w{rng.randrange(900)}" for _ in range(rng.randint(0, 800))) for _ in range(30)]
@@ -165,6 +181,7 @@ def test_visible_text_of_pages(spark):
     ("a<svg> <title/><defs><text>no</text></defs><path d='M0'/><text>North</text><text>South</text></svg>b<svg/>c", "a\nNorth\nSouth\nbc"),
     ("<p>Size <select><optgroup label=Adults><option>small<option selected>large</select> only", "Size\nAdults\nsmall\nlarge\nonly"),
     ("<svg><path><p>after an open drawing", "after an open drawing"),
+    ("<div style=visibility:hidden>no<ul><li>no<li style=visibility:visible>yes</ul>no</div>", "- yes"),
 ])
 def test_only_hidden_elements_are_left_out(page, text):
     assert visible_text(page) == text
@@ -176,6 +193,16 @@ def test_blocks_in_table_cells_keep_their_lines():
     assert visible_text(page) == "a     b\n\nOne\n\nTwo\n\n- x\n- y\n\napple  1\nfig    22\n\nlong  c"
 
 
+@pytest.mark.parametrize("rows, text", [
+    ("<tr><th colspan=2>Name<th>Age<tr><td>Ann<td>Lee<td>30", "Name      Age\nAnn  Lee  30"),
+    ("<tr><td rowspan=2>Bo<td>x<td>1<tr><td>y<td>2<tr><td>Cy<td>z<td>3", "Bo  x  1\n    y  2\nCy  z  3"),
+    ("<tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d", "a  b\n   c\n   d"),
+    ("<tr><td colspan=none>a<td colspan=99999>b<td>c<tr><td>d<td rowspan=-1>e", "a  b  c\nd  e"),
+])
+def test_cells_over_several_columns_and_rows(rows, text):
+    assert visible_text(f"<table>{rows}</table>") == text
+
+
 def test_archives_store_equal_payloads_once(spark):
     rows = [(1, "http://a/ b", "x" * 2000), (2, None, "x" * 2000), (7, "u", "x" * 2000), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "é" * 999)]
     records = {r["record_id"]: r for r in warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
