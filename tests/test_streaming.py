@@ -57,6 +57,24 @@ def test_radar_stream_restart_matches_batch(spark):
             assert got[k][c] == pytest.approx(w[c], rel=1e-9, abs=1e-12) if w[c] is not None else got[k][c] is None
 
 
+def test_files_of_a_stream_do_not_grow_with_the_shuffle_setting(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "table", "ckpt"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([(f"ID_{i}", -10.0, -5.0) for i in range(2000)], "ID string, VH double, VV double").write.parquet(landing)
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 100)
+        stream = spark.readStream.schema("ID string, VH double, VV double").parquet(landing)
+        assert radar_site_stats_stream(spark, stream, table, ckpt).count() == 2000
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    state = [d for d in os.listdir(os.path.join(ckpt, "state", "0")) if d.isdigit()]
+    assert len(state) <= 2 * spark.sparkContext.defaultParallelism
+    buckets = [d for d in os.listdir(table) if d.startswith("bucket=")]
+    assert len(buckets) == 64
+    assert all(len([f for f in os.listdir(os.path.join(table, b)) if f.endswith(".parquet")]) == 1 for b in buckets)
+
+
 def test_ndvi_and_feature_streams_match_batch(spark, small):
     root = tempfile.mkdtemp(prefix="stream-")
     raw_o = tables.read_table(spark, small, "optical_obs")
