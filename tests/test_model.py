@@ -2,12 +2,13 @@
 
 import itertools
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cropscope.plans import explain, metrics, model
+from cropscope.plans import boosting, explain, metrics, model
 from cropscope.plans.boosting import BoostedTrees, fit_trees
 from cropscope.plans.features import FEATURES
 
@@ -135,3 +136,27 @@ def test_a_save_that_was_stopped_is_repeated(spark, planted, fitted):
     spark.range(3).write.parquet(f"{path}/_temporary/0")
     again, found = model.fit_or_load(spark, weighted, SMALL, "test-stopped")
     assert found == path and (again.feature == fitted[0].feature).all()
+
+
+def _grown(bins, halved_rows, monkeypatch, n_trees=4):
+    monkeypatch.setattr(boosting, "HALVED_ROWS", halved_rows)
+    n = bins.shape[1]
+    y = (bins[0].astype(int) + bins[1] > 250).astype(float)
+    margin = np.zeros(n)
+    boosting._grow(bins, y, np.ones(n), margin, [np.arange(254.0)] * len(bins), n_trees, 5, 0.3, lambda part: part)
+    return margin
+
+
+def test_histograms_by_subtraction_give_the_same_trees(monkeypatch):
+    bins = np.random.default_rng(3).integers(0, 256, (6, 20_000)).astype(np.uint8)
+    assert np.allclose(_grown(bins, 0, monkeypatch), _grown(bins, 10**9, monkeypatch), rtol=0, atol=1e-6)
+
+
+def test_a_fit_needs_little_memory_per_row(monkeypatch):
+    bins = np.random.default_rng(4).integers(0, 255, (41, 100_000)).astype(np.uint8)
+    tracemalloc.start()
+    try:
+        _grown(bins, 10**9, monkeypatch, n_trees=1)
+        assert tracemalloc.get_traced_memory()[1] < 250 * bins.shape[1]
+    finally:
+        tracemalloc.stop()
