@@ -26,11 +26,25 @@ def refresh_features(spark: SparkSession, optical: DataFrame, radar: DataFrame,
                      key: str = "ID", time_col: str = "ingested_at") -> None:
     """Recompute and upsert the features of every site with a row loaded at or after ``since``."""
     touched = late_row_counts(optical, radar, since, key, time_col).select(key)
-    o = optical.join(touched, key, "left_semi")
-    r = radar.join(touched, key, "left_semi")
+    o, r = (rows_of_sites(rows, touched, key, time_col) for rows in (optical, radar))
     feature_store.upsert(spark, site_features(o, r, key), table, key)
 
 
+# A site's rows are looked up in so many parts.
+PARTS = 16
+
+
+def rows_of_sites(rows: DataFrame, sites: DataFrame, key: str, time_col: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``sites``, a table with that one column.
+
+    A plain semi-join brings all rows of a site to one task, and the aggregations after it then keep them
+    there. So rows are dealt by load time as well, and each site is listed once for every part.
+    """
+    part = F.pmod(F.xxhash64(F.col(time_col)), F.lit(PARTS)).cast("int")
+    listed = sites.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("__part", part).join(listed, [key, "__part"], "left_semi").drop("__part")
+
+
 def late_row_counts(optical: DataFrame, radar: DataFrame, since: str, key: str = "ID",
                     time_col: str = "ingested_at") -> DataFrame:
     """Sites with a row loaded at or after ``since``: ``new_optical_rows`` and ``new_radar_rows``.

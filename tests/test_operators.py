@@ -279,3 +279,23 @@ def test_drift_counts_only_late_sites(spark):
     assert (got["ID_A"].new_optical_rows, got["ID_A"].new_radar_rows) == (1, 0)
     assert got["ID_A"].changed_features > 0 and got["ID_A"].max_rel_change > 0
     assert got["ID_A"].most_moved_feature in fe.FEATURES
+
+
+def test_rows_of_a_large_site_are_looked_up_in_several_tasks(spark):
+    from cropscope.plans.refresh import rows_of_sites
+
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 10 == 0, F.lit("other")).otherwise(F.lit("large")).alias("ID"), F.timestamp_seconds("id").alias("loaded")
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = rows_of_sites(rows, spark.createDataFrame([("large",)], "ID string"), "ID", "loaded")
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert sum(held) == 3600
+    assert max(held) < 2400
