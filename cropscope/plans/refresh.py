@@ -92,8 +92,7 @@ def feature_drift(optical: DataFrame, radar: DataFrame, since: str, key: str = "
     """
     late = cut_lineage(late_row_counts(optical, radar, since, key, time_col))
     ids = late.select(key)
-    o = optical.join(ids, key, "left_semi")
-    r = radar.join(ids, key, "left_semi")
+    o, r = (rows_of_sites(rows, ids, key, time_col) for rows in (optical, radar))
     old = F.col(time_col) < F.to_timestamp(F.lit(since))
     after = site_features(o, r, key)
     before = site_features(o.where(old), r.where(old), key).select(
