@@ -160,3 +160,18 @@ def test_a_fit_needs_little_memory_per_row(monkeypatch):
         assert tracemalloc.get_traced_memory()[1] < 250 * bins.shape[1]
     finally:
         tracemalloc.stop()
+
+
+def test_large_tables_are_fitted_by_all_cores(spark, planted, monkeypatch):
+    weighted = model.with_class_weight(planted, model.class_balance(planted)).persist()
+    alone = model.fit(weighted, SMALL)
+    asked = []
+    monkeypatch.setattr(model, "fit_trees", lambda *a: asked.append(a[-1]) or fit_trees(*a))
+    monkeypatch.setattr(model, "SPREAD_ROWS", 100)
+    monkeypatch.setattr(boosting, "CHAINED_TREES", 5)
+    for halved_rows in (10**9, 0):
+        monkeypatch.setattr(boosting, "HALVED_ROWS", halved_rows)
+        spread = model.fit(weighted, SMALL)
+        x = np.array([list(r) for r in planted.select(*FEATURES).collect()])
+        assert len(spread.feature) == SMALL.n_trees and np.allclose(alone.margin(x), spread.margin(x))
+    assert asked == [spark.sparkContext.defaultParallelism] * 2
