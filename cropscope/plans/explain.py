@@ -73,36 +73,62 @@ def leaf_table(spark: SparkSession, model_path: str, n_features: int) -> dict[st
     return {"value": value, "feat": feat, "lo": lo, "hi": hi, "gap": gap, "z": z, "base": np.array(base)}
 
 
-def shap_matrix(x: np.ndarray, leaves: dict[str, np.ndarray], n_features: int, chunk: int = 32) -> np.ndarray:
-    """SHAP values (rows x n_features) of feature matrix ``x`` (NaN for missing)."""
-    value, feat, lo, hi, gap, z = (leaves[k] for k in ("value", "feat", "lo", "hi", "gap", "z"))
-    n_leaves, depth = feat.shape
-    t, w = np.polynomial.legendre.leggauss(max(1, math.ceil(depth / 2)))
-    t, w = (t + 1.0) / 2.0, w / 2.0
-    xpad = np.concatenate([x, np.zeros((x.shape[0], 1))], axis=1)
-    onehot = np.zeros((n_leaves * depth, n_features + 1))
-    onehot[np.arange(n_leaves * depth), feat.reshape(-1)] = 1.0
-    onehot = onehot[:, :n_features]
-    out = np.zeros((x.shape[0], n_features))
-    for start in range(0, x.shape[0], chunk):
-        xs = xpad[start:start + chunk][:, feat]  # rows x leaves x depth
-        nan = np.isnan(xs)
-        with np.errstate(invalid="ignore"):
-            inside = (xs > lo) & (xs <= hi)
-        o = np.where(nan, gap, inside).astype(float)
-        o[:, feat == n_features] = 1.0
-        diff = o - z
-        acc = np.zeros_like(o)
-        ones = np.ones(o.shape[:2] + (1,))
-        for tq, wq in zip(t, w):
-            fac = z + diff * tq
-            # Product over the other path features: prefix times suffix products.
-            pre = np.cumprod(np.concatenate([ones, fac[..., :-1]], axis=2), axis=2)
-            rev = fac[..., ::-1]
-            suf = np.cumprod(np.concatenate([ones, rev[..., :-1]], axis=2), axis=2)[..., ::-1]
-            acc += wq * pre * suf
-        contrib = value[None, :, None] * diff * acc
-        out[start:start + chunk] = contrib.reshape(contrib.shape[0], -1) @ onehot
+def _met(x: np.ndarray, feat: np.ndarray, lo: np.ndarray, hi: np.ndarray, gap: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """For each row and leaf, a number whose bit s tells whether the row satisfies the leaf's slot s (padding always is)."""
+    bits = (1 << np.arange(feat.shape[1])).astype(np.min_scalar_type(2 ** feat.shape[1] - 1))
+    met = np.tile((~np.isin(feat, used) * bits).sum(axis=1, dtype=bits.dtype), (len(x), 1))
+    for f in used:
+        leaf, slot = np.nonzero(feat == f)
+        low, high = lo[leaf, slot], hi[leaf, slot]
+        ends = np.unique(np.concatenate([low, high]))
+        ends = ends[np.isfinite(ends)]
+        # All values between two ends satisfy the same slots, so the upper end stands for them; the last line is for gaps.
+        upper = np.append(ends, np.inf)[:, None]
+        table = np.zeros((len(ends) + 2, len(feat)), met.dtype)
+        table[:, leaf] = np.vstack([(upper > low) & (upper <= high), gap[leaf, slot]]) * bits[slot]
+        held = x[:, f]
+        met |= np.take(table, np.where(np.isnan(held), len(ends) + 1, np.searchsorted(ends, held)), axis=0)
+    return met
+
+
+def _leaf_shares(o: np.ndarray, z: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """What leaves add to the features in their slots, for indicators ``o`` and cover products ``z`` of shape (n, slots)."""
+    t, w = np.polynomial.legendre.leggauss(max(1, math.ceil(z.shape[1] / 2)))
+    diff, ones, acc = o - z, np.ones((len(z), 1)), np.zeros(z.shape)
+    for tq, wq in zip((t + 1.0) / 2.0, w / 2.0):
+        fac = z + diff * tq
+        # Product over the other path features: prefix times suffix products.
+        pre = np.cumprod(np.hstack([ones, fac[:, :-1]]), axis=1)
+        suf = np.cumprod(np.hstack([ones, fac[:, :0:-1]]), axis=1)[:, ::-1]
+        acc += wq * pre * suf
+    return value[:, None] * diff * acc
+
+
+def shap_matrix(x: np.ndarray, leaves: dict[str, np.ndarray], n_features: int, block: int = 64, chunk: int = 256) -> np.ndarray:
+    """SHAP values (rows x n_features) of feature matrix ``x`` (NaN for missing).
+
+    What a leaf adds depends only on which of its slots a row satisfies. So it is computed once for each
+    combination that occurs among the rows, and looked up for every row.
+    """
+    n_leaves, depth = leaves["feat"].shape
+    out = np.zeros((len(x), n_features))
+    for first in range(0, n_leaves, block):
+        value, feat, lo, hi, gap, z = (leaves[k][first:first + block] for k in ("value", "feat", "lo", "hi", "gap", "z"))
+        used = np.unique(feat[feat < n_features])
+        if not len(used):
+            continue
+        code = _met(x, feat, lo, hi, gap, used) + (np.arange(len(feat)) << depth)
+        place = np.zeros(len(feat) << depth, np.int64)
+        place[code] = 1
+        found = np.flatnonzero(place)
+        place[found] = np.arange(len(found))
+        leaf = found >> depth
+        shares = _leaf_shares((found[:, None] >> np.arange(depth)) & 1, z[leaf], value[leaf])
+        onehot = (feat.reshape(-1, 1) == used).astype(float)
+        for start in range(0, len(x), chunk):
+            rows = slice(start, start + chunk)
+            part = np.take(shares, place[code[rows]], axis=0)
+            out[rows, used] += part.reshape(len(part), -1) @ onehot
     return out
 
 

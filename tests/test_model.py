@@ -175,3 +175,14 @@ def test_large_tables_are_fitted_by_all_cores(spark, planted, monkeypatch):
         x = np.array([list(r) for r in planted.select(*FEATURES).collect()])
         assert len(spread.feature) == SMALL.n_trees and np.allclose(alone.margin(x), spread.margin(x))
     assert asked == [spark.sparkContext.defaultParallelism] * 2
+
+
+def test_a_leaf_is_attributed_once_per_combination(spark, planted, fitted, monkeypatch):
+    leaves = explain.leaf_table(spark, fitted[1], len(FEATURES))
+    x = np.array([planted.select(*FEATURES).first()] * 300, float)
+    x[150:, :] = np.nan
+    sizes, shares = [], explain._leaf_shares
+    monkeypatch.setattr(explain, "_leaf_shares", lambda o, z, value: sizes.append(len(o)) or shares(o, z, value))
+    phi = explain.shap_matrix(x, leaves, len(FEATURES))
+    assert sum(sizes) <= 2 * len(leaves["value"])
+    assert phi.sum(axis=1) + leaves["base"] == pytest.approx(fitted[0].margin(x))
