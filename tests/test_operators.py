@@ -299,3 +299,10 @@ def test_rows_of_a_large_site_are_looked_up_in_several_tasks(spark):
             spark.conf.set(name, value)
     assert sum(held) == 3600
     assert max(held) < 2400
+
+
+def test_percentiles_move_each_value_once(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "ID string, v double")
+    plan = exact_percentiles(df, "ID", ["v"], {"p50": 0.5})._jdf.queryExecution().executedPlan().toString()
+    moves = [line for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert moves and not any(" v#" in line.split("hashpartitioning(")[1].split(")")[0] for line in moves)
