@@ -2,13 +2,14 @@
 
 import itertools
 import math
+import threading
 import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cropscope.plans import boosting, explain, metrics, model
+from cropscope.plans import boosting, explain, label_checks, metrics, model, tuning
 from cropscope.plans.boosting import BoostedTrees, fit_trees
 from cropscope.plans.features import FEATURES
 
@@ -186,3 +187,12 @@ def test_a_leaf_is_attributed_once_per_combination(spark, planted, fitted, monke
     phi = explain.shap_matrix(x, leaves, len(FEATURES))
     assert sum(sizes) <= 2 * len(leaves["value"])
     assert phi.sum(axis=1) + leaves["base"] == pytest.approx(fitted[0].margin(x))
+
+
+def test_a_table_that_fits_in_one_task_is_not_spread(spark, planted, monkeypatch):
+    asked = []
+    monkeypatch.setattr(model, "fit_trees", lambda *a: asked.append(a[-1]))
+    for n_rows, at_once in ((300_000, 1), (1_400_000, 1), (1_400_000, 2), (3_400_000, 4)):
+        model.fit(planted, SMALL, n_rows=n_rows, at_once=at_once)
+    cores = spark.sparkContext.defaultParallelism
+    assert asked == [1, cores, max(cores // 2, 2), max(cores // 4, 4)]
