@@ -196,3 +196,11 @@ def test_a_table_that_fits_in_one_task_is_not_spread(spark, planted, monkeypatch
         model.fit(planted, SMALL, n_rows=n_rows, at_once=at_once)
     cores = spark.sparkContext.defaultParallelism
     assert asked == [1, cores, max(cores // 2, 2), max(cores // 4, 4)]
+
+
+def test_folds_share_the_cores(spark, planted, monkeypatch):
+    asked = []
+    monkeypatch.setattr(model, "fit_trees", lambda *a: asked.append(a[-1]) or fit_trees(*a))
+    monkeypatch.setattr(model, "SPREAD_ROWS", 100)
+    model.out_of_fold(spark, model.prepared_training(planted, 4), model.BoostingParams(n_trees=2, max_depth=2), 4)
+    assert asked == [max(spark.sparkContext.defaultParallelism // 4, 1)] * 4
