@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cropscope.plans import metrics, model
-from cropscope.session import ship_library
+from cropscope.session import cut_lineage, ship_library
 
 QUALITY = ["accuracy", "f1", "recall", "precision", "roc_auc"]
 
@@ -26,22 +26,23 @@ def compare_settings(
     """
     ship_library(spark)
     folded = model.prepared_training(train, k, params.seed).persist()
+    tasks = list(product(depths, range(k)))
 
     def held_out(task: tuple[int, int]) -> list[DataFrame]:
         depth, fold = task
         chosen = replace(params, n_trees=max(tree_counts), max_depth=depth)
-        fitted, _ = model.fit_or_load(spark, folded.where(F.col("fold") != fold).drop("fold"), chosen, f"fold{fold}")
+        fitted, _ = model.fit_or_load(spark, folded.where(F.col("fold") != fold).drop("fold"), chosen, f"fold{fold}", at_once=len(tasks))
         own = folded.where(F.col("fold") == fold)
         return [
             own.select(F.lit(n).alias("n_trees"), F.lit(depth).alias("max_depth"), "fold", "label", fitted.probability(n).alias("score"))
             for n in tree_counts
         ]
 
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        scored = reduce(DataFrame.unionByName, [part for parts in pool.map(held_out, product(depths, range(k))) for part in parts])
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        scored = reduce(DataFrame.unionByName, [part for parts in pool.map(held_out, tasks) for part in parts])
     group = ["n_trees", "max_depth"]
     scored = scored.withColumn("prediction", (F.col("score") > 0.5).cast("int"))
-    found = metrics.classification_metrics(scored, [*group, "fold"]).groupBy(*group).agg(F.avg("roc_auc").alias("roc_auc"), F.avg("f1").alias("f1"))
+    found = metrics.classification_metrics(cut_lineage(scored), [*group, "fold"]).groupBy(*group).agg(F.avg("roc_auc").alias("roc_auc"), F.avg("f1").alias("f1"))
     held = {(r["n_trees"], r["max_depth"]): (r["roc_auc"], r["f1"]) for r in found.collect()}
     folded.unpersist()
     return [(n, d, *held.get((n, d), (None, None))) for n in tree_counts for d in depths]

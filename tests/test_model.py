@@ -204,3 +204,15 @@ def test_folds_share_the_cores(spark, planted, monkeypatch):
     monkeypatch.setattr(model, "SPREAD_ROWS", 100)
     model.out_of_fold(spark, model.prepared_training(planted, 4), model.BoostingParams(n_trees=2, max_depth=2), 4)
     assert asked == [max(spark.sparkContext.defaultParallelism // 4, 1)] * 4
+
+
+def _together(n, monkeypatch):
+    """Let fits go on only when ``n`` of them have begun."""
+    begun, fit = threading.Barrier(n, timeout=60), model.fit
+    monkeypatch.setattr(model, "fit", lambda *a: begun.wait() >= 0 and fit(*a))
+
+
+def test_all_settings_are_fitted_together(spark, planted, monkeypatch):
+    _together(4, monkeypatch)
+    found = tuning.compare_settings(spark, planted, (1, 2), (1, 2), 2, model.BoostingParams(seed=5))
+    assert len(found) == 4 and all(r[2] > 0.5 for r in found)
