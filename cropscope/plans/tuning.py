@@ -104,5 +104,5 @@ def grouped_metrics(spark: SparkSession, folded: DataFrame, group: str, params:
     scored = model.out_of_fold(spark, weighted, params, k, folds=usable) if usable else None
     if scored is None:
         return out.select("*", *[F.lit(None).cast("double").alias(q) for q in QUALITY])
-    found = metrics.classification_metrics(scored.withColumnRenamed("probability", "score"), ["fold"])
+    found = metrics.classification_metrics(cut_lineage(scored).withColumnRenamed("probability", "score"), ["fold"])
     return out.join(found.select("fold", *QUALITY), "fold", "left")
