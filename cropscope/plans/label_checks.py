@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cropscope.operators.percentiles import exact_percentiles
 from cropscope.plans import metrics, model
+from cropscope.session import cut_lineage, ship_library
 
 DISTANCE_LEVELS = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p95": 0.95, "p99": 0.99}
 # Distances in degrees are small; a power of two spreads them over more value buckets without rounding.
@@ -67,17 +69,23 @@ def region_transfer(spark: SparkSession, rows: DataFrame, params: model.Boosting
     sizes = rows.groupBy("region_id").agg(F.count("*").alias("n"), F.sum("label").alias("positive")).collect()
     total, positive = sum(s["n"] for s in sizes), sum(s["positive"] for s in sizes)
     regions = [s for s in sizes if s["region_id"] is not None]
-    scored = []
-    for s in regions:
-        if 0 < positive - s["positive"] < total - s["n"]:
-            own = F.col("region_id").eqNullSafe(s["region_id"])
-            fitted, _ = model.fit_or_load(spark, weighted.where(~own).drop("region_id"), params, f"without-region-{s['region_id']}")
-            scored.append(model.score(fitted, rows.where(own), keep=("region_id", "label")))
+    usable = [s["region_id"] for s in regions if 0 < positive - s["positive"] < total - s["n"]]
+
+    def held_out(region: int) -> DataFrame:
+        own = F.col("region_id").eqNullSafe(region)
+        others = weighted.where(~own).drop("region_id")
+        fitted, _ = model.fit_or_load(spark, others, params, f"without-region-{region}", at_once=len(usable))
+        return model.score(fitted, rows.where(own), keep=("region_id", "label"))
+
+    ship_library(spark)
+    with ThreadPoolExecutor(max_workers=max(1, len(usable))) as pool:
+        scored = list(pool.map(held_out, usable))
     names = ["accuracy", "f1", "recall", "precision", "roc_auc"]
     out = spark.createDataFrame(
         [(s["region_id"], total - s["n"], s["n"]) for s in regions], "region_id int, n_train bigint, n_test bigint"
     )
     if not scored:
         return out.select("*", *[F.lit(None).cast("double").alias(n) for n in names])
-    found = metrics.classification_metrics(reduce(DataFrame.unionByName, scored).withColumnRenamed("probability", "score"), ["region_id"])
+    held = cut_lineage(reduce(DataFrame.unionByName, scored)).withColumnRenamed("probability", "score")
+    found = metrics.classification_metrics(held, ["region_id"])
     return out.join(found.select("region_id", *names), "region_id", "left")

@@ -216,3 +216,10 @@ def test_all_settings_are_fitted_together(spark, planted, monkeypatch):
     _together(4, monkeypatch)
     found = tuning.compare_settings(spark, planted, (1, 2), (1, 2), 2, model.BoostingParams(seed=5))
     assert len(found) == 4 and all(r[2] > 0.5 for r in found)
+
+
+def test_all_regions_are_fitted_together(spark, planted, monkeypatch):
+    _together(3, monkeypatch)
+    rows = planted.withColumn("region_id", F.substring("ID", -2, 2).cast("int") % 3)
+    found = label_checks.region_transfer(spark, rows, model.BoostingParams(n_trees=3, max_depth=2)).collect()
+    assert len(found) == 3 and all(r["roc_auc"] > 0.5 for r in found)
