@@ -144,16 +144,16 @@ def shap_values(spark: SparkSession, df: DataFrame, model_path: str, features: S
         lv = bc.value
         for b in batches:
             x = b[feats].astype("float64").to_numpy()
-            phi = shap_matrix(x, lv, len(feats))
-            yield pd.DataFrame({
-                key: np.repeat(b[key].to_numpy(), len(feats)),
-                "feature": np.tile(np.array(feats, dtype=object), len(b)),
-                "shap": phi.reshape(-1),
-            })
+            out = pd.DataFrame(shap_matrix(x, lv, len(feats)), columns=feats)
+            out.insert(0, key, b[key].to_numpy())
+            yield out
 
     # The training table is small in bytes, so it may sit in one partition; the attribution is heavy.
     rows = df.select(key, *[F.col(f).cast("double") for f in feats]).repartition(spark.sparkContext.defaultParallelism, key)
-    return rows.mapInPandas(attribute, f"{key} string, feature string, shap double")
+    schema = ", ".join([f"`{key}` string", *[f"`{f}` double" for f in feats]])
+    # Python returns one row per site, and Spark makes the long table of it, so keys and names are not repeated in Python.
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("shap")) for f in feats])
+    return rows.mapInPandas(attribute, schema).select(key, F.inline(pairs))
 
 
 def base_value(spark: SparkSession, model_path: str, n_features: int = len(FEATURES)) -> float:

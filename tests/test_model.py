@@ -223,3 +223,10 @@ def test_all_regions_are_fitted_together(spark, planted, monkeypatch):
     rows = planted.withColumn("region_id", F.substring("ID", -2, 2).cast("int") % 3)
     found = label_checks.region_transfer(spark, rows, model.BoostingParams(n_trees=3, max_depth=2)).collect()
     assert len(found) == 3 and all(r["roc_auc"] > 0.5 for r in found)
+
+
+def test_python_returns_one_row_of_shap_values_per_site(spark, planted, fitted):
+    shap = explain.shap_values(spark, planted, fitted[1])
+    assert shap.dtypes == [("ID", "string"), ("feature", "string"), ("shap", "double")]
+    assert shap.count() == planted.count() * len(FEATURES)
+    assert "Generate inline" in shap._jdf.queryExecution().optimizedPlan().toString()
