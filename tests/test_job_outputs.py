@@ -71,3 +71,19 @@ def test_line_breaks_inside_csv_fields_keep_rows_whole(spark, tmp_path):
     (tmp_path / "radar.csv").write_text(header + "".join(lines))
     rows = file_jobs._rows(spark, str(tmp_path / "radar.csv"), file_jobs.RADAR_COLUMNS).collect()
     assert [(r["ID"], r["date"], r["VH"]) for r in rows] == [(f"ID_{i}", f"2021-01-0{i}", -float(i)) for i in range(1, 4)]
+
+
+def test_sites_are_featured_once_to_train_and_score(spark, small, monkeypatch):
+    from cropscope.plans import datasets
+    from cropscope.plans.model import BoostingParams
+
+    built, build = [], jobs.site_features
+    for module in (jobs, datasets):
+        monkeypatch.setattr(module, "site_features", lambda *a, **k: built.append(1) or build(*a, **k))
+    params = BoostingParams(n_trees=2, max_depth=2)
+    scored = jobs.scoring_probabilities(spark, small, params)
+    assert len(built) == 1
+    mapped = jobs.cropland_map(spark, small, params)
+    assert len(built) == 2
+    assert {r["ID"] for r in scored.collect()} == {r["ID"] for r in jobs.scoring_features(spark, small).select("ID").collect()}
+    assert mapped.count() == jobs.site_features_job(spark, small).count()
