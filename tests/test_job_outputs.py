@@ -87,3 +87,10 @@ def test_sites_are_featured_once_to_train_and_score(spark, small, monkeypatch):
     assert len(built) == 2
     assert {r["ID"] for r in scored.collect()} == {r["ID"] for r in jobs.scoring_features(spark, small).select("ID").collect()}
     assert mapped.count() == jobs.site_features_job(spark, small).count()
+
+
+def test_held_out_rows_are_scored_once_for_all_metrics(spark, small):
+    from cropscope.plans.model import BoostingParams
+
+    found = jobs.cv_model_metrics(spark, small, BoostingParams(n_trees=2, max_depth=2), k=2)
+    assert "score(" not in found._jdf.queryExecution().optimizedPlan().toString()
