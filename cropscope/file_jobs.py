@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cropscope.plans import datasets, model, submission
+from cropscope.session import cut_lineage
 from cropscope.sources import tables
 from cropscope.sources.shapefile import read_point_shapefiles
 
@@ -55,7 +56,7 @@ def answer_from_files(
     The template may lack ``Cropland``; its other columns are text that comes back unchanged. A repeated
     template ID is an error.
     """
-    train = tables.read_feature_csv(spark, training, with_label=True)
+    train = cut_lineage(tables.read_feature_csv(spark, training, with_label=True))
     fitted, _ = model.fit_or_load(spark, model.with_class_weight(train, model.class_balance(train)), params, "final")
     scored = model.score(fitted, tables.read_feature_csv(spark, scoring)).select("ID", F.col("prediction").alias("Cropland"))
     answer = submission.align_to_template(tables.read_csv_text(spark, template, multiline=True), scored)
