@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cropscope.functions import clean_double
 from cropscope.operators import aggregates as agg
+from cropscope.operators import percentiles
 from cropscope.operators.percentiles import exact_percentiles
 from cropscope.operators.spatial import candidate_pairs, nearest_point
 from cropscope.plans import features as fe
@@ -306,3 +307,23 @@ def test_percentiles_move_each_value_once(spark):
     plan = exact_percentiles(df, "ID", ["v"], {"p50": 0.5})._jdf.queryExecution().executedPlan().toString()
     moves = [line for line in plan.splitlines() if "hashpartitioning(" in line]
     assert moves and not any(" v#" in line.split("hashpartitioning(")[1].split(")")[0] for line in moves)
+
+
+def test_gathered_and_spread_percentiles_agree(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(site, rng.choice([None, float("nan"), -0.5, rng.random()]), rng.random()) for site, n in (("large", 60), ("small", 9)) for _ in range(n)]
+    df = spark.createDataFrame([*rows, ("half", None, 2.0), ("none", None, None), (None, 1.0, 1.0)], "ID string, a double, b double")
+    levels = {"p10": 0.1, "p75": 0.75}
+    found = []
+    for limit in (0, 20, 1000):
+        monkeypatch.setattr(percentiles, "GATHERED_ROWS", limit)
+        found.append(sorted(map(str, exact_percentiles(df, "ID", ["a", "b"], levels).collect())))
+    assert len(found[0]) == 3 and found[0] == found[1] == found[2]
+
+
+def test_values_of_ordinary_sites_are_not_ranked_one_by_one(spark):
+    df = spark.range(4000).select((F.col("id") % 100).cast("string").alias("ID"), F.rand(1).alias("v"))
+    out = exact_percentiles(df, "ID", ["v"], {"p50": 0.5})
+    assert len(out.collect()) == 100
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Window" not in plan
